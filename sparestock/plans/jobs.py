@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparestock.operators import catalog, ledgers, replenish, reports
-from sparestock.sources.tables import load_shop, read_table, stored
+from sparestock.functions.columns import key
+from sparestock.operators import admission, catalog, ledgers, order_log, part_log, replenish, reports, vendor_log
+from sparestock.sources.tables import Shop, load_shop, read_table, stored, write_table
 
 # Default business day and clock of the jobs.
 AS_OF = dt.date(2026, 6, 15)
@@ -166,3 +168,145 @@ def monthly_report(
 ) -> DataFrame:
     shop = load_shop(spark, location)
     return _finish(spark, reports.monthly_report(shop.sales, shop.parts, as_of, year, month), output)
+
+
+def _sale_record(spark: SparkSession, location: str) -> tuple[DataFrame, Shop]:
+    shop = load_shop(spark, location)
+    requests = read_table(spark, location, "sale_requests")
+    return admission.record_sales(requests, shop.parts, shop.sales), shop
+
+
+def record_sales(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Admit the sale request log.
+
+    With ``output``, writes ``decisions``, ``quarantine`` (rejected
+    requests), ``shop_sales`` (the ledger with the accepted sales appended)
+    and ``shop_parts`` (stock after the sales) under it.
+    """
+    record, shop = _sale_record(spark, location)
+    if output is None:
+        return admission.decisions(record)
+    kept = stored(spark, record, f"{output}/decided")
+    write_table(kept.where(~F.col("accepted")), f"{output}/quarantine")
+    write_table(shop.sales.unionByName(admission.new_sales(kept)), f"{output}/shop_sales")
+    stock = admission.stock_after_sales(shop.parts, kept, NOW)
+    write_table(_replace_stock(shop.parts, stock), f"{output}/shop_parts")
+    return stored(spark, admission.decisions(kept), f"{output}/decisions")
+
+
+def _replace_stock(parts: DataFrame, stock: DataFrame) -> DataFrame:
+    fresh = stock.withColumnRenamed("current_stock", "_stock").withColumnRenamed("updated_at", "_updated")
+    joined = parts.join(fresh, "part_id", "left")
+    return joined.select(
+        *[
+            F.coalesce("_stock", "current_stock").alias(c) if c == "current_stock"
+            else F.coalesce("_updated", "updated_at").alias(c) if c == "updated_at"
+            else F.col(c)
+            for c in parts.columns
+        ]
+    )
+
+
+def stock_after_sales(spark: SparkSession, location: str, now=NOW) -> DataFrame:
+    record, shop = _sale_record(spark, location)
+    return admission.stock_after_sales(shop.parts, record, now)
+
+
+def _order_decisions(spark: SparkSession, location: str) -> tuple[DataFrame, Shop]:
+    shop = load_shop(spark, location)
+    requests = read_table(spark, location, "order_requests")
+    return order_log.decide(requests, shop.orders), shop
+
+
+def apply_order_requests(spark: SparkSession, location: str, now=NOW, output: str | None = None) -> DataFrame:
+    """Apply the order request log; with ``output``, also writes the new orders and parts tables."""
+    decided, shop = _order_decisions(spark, location)
+    if output is None:
+        return order_log.outcomes(decided)
+    kept = stored(spark, decided, f"{output}/decided")
+    write_table(kept.where(F.col("effect") == "rejected"), f"{output}/quarantine")
+    write_table(order_log.orders_after(shop.orders, kept), f"{output}/purchase_orders")
+    write_table(_replace_stock(shop.parts, order_log.stock_after_receipts(shop.parts, kept, now)), f"{output}/shop_parts")
+    return order_log.outcomes(kept)
+
+
+def orders_after_requests(spark: SparkSession, location: str) -> DataFrame:
+    decided, shop = _order_decisions(spark, location)
+    return order_log.orders_after(shop.orders, decided)
+
+
+def stock_after_receipts(spark: SparkSession, location: str, now=NOW) -> DataFrame:
+    decided, shop = _order_decisions(spark, location)
+    return order_log.stock_after_receipts(shop.parts, decided, now)
+
+
+def vendor_lead_times(spark: SparkSession, location: str) -> DataFrame:
+    decided, _ = _order_decisions(spark, location)
+    return order_log.vendor_lead_times(decided)
+
+
+def _vendor_decisions(spark: SparkSession, location: str) -> tuple[DataFrame, Shop]:
+    shop = load_shop(spark, location)
+    requests = read_table(spark, location, "vendor_requests")
+    return vendor_log.decide(requests, shop.vendors), shop
+
+
+def apply_vendor_requests(spark: SparkSession, location: str, now=NOW, output: str | None = None) -> DataFrame:
+    """Apply the vendor request log; with ``output``, writes the new vendor, parts and orders tables.
+
+    Parts and purchase orders of deleted vendors keep their rows with a null
+    ``vendor_id``.
+    """
+    decided, shop = _vendor_decisions(spark, location)
+    if output is None:
+        return vendor_log.outcomes(decided)
+    kept = stored(spark, decided, f"{output}/decided")
+    write_table(kept.where(F.col("effect") == "rejected"), f"{output}/quarantine")
+    write_table(vendor_log.vendors_after(shop.vendors, kept, now), f"{output}/shop_vendors")
+    gone = kept.where(F.col("effect") == "deleted").select(F.col("vendor_id").alias("_gone")).distinct()
+    for name, table in (("shop_parts", shop.parts), ("purchase_orders", shop.orders)):
+        unlinked = table.join(gone, key("vendor_id") == F.col("_gone"), "left").select(
+            *[F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c == "vendor_id" else F.col(c) for c in table.columns]
+        )
+        write_table(unlinked, f"{output}/{name}")
+    return vendor_log.outcomes(kept)
+
+
+def vendors_after_requests(spark: SparkSession, location: str, now=NOW) -> DataFrame:
+    decided, shop = _vendor_decisions(spark, location)
+    return vendor_log.vendors_after(shop.vendors, decided, now)
+
+
+def _part_decisions(spark: SparkSession, location: str) -> tuple[DataFrame, Shop]:
+    shop = load_shop(spark, location)
+    requests = read_table(spark, location, "part_requests")
+    return part_log.decide(requests, shop.parts, shop.vendors, shop.sales, shop.orders), shop
+
+
+def apply_part_requests(spark: SparkSession, location: str, now=NOW, output: str | None = None) -> DataFrame:
+    """Apply the part request log; with ``output``, writes the new catalog and the quarantine."""
+    decided, shop = _part_decisions(spark, location)
+    if output is None:
+        return part_log.outcomes(decided)
+    kept = stored(spark, decided, f"{output}/decided")
+    write_table(kept.where(F.col("effect") == "rejected"), f"{output}/quarantine")
+    write_table(part_log.parts_after(shop.parts, kept, now), f"{output}/shop_parts")
+    return part_log.outcomes(kept)
+
+
+def parts_after_requests(spark: SparkSession, location: str, now=NOW) -> DataFrame:
+    decided, shop = _part_decisions(spark, location)
+    return part_log.parts_after(shop.parts, decided, now)
+
+
+def bulk_load(spark: SparkSession, location: str, now=NOW, output: str | None = None) -> DataFrame:
+    """Bulk-append the part inserts of the request log; with ``output``, writes the catalog and quarantine."""
+    shop = load_shop(spark, location)
+    requests = read_table(spark, location, "part_requests")
+    loaded, refused = part_log.bulk_load(requests, shop.parts, shop.vendors, now)
+    if output is None:
+        return loaded
+    kept = stored(spark, loaded, f"{output}/loaded")
+    write_table(refused, f"{output}/quarantine")
+    write_table(shop.parts.unionByName(kept), f"{output}/shop_parts")
+    return kept
