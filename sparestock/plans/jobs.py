@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparestock.functions.columns import key
-from sparestock.operators import admission, catalog, ledgers, order_log, part_log, replenish, reports, vendor_log
+from sparestock.operators import (
+    admission,
+    analytics,
+    catalog,
+    demand,
+    ledgers,
+    order_log,
+    part_log,
+    replenish,
+    reports,
+    vendor_log,
+)
 from sparestock.sources.tables import Shop, load_shop, read_table, stored, write_table
 
 # Default business day and clock of the jobs.
@@ -310,3 +321,99 @@ def bulk_load(spark: SparkSession, location: str, now=NOW, output: str | None =
     write_table(refused, f"{output}/quarantine")
     write_table(shop.parts.unionByName(kept), f"{output}/shop_parts")
     return kept
+
+
+def daily_revenue_as_entered(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.daily_revenue_as_entered(read_table(spark, location, "shop_sales"))
+
+
+def daily_part_sales(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return analytics.daily_part_sales(shop.sales, shop.parts)
+
+
+def price_deviation_report(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return analytics.price_deviation_report(shop.sales, shop.parts)
+
+
+def sales_by_category_month(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return analytics.sales_by_category_month(shop.sales, shop.parts)
+
+
+def vendor_purchase_summary(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return analytics.vendor_purchase_summary(shop.orders, shop.vendors)
+
+
+def velocity_replay(
+    spark: SparkSession, location: str, start=dt.date(2026, 6, 1), end=dt.date(2026, 6, 30)
+) -> DataFrame:
+    shop = load_shop(spark, location)
+    return analytics.velocity_replay(shop.sales, shop.parts, start, end)
+
+
+def dead_stock(spark: SparkSession, location: str, as_of=AS_OF, days: int = 90) -> DataFrame:
+    shop = load_shop(spark, location)
+    return analytics.dead_stock(shop.parts, shop.sales, as_of, days)
+
+
+def top_parts_by_vehicle(spark: SparkSession, location: str, k: int = 3) -> DataFrame:
+    shop = load_shop(spark, location)
+    return analytics.top_parts_by_vehicle(shop.sales, shop.parts, k)
+
+
+def monthly_vendor_revenue(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return analytics.monthly_vendor_revenue(shop.sales, shop.parts, shop.vendors)
+
+
+def approx_top_parts(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.approx_top_parts(read_table(spark, location, "shop_sales"))
+
+
+def approx_daily_distinct_parts(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.approx_daily_distinct_parts(read_table(spark, location, "shop_sales"))
+
+
+def approx_sale_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return analytics.approx_sale_value_quantiles(shop.sales, shop.parts)
+
+
+def demand_forecast(spark: SparkSession, location: str, cutoff=dt.date(2026, 5, 31)) -> DataFrame:
+    shop = load_shop(spark, location)
+    return demand.demand_forecast(shop.sales, shop.parts, cutoff)
+
+
+def part_demand_segments(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
+    shop = load_shop(spark, location)
+    return demand.part_demand_segments(shop.sales, shop.parts, as_of)
+
+
+def stock_history(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return demand.stock_history(shop.parts, shop.sales, shop.orders)
+
+
+def request_rejection_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome counts of each request log applied alone to the stored tables."""
+    sale, _ = _sale_record(spark, location)
+    order, _ = _order_decisions(spark, location)
+    vendor, _ = _vendor_decisions(spark, location)
+    part, _ = _part_decisions(spark, location)
+    logs = [
+        sale.select(
+            F.lit("sale").alias("log"),
+            F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("effect"),
+            "reason",
+        ),
+        order.select(F.lit("order").alias("log"), "effect", "reason"),
+        vendor.select(F.lit("vendor").alias("log"), "effect", "reason"),
+        part.select(F.lit("part").alias("log"), "effect", "reason"),
+    ]
+    union = logs[0]
+    for more in logs[1:]:
+        union = union.unionByName(more)
+    return union.groupBy("log", "effect", "reason").agg(F.count(F.lit(1)).alias("requests"))
