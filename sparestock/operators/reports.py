@@ -23,7 +23,8 @@ from sparestock.functions.columns import as_date, key, month_bounds
 from sparestock.operators.replenish import low_stock_parts
 from sparestock.operators.sales import distinct_sales
 
-ZERO_MONEY = F.lit(0).cast("decimal(38,2)")
+def _zero() -> Column:
+    return F.lit(0).cast("decimal(38,2)")
 
 
 def _one_row(df: DataFrame, *fields: Column) -> DataFrame:
@@ -89,11 +90,11 @@ def dashboard(parts: DataFrame, sales: DataFrame, orders: DataFrame, as_of) -> D
     return _one_row(
         parts,
         _scalar(parts, F.count(F.lit(1))).alias("total_parts"),
-        _scalar(parts, F.coalesce(F.sum(F.col("current_stock") * F.col("price")).cast("decimal(38,2)"), ZERO_MONEY)).alias(
+        _scalar(parts, F.coalesce(F.sum(F.col("current_stock") * F.col("price")).cast("decimal(38,2)"), _zero())).alias(
             "inventory_value"
         ),
-        _scalar(today, F.coalesce(F.sum("revenue").cast("decimal(38,2)"), ZERO_MONEY)).alias("today_revenue"),
-        _scalar(day_part, F.coalesce(F.sum("revenue").cast("decimal(38,2)"), ZERO_MONEY)).alias("month_revenue"),
+        _scalar(today, F.coalesce(F.sum("revenue").cast("decimal(38,2)"), _zero())).alias("today_revenue"),
+        _scalar(day_part, F.coalesce(F.sum("revenue").cast("decimal(38,2)"), _zero())).alias("month_revenue"),
         F.size(low_list).cast("bigint").alias("low_stock_count"),
         low_list.alias("low_stock_parts"),
         _scalar(orders, F.count(F.when(F.col("status") == "pending", 1))).alias("pending_orders"),
@@ -138,7 +139,7 @@ def daily_report(sales: DataFrame, parts: DataFrame, day) -> DataFrame:
     return _one_row(
         parts,
         F.lit(day.isoformat()).alias("date"),
-        _scalar(day_part, F.coalesce(F.sum("revenue").cast("decimal(38,2)"), ZERO_MONEY)).alias("total_revenue"),
+        _scalar(day_part, F.coalesce(F.sum("revenue").cast("decimal(38,2)"), _zero())).alias("total_revenue"),
         _scalar(day_part, F.coalesce(F.sum("units").cast("bigint"), F.lit(0).cast("bigint"))).alias("total_units_sold"),
         _scalar(day_part, F.coalesce(F.sum("transactions").cast("bigint"), F.lit(0).cast("bigint"))).alias("total_transactions"),
         _ordered_list(txns, [F.col("created_at").isNotNull(), F.col("created_at"), F.col("sale_id")], F.col("t")).alias("transactions"),
@@ -180,7 +181,7 @@ def monthly_report(sales: DataFrame, parts: DataFrame, as_of, year: int | None =
         parts,
         F.lit(year).cast("int").alias("year"),
         F.lit(month).cast("int").alias("month"),
-        _scalar(days, F.coalesce(F.sum("revenue").cast("decimal(38,2)"), ZERO_MONEY)).alias("total_revenue"),
+        _scalar(days, F.coalesce(F.sum("revenue").cast("decimal(38,2)"), _zero())).alias("total_revenue"),
         _scalar(days, F.coalesce(F.sum("units").cast("bigint"), F.lit(0).cast("bigint"))).alias("total_units_sold"),
         _scalar(days, F.coalesce(F.sum("transactions").cast("bigint"), F.lit(0).cast("bigint"))).alias("total_transactions"),
         _ordered_list(
