@@ -193,3 +193,68 @@ def monthly_report(sales: DataFrame, parts: DataFrame, as_of, year: int | None =
             top, [-F.col("revenue"), F.col("part_id")], F.struct("part_id", "part_name", "vehicle_type", "units_sold", "revenue")
         ).alias("top_parts"),
     )
+
+
+def top_sellers(sales: DataFrame, parts: DataFrame, day, k: int = 5) -> DataFrame:
+    """The day's ``k`` catalog parts with most units sold (ties by smaller ``part_id``)."""
+    day = as_date(day)
+    rows = _part_totals_in_catalog(_day_part_totals(sales, day, day + dt.timedelta(days=1)), parts, "part_name")
+    return _top(
+        rows.select("part_id", "part_name", F.col("units").cast("bigint").alias("qty"), F.col("revenue").cast("decimal(38,2)").alias("rev")),
+        "qty",
+        k,
+    )
+
+
+def top_parts(sales: DataFrame, parts: DataFrame, first, end_exclusive, k: int) -> DataFrame:
+    """The ``k`` catalog parts with most revenue over [first, end_exclusive) (ties by smaller ``part_id``)."""
+    rows = _part_totals_in_catalog(_day_part_totals(sales, first, end_exclusive), parts, "part_name", "vehicle_type")
+    return _top(
+        rows.select(
+            "part_id",
+            "part_name",
+            "vehicle_type",
+            F.col("units").cast("bigint").alias("units"),
+            F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+        ),
+        "revenue",
+        k,
+    )
+
+
+def monthly_breakdown(sales: DataFrame, year: int, month: int) -> DataFrame:
+    """Revenue, units and transactions per sale date of one month, days without sales absent."""
+    first, nxt = month_bounds(year, month)
+    return (
+        _day_part_totals(sales, first, nxt)
+        .groupBy("sale_date")
+        .agg(
+            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.sum("transactions").cast("bigint").alias("transactions"),
+        )
+        .orderBy("sale_date")
+    )
+
+
+def daily_order_report(orders: DataFrame, parts: DataFrame, vendors: DataFrame, day) -> DataFrame:
+    """One day's purchase orders: total cost, count and the orders with part and vendor contact.
+
+    Cancelled orders count; an order without a cost is counted but adds nothing.
+    """
+    day = as_date(day)
+    todays = orders.where(F.col("order_date") == F.lit(day))
+    catalog = parts.select(key("part_id").alias("_k"), "part_name", "vehicle_type")
+    listed = (
+        todays.withColumn("_k", key("part_id"))
+        .join(catalog, "_k")
+        .join(vendors.select("vendor_id", "vendor_name", "address", "phone", "email"), "vendor_id", "left")
+    )
+    entry = F.struct(*orders.columns, "part_name", "vehicle_type", "vendor_name", "address", "phone", "email")
+    return _one_row(
+        orders,
+        F.lit(day.isoformat()).alias("date"),
+        _scalar(listed, F.coalesce(F.sum("total_cost").cast("decimal(38,2)"), _zero())).alias("total_order_cost"),
+        _scalar(listed, F.count(F.lit(1))).alias("order_count"),
+        _ordered_list(listed, [F.col("vendor_name").isNotNull(), F.col("vendor_name"), F.col("order_id")], entry).alias("orders"),
+    )

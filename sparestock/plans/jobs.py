@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparestock.functions.columns import key
+from sparestock.functions.columns import as_date, key, month_bounds
 from sparestock.operators import (
     admission,
     analytics,
@@ -417,3 +417,36 @@ def request_rejection_summary(spark: SparkSession, location: str) -> DataFrame:
     for more in logs[1:]:
         union = union.unionByName(more)
     return union.groupBy("log", "effect", "reason").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def reorder_candidates(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
+    """Parts order generation would buy, with their one-decimal velocity."""
+    shop = load_shop(spark, location)
+    rows = replenish.reorder_candidates(shop.parts, shop.sales, as_of)
+    return rows.select("part_id", "current_stock", "vendor_id", "price", F.col("rate").cast("double").alias("weekly_avg"))
+
+
+def top_sellers_today(spark: SparkSession, location: str, as_of=AS_OF, k: int = 5) -> DataFrame:
+    shop = load_shop(spark, location)
+    return reports.top_sellers(shop.sales, shop.parts, as_of, k)
+
+
+def daily_top_parts(spark: SparkSession, location: str, day=AS_OF, k: int = 5) -> DataFrame:
+    shop = load_shop(spark, location)
+    day = as_date(day)
+    return reports.top_parts(shop.sales, shop.parts, day, day + dt.timedelta(days=1), k).drop("vehicle_type")
+
+
+def monthly_top_parts(spark: SparkSession, location: str, year: int = AS_OF.year, month: int = AS_OF.month, k: int = 10) -> DataFrame:
+    shop = load_shop(spark, location)
+    first, nxt = month_bounds(year, month)
+    return reports.top_parts(shop.sales, shop.parts, first, nxt, k).withColumnRenamed("units", "units_sold")
+
+
+def monthly_breakdown(spark: SparkSession, location: str, year: int = AS_OF.year, month: int = AS_OF.month) -> DataFrame:
+    return reports.monthly_breakdown(read_table(spark, location, "shop_sales"), year, month)
+
+
+def daily_order_report(spark: SparkSession, location: str, day=AS_OF, output: str | None = None) -> DataFrame:
+    shop = load_shop(spark, location)
+    return _finish(spark, reports.daily_order_report(shop.orders, shop.parts, shop.vendors, day), output)
