@@ -19,9 +19,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparestock.functions.columns import as_date, key, month_bounds
-from sparestock.operators.replenish import low_stock_parts
+from sparestock.functions.columns import as_date, key, month_bounds, weekly_rate
+from sparestock.operators.replenish import LOOKBACK_DAYS, low_stock_from
 from sparestock.operators.sales import distinct_sales
+from sparestock.sources.tables import ensure_checkpoint_dir
 
 def _zero() -> Column:
     return F.lit(0).cast("decimal(38,2)")
@@ -42,11 +43,13 @@ def _ordered_list(rows: DataFrame, sort_keys: list[Column], value: Column) -> Co
     return _scalar(rows, F.transform(F.sort_array(F.collect_list(entry)), lambda x: x["v"]))
 
 
-def _day_part_totals(sales: DataFrame, start, end_exclusive) -> DataFrame:
-    """Per (sale_date, part_key): units, revenue, transactions of distinct sales in the range."""
-    kept = sales.select("sale_id", "part_id", "quantity", "total_price", "sale_date").where(
-        (F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end_exclusive))
-    )
+def _day_part_totals(sales: DataFrame, start, end_exclusive=None) -> DataFrame:
+    """Per (sale_date, part_key): units, revenue, transactions of distinct sales from ``start``
+    up to ``end_exclusive`` (no upper bound when None)."""
+    bound = F.col("sale_date") >= F.lit(start)
+    if end_exclusive is not None:
+        bound = bound & (F.col("sale_date") < F.lit(end_exclusive))
+    kept = sales.select("sale_id", "part_id", "quantity", "total_price", "sale_date").where(bound)
     return (
         distinct_sales(kept)
         .groupBy("sale_date", key("part_id").alias("part_key"))
@@ -58,6 +61,13 @@ def _day_part_totals(sales: DataFrame, start, end_exclusive) -> DataFrame:
     )
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Store a small aggregate once (reliable checkpoint) so every field of a report reads it
+    instead of scanning and aggregating the sales again."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _part_totals_in_catalog(day_part: DataFrame, parts: DataFrame, *part_cols: str) -> DataFrame:
     per_part = day_part.groupBy("part_key").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     catalog = parts.select(key("part_id").alias("part_key"), "part_id", *part_cols)
@@ -72,9 +82,19 @@ def dashboard(parts: DataFrame, sales: DataFrame, orders: DataFrame, as_of) -> D
     """Catalog size, stock value, day and month revenue, low-stock list, pending orders, top sellers."""
     as_of = as_date(as_of)
     first, nxt = month_bounds(as_of.year, as_of.month)
-    day_part = _day_part_totals(sales, first, nxt)
+    since = as_of - dt.timedelta(days=LOOKBACK_DAYS)
+    # One pass over the sales feeds every field: the month, the day and the velocity lookback
+    # (which has no upper bound, so later-dated sales are kept).
+    day_part = _materialized(_day_part_totals(sales, min(first, since)))
+    month = day_part.where((F.col("sale_date") >= F.lit(first)) & (F.col("sale_date") < F.lit(nxt)))
     today = day_part.where(F.col("sale_date") == F.lit(as_of))
-    low = low_stock_parts(parts, sales, as_of)
+    velocity = (
+        day_part.where(F.col("sale_date") >= F.lit(since))
+        .groupBy("part_key")
+        .agg(F.sum("units").alias("units"), F.min("sale_date").alias("f"), F.max("sale_date").alias("l"))
+        .select("part_key", weekly_rate(F.col("units"), F.col("f"), F.col("l"), 4).alias("rate"))
+    )
+    low = low_stock_from(parts, velocity)
     sellers = _top(
         _part_totals_in_catalog(today, parts, "part_name").select(
             "part_id", "part_name", F.col("units").cast("bigint").alias("qty"), F.col("revenue").cast("decimal(38,2)").alias("rev")
@@ -94,7 +114,7 @@ def dashboard(parts: DataFrame, sales: DataFrame, orders: DataFrame, as_of) -> D
             "inventory_value"
         ),
         _scalar(today, F.coalesce(F.sum("revenue").cast("decimal(38,2)"), _zero())).alias("today_revenue"),
-        _scalar(day_part, F.coalesce(F.sum("revenue").cast("decimal(38,2)"), _zero())).alias("month_revenue"),
+        _scalar(month, F.coalesce(F.sum("revenue").cast("decimal(38,2)"), _zero())).alias("month_revenue"),
         F.size(low_list).cast("bigint").alias("low_stock_count"),
         low_list.alias("low_stock_parts"),
         _scalar(orders, F.count(F.when(F.col("status") == "pending", 1))).alias("pending_orders"),
@@ -108,7 +128,7 @@ def daily_report(sales: DataFrame, parts: DataFrame, day) -> DataFrame:
     """One day's totals, its transactions with part details, and its five top parts by revenue."""
     day = as_date(day)
     kept = sales.where(F.col("sale_date") == F.lit(day))
-    day_part = _day_part_totals(kept, day, day + dt.timedelta(days=1))
+    day_part = _materialized(_day_part_totals(kept, day, day + dt.timedelta(days=1)))
     catalog = parts.select(key("part_id").alias("part_key"), F.col("part_id").alias("catalog_part_id"), "part_name", "vehicle_type")
     txns = (
         distinct_sales(kept)
@@ -158,7 +178,7 @@ def monthly_report(sales: DataFrame, parts: DataFrame, as_of, year: int | None =
     month = month or as_of.month
     if 1 <= month <= 12:
         first, nxt = month_bounds(year, month)
-        day_part = _day_part_totals(sales, first, nxt)
+        day_part = _materialized(_day_part_totals(sales, first, nxt))
     else:
         day_part = _day_part_totals(sales, as_of, as_of)
     days = day_part.groupBy("sale_date").agg(

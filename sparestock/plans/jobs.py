@@ -26,7 +26,7 @@ from sparestock.operators import (
     reports,
     vendor_log,
 )
-from sparestock.sources.tables import Shop, load_shop, read_table, stored, write_table
+from sparestock.sources.tables import Shop, ensure_checkpoint_dir, load_shop, read_table, stored, write_table
 
 # Default business day and clock of the jobs.
 AS_OF = dt.date(2026, 6, 15)
@@ -34,6 +34,13 @@ NOW = dt.datetime(2026, 8, 1, 0, 0, 0)
 ORDER_RUN_AT = dt.datetime(2026, 6, 15, 18, 0, 0)
 
 
+def _kept(decided: DataFrame) -> DataFrame:
+    """Request decisions feed several outputs; store them once (reliable checkpoint) so the
+    log is decided a single time."""
+    ensure_checkpoint_dir(decided.sparkSession)
+    return decided.checkpoint()
+
+
 def _finish(spark: SparkSession, df: DataFrame, output: str | None) -> DataFrame:
     return df if output is None else stored(spark, df, output)
 
@@ -226,7 +233,7 @@ def stock_after_sales(spark: SparkSession, location: str, now=NOW) -> DataFrame:
 def _order_decisions(spark: SparkSession, location: str) -> tuple[DataFrame, Shop]:
     shop = load_shop(spark, location)
     requests = read_table(spark, location, "order_requests")
-    return order_log.decide(requests, shop.orders), shop
+    return _kept(order_log.decide(requests, shop.orders)), shop
 
 
 def apply_order_requests(spark: SparkSession, location: str, now=NOW, output: str | None = None) -> DataFrame:
@@ -259,7 +266,7 @@ def vendor_lead_times(spark: SparkSession, location: str) -> DataFrame:
 def _vendor_decisions(spark: SparkSession, location: str) -> tuple[DataFrame, Shop]:
     shop = load_shop(spark, location)
     requests = read_table(spark, location, "vendor_requests")
-    return vendor_log.decide(requests, shop.vendors), shop
+    return _kept(vendor_log.decide(requests, shop.vendors)), shop
 
 
 def apply_vendor_requests(spark: SparkSession, location: str, now=NOW, output: str | None = None) -> DataFrame:
@@ -291,7 +298,7 @@ def vendors_after_requests(spark: SparkSession, location: str, now=NOW) -> DataF
 def _part_decisions(spark: SparkSession, location: str) -> tuple[DataFrame, Shop]:
     shop = load_shop(spark, location)
     requests = read_table(spark, location, "part_requests")
-    return part_log.decide(requests, shop.parts, shop.vendors, shop.sales, shop.orders), shop
+    return _kept(part_log.decide(requests, shop.parts, shop.vendors, shop.sales, shop.orders)), shop
 
 
 def apply_part_requests(spark: SparkSession, location: str, now=NOW, output: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparestock.functions.columns import key
 from sparestock.operators import order_log, part_log
 from sparestock.sources.schemas import ORDER_REQUESTS, PART_REQUESTS
+from sparestock.sources.tables import ensure_checkpoint_dir
 from sparestock.streaming.common import batch_folder, complete, latest_per_seq, read_batches, source_stream, write_once
 
 Decider = Callable[[DataFrame], DataFrame]
@@ -62,7 +63,8 @@ def start_log_stream(
 def current_decisions(spark: SparkSession, state: str, schema: T.StructType, decide: Decider) -> DataFrame:
     """Newest decision of every request seen so far."""
     shape = decide(spark.createDataFrame([], schema)).schema
-    return latest_per_seq(read_batches(spark, f"{state}/decisions", shape))
+    ensure_checkpoint_dir(spark)
+    return latest_per_seq(read_batches(spark, f"{state}/decisions", shape)).checkpoint()
 
 
 def order_stream(spark: SparkSession, source: str, orders: DataFrame, state: str, checkpoint: str, **kw) -> StreamingQuery:
