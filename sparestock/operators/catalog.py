@@ -75,7 +75,7 @@ def parts_listing(
     kept = parts
     search = blank_to_null(search)
     if search is not None:
-        pattern = F.lit(f"%{search}%")
+        pattern = f"%{search}%"
         kept = kept.where(
             F.col("part_name").ilike(pattern) | F.col("part_id").ilike(pattern) | F.col("manufacturer").ilike(pattern)
         )

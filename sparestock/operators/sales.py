@@ -65,15 +65,18 @@ def sales_in_catalog(sales: DataFrame, parts: DataFrame, *part_cols: str) -> Dat
 def sales_per_part(sales: DataFrame) -> DataFrame:
     """Per normalised part: units, revenue, transactions, first and last sale date.
 
-    Partial aggregation runs before the shuffle, so a part holding a large
+    ``revenue`` is included when ``total_price`` is among the columns; pass
+    only the columns needed, since every column takes part in the
+    de-duplication.  Partial aggregation runs before the shuffle, so a part holding a large
     share of all sales costs one row per map task, not its whole history.
     """
+    revenue = [F.sum("total_price").alias("revenue")] if "total_price" in sales.columns else []
     return (
         with_part_key(distinct_sales(sales))
         .groupBy("part_key")
         .agg(
             F.sum("quantity").alias("units"),
-            F.sum("total_price").alias("revenue"),
+            *revenue,
             F.count(F.lit(1)).alias("transactions"),
             F.min("sale_date").alias("first_sale"),
             F.max("sale_date").alias("last_sale"),
