@@ -4,8 +4,11 @@ Each micro-batch is admitted exactly as ``record_sales`` would admit it, but
 only against the state it needs:
 
 * ``opening``: catalog stock, snapshotted once when the stream first starts;
-* ``frontier/b=<id>``: per part, the last decided ``seq`` and the stock after
-  it (the per-part state, one row per part, rewritten each batch);
+* ``frontier/b=<id>``: the per-part state, the last decided ``seq`` and the
+  stock after it, for the parts a batch moved; every ``COMPACT_EVERY``
+  batches ``frontier_full/b=<id>`` holds a compacted copy of every part, so a
+  batch reads one snapshot plus the few deltas after it and writes only what
+  it changed;
 * ``decisions/b=<id>``: the decisions a batch made or revised.
 
 A request that arrives after later requests of the same part were already
@@ -68,8 +71,25 @@ FRONTIER = T.StructType(
 OPENING = T.StructType([T.StructField("part_key", T.StringType()), T.StructField("opening", T.IntegerType())])
 
 
+# Batches between two compacted copies of the per-part frontier.
+COMPACT_EVERY = 20
+
+
 def _paths(state: str) -> dict[str, str]:
-    return {name: f"{state}/{name}" for name in ("opening", "frontier", "decisions", "deltas")}
+    return {name: f"{state}/{name}" for name in ("opening", "frontier", "frontier_full", "decisions", "deltas")}
+
+
+def _frontier(spark: SparkSession, paths: dict[str, str], batch_id: int) -> DataFrame:
+    """The per-part frontier as of the batches before ``batch_id``: the last snapshot plus later deltas."""
+    snapshots = [i for i in committed_batches(spark, paths["frontier_full"]) if i < batch_id]
+    since = snapshots[-1] if snapshots else -1
+    deltas = read_batches(spark, paths["frontier"], FRONTIER, before=batch_id).where(F.col("b") > F.lit(since))
+    if snapshots:
+        snap = spark.read.schema(FRONTIER).parquet(batch_folder(paths["frontier_full"], since))
+        deltas = deltas.unionByName(snap.withColumn("b", F.lit(since).cast("bigint")))
+    return deltas.groupBy("part_id").agg(
+        F.max_by("last_seq", "b").alias("last_seq"), F.max_by("stock", "b").alias("stock")
+    )
 
 
 def _candidates(decided: DataFrame) -> DataFrame:
@@ -90,13 +110,9 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
         .withColumn("found", F.col("part_key").isNotNull())
         .drop("part_key")
     )
-    earlier = [i for i in committed_batches(spark, paths["frontier"]) if i < batch_id]
-    if earlier:
-        frontier = spark.read.schema(FRONTIER).parquet(batch_folder(paths["frontier"], earlier[-1]))
-    else:
-        frontier = spark.createDataFrame([], FRONTIER)
-
     firsts = prepared.where(~F.col("invalid") & F.col("found")).groupBy("part_id").agg(F.min("seq").alias("first_new"))
+    # Only the parts of this batch need their frontier.
+    frontier = _frontier(spark, paths, batch_id).join(firsts.select("part_id"), "part_id", "left_semi")
     late = firsts.join(frontier, "part_id").where(F.col("first_new") < F.col("last_seq")).select("part_id", "first_new")
     history = latest_per_seq(
         read_batches(spark, paths["decisions"], DECIDED, before=batch_id).join(late.select("part_id"), "part_id", "left_semi")
@@ -146,8 +162,11 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     moved = _candidates(decided).groupBy("part_id").agg(
         F.max("seq").alias("last_seq"), F.max_by("stock_after", "seq").alias("stock")
     )
-    new_frontier = frontier.join(moved.select("part_id"), "part_id", "left_anti").unionByName(moved)
-    write_once(new_frontier, batch_folder(paths["frontier"], batch_id))
+    if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+        full = _frontier(spark, paths, batch_id).join(moved.select("part_id"), "part_id", "left_anti").unionByName(moved)
+        write_once(full, batch_folder(paths["frontier_full"], batch_id))
+    # The delta is written last: its commit marks the whole batch as done.
+    write_once(moved, batch_folder(paths["frontier"], batch_id))
 
 
 def start_stock_stream(
