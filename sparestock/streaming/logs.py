@@ -1,11 +1,21 @@
 """Applying keyed request logs (order requests, part requests) continuously.
 
-A request's outcome depends only on earlier requests with the same key and
-on stored tables.  Each micro-batch stores its raw requests, then re-decides
-just the keys it touched over their stored history with the same batch
-operator the one-shot jobs use, and stores those decisions.  The newest
-decision per request is the answer, so a request arriving after later ones
-of its key revises them, and any batching ends with the one-shot result.
+A request's outcome depends on earlier requests with the same key (whether
+the order or part still exists) and on stored tables.  Each micro-batch
+
+1. stores its raw requests (``log/b=<id>``);
+2. reads the per-key frontier for the keys it touches: the last decided
+   ``seq`` and whether the key exists after it (``frontier`` deltas plus a
+   periodic compacted copy in ``frontier_full``);
+3. decides requests of keys that arrive in order directly against that
+   frontier, with the same batch operator the one-shot jobs use;
+4. replays, from the stored raw log, only keys that received a request older
+   than one already decided, so late requests revise their key;
+5. stores the decisions (``decisions/b=<id>``) and the frontier delta.
+
+The newest decision per request is the answer, so any batching, in any
+arrival order, ends with the one-shot result.  A batch's cost follows its
+own size; only late keys read history.
 """
 
 from __future__ import annotations
@@ -21,61 +31,179 @@ from sparestock.functions.columns import key
 from sparestock.operators import order_log, part_log
 from sparestock.sources.schemas import ORDER_REQUESTS, PART_REQUESTS
 from sparestock.sources.tables import ensure_checkpoint_dir
-from sparestock.streaming.common import batch_folder, complete, latest_per_seq, read_batches, source_stream, write_once
-
-Decider = Callable[[DataFrame], DataFrame]
-
-
-def apply_batch(batch: DataFrame, batch_id: int, state: str, schema: T.StructType, key_of: Column, decide: Decider) -> None:
+from sparestock.streaming.common import (
+    batch_folder,
+    committed_batches,
+    complete,
+    latest_per_seq,
+    read_batches,
+    source_stream,
+    write_once,
+)
+
+# Batches between two compacted copies of a frontier.
+COMPACT_EVERY = 20
+
+
+class KeyedLog:
+    """How one request log is keyed, decided and summarised into per-key state."""
+
+    def __init__(
+        self,
+        schema: T.StructType,
+        key_of: Callable[[], Column],
+        key_type: T.DataType,
+        decide_in_order: Callable[[DataFrame, DataFrame], DataFrame],
+        decide_replay: Callable[[DataFrame], DataFrame],
+        exists_after: Callable[[], Column],
+    ):
+        self.schema = schema
+        self.key_of = key_of
+        self.decide_in_order = decide_in_order
+        self.decide_replay = decide_replay
+        self.exists_after = exists_after
+        self.frontier = T.StructType(
+            [
+                T.StructField("_key", key_type),
+                T.StructField("last_seq", T.LongType()),
+                T.StructField("exists", T.BooleanType()),
+            ]
+        )
+
+
+def _frontier(spark: SparkSession, log: KeyedLog, state: str, batch_id: int) -> DataFrame:
+    snapshots = [i for i in committed_batches(spark, f"{state}/frontier_full") if i < batch_id]
+    since = snapshots[-1] if snapshots else -1
+    rows = read_batches(spark, f"{state}/frontier", log.frontier, before=batch_id).where(F.col("b") > F.lit(since))
+    if snapshots:
+        snap = spark.read.schema(log.frontier).parquet(batch_folder(f"{state}/frontier_full", since))
+        rows = rows.unionByName(snap.withColumn("b", F.lit(since).cast("bigint")))
+    return rows.groupBy("_key").agg(F.max_by("last_seq", "b").alias("last_seq"), F.max_by("exists", "b").alias("exists"))
+
+
+def apply_batch(batch: DataFrame, batch_id: int, state: str, log: KeyedLog) -> None:
     spark = batch.sparkSession
-    decisions = batch_folder(f"{state}/decisions", batch_id)
-    if complete(spark, decisions):
+    if complete(spark, batch_folder(f"{state}/frontier", batch_id)):
         return
-    write_once(batch.select(*schema.fieldNames()), batch_folder(f"{state}/log", batch_id))
-    log = read_batches(spark, f"{state}/log", schema, before=batch_id + 1).drop("b")
-    mine = spark.read.schema(schema).parquet(batch_folder(f"{state}/log", batch_id))
-    touched = mine.select(key_of.alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    # Keys seen before need their whole history; requests without a key stand alone.
-    history = log.join(touched, key_of == F.col("_key"), "left_semi")
-    keyless = mine.where(key_of.isNull())
-    write_once(decide(history.unionByName(keyless)), decisions)
+    write_once(batch.select(*log.schema.fieldNames()), batch_folder(f"{state}/log", batch_id))
+    mine = spark.read.schema(log.schema).parquet(batch_folder(f"{state}/log", batch_id)).withColumn("_key", log.key_of())
+    firsts = mine.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min("seq").alias("first_new"))
+    frontier = _frontier(spark, log, state, batch_id).join(firsts.select("_key"), "_key", "left_semi")
+    late = firsts.join(frontier, "_key").where(F.col("first_new") < F.col("last_seq")).select("_key")
+
+    in_order = mine.join(late, "_key", "left_anti").drop("_key")
+    decided = log.decide_in_order(in_order, frontier)
+    if not late.isEmpty():
+        history = (
+            read_batches(spark, f"{state}/log", log.schema, before=batch_id + 1)
+            .drop("b")
+            .withColumn("_key", log.key_of())
+            .join(late, "_key", "left_semi")
+            .drop("_key")
+        )
+        decided = decided.unionByName(log.decide_replay(history))
+    folder = batch_folder(f"{state}/decisions", batch_id)
+    write_once(decided, folder)
+    stored = spark.read.parquet(folder).withColumn("_key", log.key_of())
+
+    moves = stored.where(F.col("_key").isNotNull()).groupBy("_key").agg(
+        F.max("seq").alias("last_seq"),
+        F.max_by(log.exists_after(), F.when(log.exists_after().isNotNull(), F.col("seq"))).alias("_moved"),
+    )
+    carried = moves.join(frontier.select("_key", F.col("exists").alias("_was")), "_key", "left").join(
+        late.withColumn("_late", F.lit(True)), "_key", "left"
+    )
+    # A replayed key's state comes from its whole history; otherwise the batch extends the frontier.
+    moved = carried.select(
+        "_key",
+        "last_seq",
+        F.when(F.col("_late"), F.col("_moved")).otherwise(F.coalesce("_moved", "_was")).alias("exists"),
+    )
+    if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+        everything = _frontier(spark, log, state, batch_id).join(moved.select("_key"), "_key", "left_anti").unionByName(moved)
+        write_once(everything, batch_folder(f"{state}/frontier_full", batch_id))
+    # The frontier delta is written last: its commit marks the whole batch as done.
+    write_once(moved, batch_folder(f"{state}/frontier", batch_id))
 
 
 def start_log_stream(
     spark: SparkSession,
     source: str,
-    schema: T.StructType,
-    key_of: Column,
-    decide: Decider,
+    log: KeyedLog,
     state: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    stream = source_stream(spark, source, schema, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, bid: apply_batch(df, bid, state, schema, key_of, decide)
-    ).option("checkpointLocation", checkpoint)
+    stream = source_stream(spark, source, log.schema, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, state, log)).option(
+        "checkpointLocation", checkpoint
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def current_decisions(spark: SparkSession, state: str, schema: T.StructType, decide: Decider) -> DataFrame:
-    """Newest decision of every request seen so far."""
-    shape = decide(spark.createDataFrame([], schema)).schema
+def current_decisions(spark: SparkSession, state: str, log: KeyedLog) -> DataFrame:
+    """Newest decision of every request seen so far (stored once, since several outputs read it)."""
+    shape = log.decide_replay(spark.createDataFrame([], log.schema)).schema
     ensure_checkpoint_dir(spark)
     return latest_per_seq(read_batches(spark, f"{state}/decisions", shape)).checkpoint()
 
 
+def _keys_where(frontier: DataFrame, exists: bool) -> DataFrame:
+    return frontier.where(F.col("exists") == F.lit(exists)).select("_key")
+
+
+def order_log_spec(orders: DataFrame) -> KeyedLog:
+    """Order requests keyed by ``order_id``; an order exists until it is deleted."""
+
+    def in_order(requests: DataFrame, frontier: DataFrame) -> DataFrame:
+        gone = _keys_where(frontier, False)
+        alive = orders.join(gone, orders["order_id"] == gone["_key"], "left_anti")
+        return order_log.decide(requests, alive)
+
+    return KeyedLog(
+        ORDER_REQUESTS,
+        lambda: F.col("order_id"),
+        T.LongType(),
+        in_order,
+        lambda requests: order_log.decide(requests, orders),
+        # Ignored requests name no live order; updates and rejected updates need one.
+        lambda: F.when(F.col("effect").isin("deleted", "ignored"), F.lit(False)).otherwise(F.lit(True)),
+    )
+
+
+def part_log_spec(parts: DataFrame, vendors: DataFrame, sales: DataFrame, orders: DataFrame) -> KeyedLog:
+    """Part requests keyed by the normalised ``part_id``; inserts and deletes move existence."""
+
+    def in_order(requests: DataFrame, frontier: DataFrame) -> DataFrame:
+        gone = _keys_where(frontier, False)
+        added = _keys_where(frontier, True).select(F.col("_key").alias("part_id"))
+        present = parts.select(key("part_id").alias("part_id")).join(
+            gone, F.col("part_id") == gone["_key"], "left_anti"
+        ).unionByName(added)
+        return part_log.decide(requests, present, vendors, sales, orders)
+
+    return KeyedLog(
+        PART_REQUESTS,
+        lambda: key("part_id"),
+        T.StringType(),
+        in_order,
+        lambda requests: part_log.decide(requests, parts, vendors, sales, orders),
+        # Rejections for bad fields say nothing about existence.
+        lambda: F.when(F.col("effect").isin("deleted", "ignored"), F.lit(False))
+        .when(F.col("effect").isin("inserted", "updated"), F.lit(True))
+        .when(F.col("reason").isin("duplicate_key", "referenced"), F.lit(True)),
+    )
+
+
 def order_stream(spark: SparkSession, source: str, orders: DataFrame, state: str, checkpoint: str, **kw) -> StreamingQuery:
     """Order status updates and deletions against the stored purchase orders."""
-    return start_log_stream(
-        spark, source, ORDER_REQUESTS, F.col("order_id"), lambda r: order_log.decide(r, orders), state, checkpoint, **kw
-    )
+    return start_log_stream(spark, source, order_log_spec(orders), state, checkpoint, **kw)
 
 
 def order_decisions(spark: SparkSession, state: str, orders: DataFrame) -> DataFrame:
-    return current_decisions(spark, state, ORDER_REQUESTS, lambda r: order_log.decide(r, orders))
+    return current_decisions(spark, state, order_log_spec(orders))
 
 
 def part_stream(
@@ -90,17 +218,8 @@ def part_stream(
     **kw,
 ) -> StreamingQuery:
     """Part inserts, patches and deletes against the stored catalog."""
-    return start_log_stream(
-        spark,
-        source,
-        PART_REQUESTS,
-        key("part_id"),
-        lambda r: part_log.decide(r, parts, vendors, sales, orders),
-        state,
-        checkpoint,
-        **kw,
-    )
+    return start_log_stream(spark, source, part_log_spec(parts, vendors, sales, orders), state, checkpoint, **kw)
 
 
 def part_decisions(spark: SparkSession, state: str, parts: DataFrame, vendors: DataFrame, sales: DataFrame, orders: DataFrame) -> DataFrame:
-    return current_decisions(spark, state, PART_REQUESTS, lambda r: part_log.decide(r, parts, vendors, sales, orders))
+    return current_decisions(spark, state, part_log_spec(parts, vendors, sales, orders))
