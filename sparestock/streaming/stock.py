@@ -114,10 +114,14 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     # Only the parts of this batch need their frontier.
     frontier = _frontier(spark, paths, batch_id).join(firsts.select("part_id"), "part_id", "left_semi")
     late = firsts.join(frontier, "part_id").where(F.col("first_new") < F.col("last_seq")).select("part_id", "first_new")
-    history = latest_per_seq(
-        read_batches(spark, paths["decisions"], DECIDED, before=batch_id).join(late.select("part_id"), "part_id", "left_semi")
-    )
-    history = _candidates(history).join(late, "part_id")
+    if late.isEmpty():
+        # Everything arrived in order: no history is read.
+        history = spark.createDataFrame([], T.StructType(DECIDED.fields + [T.StructField("first_new", T.LongType())]))
+    else:
+        history = latest_per_seq(
+            read_batches(spark, paths["decisions"], DECIDED, before=batch_id).join(late.select("part_id"), "part_id", "left_semi")
+        )
+        history = _candidates(history).join(late, "part_id")
     stock_at_late = (
         history.where(F.col("seq") < F.col("first_new"))
         .groupBy("part_id")

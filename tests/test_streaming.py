@@ -16,13 +16,14 @@ from sparestock.streaming import logs, stock
 FILES = 5
 
 
-def split_log(spark, location, table, folder):
-    """Write the log as FILES Parquet files with requests scattered by a hash of seq, so later
+def split_log(spark, location, table, folder, files=None):
+    """Write the log as Parquet files with requests scattered by a hash of seq, so later
     requests of a key often arrive before earlier ones."""
+    files = files or FILES
     stored = pq.read_table(os.path.join(location, f"{table}.parquet"))
-    group = stored["seq"].to_numpy() * 2654435761 % 97 % FILES
+    group = stored["seq"].to_numpy() * 2654435761 % 97 % files
     paths = []
-    for i in range(FILES):
+    for i in range(files):
         chunk = stored.filter(pa.array(group == i))
         paths.append((os.path.join(folder, f"chunk-{i}.parquet"), chunk))
     return paths
@@ -114,3 +115,26 @@ def test_catalog_stream_equals_batch(spark, sf001, folders):
     decided = logs.part_decisions(spark, folders["state"], shop.parts, shop.vendors, shop.sales, shop.orders)
     streamed = part_log.parts_after(shop.parts, decided, jobs.NOW)
     assert same_multiset(rows_of_spark(streamed), rows_of_spark(jobs.parts_after_requests(spark, sf001)))
+
+
+def test_streams_survive_reverse_arrival_and_compaction(spark, sf001, folders, monkeypatch, tmp_path):
+    """Twelve files arrive newest first, one per batch, with frontiers compacted every other batch."""
+    monkeypatch.setattr(stock, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(logs, "COMPACT_EVERY", 2)
+    shop = load_shop(spark, sf001)
+
+    paths = split_log(spark, sf001, "sale_requests", folders["source"], files=12)
+    _arrive(paths, range(11, 5, -1))
+    _run(stock.start_stock_stream(spark, folders["source"], shop.parts, folders["state"], folders["checkpoint"], max_files_per_trigger=1))
+    _arrive(paths, range(5, -1, -1))
+    _run(stock.start_stock_stream(spark, folders["source"], shop.parts, folders["state"], folders["checkpoint"], max_files_per_trigger=1))
+    streamed = admission.decisions(stock.current_decisions(spark, folders["state"], shop.sales))
+    assert rows_of_spark(streamed) == rows_of_spark(jobs.record_sales(spark, sf001))
+
+    source, state, checkpoint = (str(tmp_path / n) for n in ("order_source", "order_state", "order_checkpoint"))
+    os.makedirs(source)
+    paths = split_log(spark, sf001, "order_requests", source, files=12)
+    _arrive(paths, range(11, -1, -1))
+    _run(logs.order_stream(spark, source, shop.orders, state, checkpoint, max_files_per_trigger=1))
+    streamed = order_log.outcomes(logs.order_decisions(spark, state, shop.orders))
+    assert rows_of_spark(streamed) == rows_of_spark(jobs.apply_order_requests(spark, sf001))
