@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.functions.columns import key, money_from_double, too_long, ts_lit, within_money
+from sparestock.functions.constraints import check_keys, check_references
 from sparestock.functions.sequence import last_before
 from sparestock.operators.vendor_log import outcome
 from sparestock.sources.schemas import PART_LIMITS
@@ -199,22 +200,13 @@ def bulk_load(requests: DataFrame, parts: DataFrame, vendors: DataFrame, now) ->
     for col in ["part_id", "part_name", "vehicle_type", "manufacturer"]:
         bad = bad | F.col(col).isNull() | too_long(col, PART_LIMITS[col])
     bad = bad | (F.col("raw_price").isNotNull() & (F.col("price").isNull() | ~F.coalesce(within_money(price_cents), F.lit(False))))
-    vendor_keys = vendors.select(key("vendor_id").alias("_vk")).distinct()
-    stored = parts.select(key("part_id").alias("_sk")).distinct()
-    checked = (
-        cands.join(vendor_keys, F.col("vendor_id") == F.col("_vk"), "left")
-        .join(stored, F.col("part_id") == F.col("_sk"), "left")
-        .withColumn(
-            "reason",
-            F.when(bad, F.lit("invalid"))
-            .when(F.col("vendor_id").isNotNull() & F.col("_vk").isNull(), F.lit("unknown_vendor"))
-            .when(F.col("_sk").isNotNull(), F.lit("duplicate_key")),
-        )
-    )
-    first_ok = checked.where(F.col("reason").isNull()).groupBy(F.col("part_id").alias("_fk")).agg(F.min("seq").alias("_first"))
-    decided = checked.join(first_ok, F.col("part_id") == F.col("_fk"), "left").withColumn(
+    orphans = check_references(cands, vendors, "vendor_id").select(F.col("seq").alias("_orphan"))
+    reasoned = cands.join(orphans, F.col("seq") == F.col("_orphan"), "left").withColumn(
         "reason",
-        F.when(F.col("reason").isNull() & (F.col("seq") != F.col("_first")), F.lit("duplicate_key")).otherwise(F.col("reason")),
+        F.when(bad, F.lit("invalid")).when(F.col("_orphan").isNotNull(), F.lit("unknown_vendor")),
+    ).drop("_orphan")
+    decided = check_keys(reasoned, parts, "part_id").withColumn(
+        "reason", F.when(F.col("duplicate"), F.lit("duplicate_key")).otherwise(F.col("reason"))
     )
     loaded = decided.where(F.col("reason").isNull()).select(
         "part_id",
