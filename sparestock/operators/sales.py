@@ -32,10 +32,6 @@ def distinct_sales(sales: DataFrame) -> DataFrame:
     return sales.distinct()
 
 
-def catalog_keys(parts: DataFrame, *cols: str) -> DataFrame:
-    """Catalog rows with ``part_key``, the normalised id sales are matched on."""
-    return parts.select(key("part_id").alias("part_key"), *cols)
-
 
 def with_part_key(sales: DataFrame) -> DataFrame:
     return sales.withColumn("part_key", key("part_id"))

@@ -59,7 +59,7 @@ def append(df: DataFrame, url: str, table: str, batch_size: int = 10000, propert
     df.write.jdbc(url, table, mode="append", properties=props)
 
 
-def roundtrip(spark: SparkSession, location_df: DataFrame, url: str, table: str, name: str, key: str) -> DataFrame:
-    """Append ``location_df`` to ``table`` and read the table back, partitioned on ``key``."""
-    append(location_df, url, table)
+def roundtrip(spark: SparkSession, rows: DataFrame, url: str, table: str, name: str, key: str) -> DataFrame:
+    """Append ``rows`` to ``table`` and read the table back as shop table ``name``, partitioned on ``key``."""
+    append(rows, url, table)
     return read_table(spark, url, table, name, partition_column=key)
