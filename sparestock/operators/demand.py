@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sparestock.functions.columns import as_date, key
 from sparestock.operators.analytics import velocity_as_of
 from sparestock.operators.sales import distinct_sales, with_part_key
+from sparestock.sources.tables import materialize
 
 HORIZON_DAYS = 28
 # Candidate history windows (days) and damping factors the forecast chooses from.
@@ -58,7 +59,8 @@ def demand_forecast(sales: DataFrame, parts: DataFrame, cutoff, horizon: int = H
         sums.append(F.sum(F.when(_between(cutoff - dt.timedelta(days=w), cutoff), F.col("units"))).alias(f"now_{w}"))
     per_part = daily.groupBy("part_key").agg(*sums)
     catalog = parts.select(key("part_id").alias("part_key"), "part_id")
-    rows = catalog.join(per_part, "part_key", "left").na.fill(0)
+    # One row per part, read by the backtest and by the forecast: stored once.
+    rows = materialize(catalog.join(per_part, "part_key", "left").na.fill(0))
 
     candidates = [(w, a) for w in WINDOWS for a in DAMPING]
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sparestock.functions.columns import as_date, key, month_bounds, weekly_rate
 from sparestock.operators.replenish import LOOKBACK_DAYS, low_stock_from
 from sparestock.operators.sales import distinct_sales
-from sparestock.sources.tables import ensure_checkpoint_dir
+from sparestock.sources.tables import materialize
 
 def _zero() -> Column:
     return F.lit(0).cast("decimal(38,2)")
@@ -62,10 +62,8 @@ def _day_part_totals(sales: DataFrame, start, end_exclusive=None) -> DataFrame:
 
 
 def _materialized(df: DataFrame) -> DataFrame:
-    """Store a small aggregate once (reliable checkpoint) so every field of a report reads it
-    instead of scanning and aggregating the sales again."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """Every field of a report reads the stored aggregate instead of scanning the sales again."""
+    return materialize(df)
 
 
 def _part_totals_in_catalog(day_part: DataFrame, parts: DataFrame, *part_cols: str) -> DataFrame:

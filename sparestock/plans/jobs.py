@@ -26,7 +26,7 @@ from sparestock.operators import (
     reports,
     vendor_log,
 )
-from sparestock.sources.tables import Shop, ensure_checkpoint_dir, load_shop, read_table, stored, write_table
+from sparestock.sources.tables import Shop, load_shop, materialize, read_table, stored, write_table
 
 # Default business day and clock of the jobs.
 AS_OF = dt.date(2026, 6, 15)
@@ -35,10 +35,8 @@ ORDER_RUN_AT = dt.datetime(2026, 6, 15, 18, 0, 0)
 
 
 def _kept(decided: DataFrame) -> DataFrame:
-    """Request decisions feed several outputs; store them once (reliable checkpoint) so the
-    log is decided a single time."""
-    ensure_checkpoint_dir(decided.sparkSession)
-    return decided.checkpoint()
+    """Request decisions feed several outputs; stored once, the log is decided a single time."""
+    return materialize(decided)
 
 
 def _finish(spark: SparkSession, df: DataFrame, output: str | None) -> DataFrame:

@@ -28,7 +28,7 @@ def _stock_state(spark: SparkSession, location: str) -> tuple[str, object]:
     state = new_scratch_path(spark, "stock-state")
     _run(
         stock.start_stock_stream(
-            spark, table_path(location, "sale_requests"), shop.parts, state, new_scratch_path(spark, "stock-checkpoint")
+            spark, table_path(spark, location, "sale_requests"), shop.parts, state, new_scratch_path(spark, "stock-checkpoint")
         )
     )
     return state, shop
@@ -65,7 +65,7 @@ def stream_order_requests(spark: SparkSession, location: str) -> DataFrame:
     state = new_scratch_path(spark, "order-state")
     _run(
         logs.order_stream(
-            spark, table_path(location, "order_requests"), shop.orders, state, new_scratch_path(spark, "order-checkpoint")
+            spark, table_path(spark, location, "order_requests"), shop.orders, state, new_scratch_path(spark, "order-checkpoint")
         )
     )
     return order_log.outcomes(logs.order_decisions(spark, state, shop.orders))
@@ -77,7 +77,7 @@ def stream_catalog_changes(spark: SparkSession, location: str, now=NOW) -> DataF
     _run(
         logs.part_stream(
             spark,
-            table_path(location, "part_requests"),
+            table_path(spark, location, "part_requests"),
             shop.parts,
             shop.vendors,
             shop.sales,

@@ -23,12 +23,17 @@ class SchemaMismatch(ValueError):
     """A stored table does not carry the declared columns and types."""
 
 
-def table_path(location: str, name: str) -> str:
-    """Path of table ``name`` under ``location`` (a file ``name.parquet`` or folder ``name``)."""
-    single = os.path.join(location, f"{name}.parquet")
-    if "://" in location or os.path.exists(single):
-        return single
-    return os.path.join(location, name)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def table_path(spark: SparkSession, location: str, name: str) -> str:
+    """Path of table ``name`` under ``location``: a file or folder ``name.parquet``, else a folder ``name``."""
+    single = f"{location.rstrip('/')}/{name}.parquet"
+    return single if path_exists(spark, single) else f"{location.rstrip('/')}/{name}"
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
@@ -59,7 +64,7 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     lazy, so filters and column pruning still reach the files.
     """
     declared = schemas.TABLES[name]
-    path = table_path(location, name)
+    path = table_path(spark, location, name)
     check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
 
@@ -112,6 +117,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(scratch_root(spark))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store a DataFrame that several later steps read (a reliable checkpoint in the shared folder),
+    so its plan runs once and the lineage is cut."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, never used path under the shared scratch folder."""
     return os.path.join(scratch_root(spark), f"{label}-{uuid.uuid4().hex}")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparestock.sources.tables import path_exists
+
 
 def source_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over ``path``: a folder of Parquet files, or one stored Parquet file."""
@@ -40,8 +42,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    return path_exists(spark, path)
 
 
 def complete(spark: SparkSession, folder: str) -> bool:
