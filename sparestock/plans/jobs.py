@@ -44,16 +44,19 @@ def _finish(spark: SparkSession, df: DataFrame, output: str | None) -> DataFrame
 
 
 def threshold_report(spark: SparkSession, location: str, as_of=AS_OF, output: str | None = None) -> DataFrame:
+    """Every catalog part as low, critical or ok against its one-decimal weekly velocity, with a suggested order quantity; lowest stock minus velocity first."""
     shop = load_shop(spark, location)
     return _finish(spark, replenish.threshold_report(shop.parts, shop.vendors, shop.sales, as_of), output)
 
 
 def weekly_velocity(spark: SparkSession, location: str, as_of=AS_OF, places: int = 1) -> DataFrame:
+    """Per catalog part: units, first and last sale over the 30-day lookback, and weekly velocity at ``places`` decimals."""
     shop = load_shop(spark, location)
     return replenish.weekly_velocity(shop.parts, shop.sales, as_of, places)
 
 
 def low_stock_parts(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
+    """Parts under their four-decimal velocity, or unsold with at most two units."""
     shop = load_shop(spark, location)
     return replenish.low_stock_parts(shop.parts, shop.sales, as_of)
 
@@ -72,15 +75,18 @@ def generate_orders(
 
 
 def units_on_order(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
+    """Per catalog part: open purchase orders and their units beside stock, status and suggested quantity."""
     shop = load_shop(spark, location)
     return replenish.units_on_order(shop.parts, shop.vendors, shop.sales, shop.orders, as_of)
 
 
 def table_scan(spark: SparkSession, location: str, table: str = "shop_sales") -> DataFrame:
+    """A stored table under its declared schema; a mismatching file is an error."""
     return read_table(spark, location, table)
 
 
 def vendors_list(spark: SparkSession, location: str) -> DataFrame:
+    """All vendors, by name ignoring case, then id."""
     return catalog.vendors_list(read_table(spark, location, "shop_vendors"))
 
 
@@ -104,77 +110,93 @@ def part_get(spark: SparkSession, location: str, part_ids=None) -> DataFrame:
 def parts_listing(
     spark: SparkSession, location: str, as_of=AS_OF, search=None, vehicle_type=None, vendor_id=None
 ) -> DataFrame:
+    """The catalog with vendor, velocity and low-stock flag, optionally narrowed by search term, vehicle type and vendor."""
     shop = load_shop(spark, location)
     return catalog.parts_listing(shop.parts, shop.vendors, shop.sales, as_of, search, vehicle_type, vendor_id)
 
 
 def catalog_duplicate_names(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of parts that look like one article after normalising case and spacing."""
     return catalog.catalog_duplicate_names(read_table(spark, location, "shop_parts"))
 
 
 def stock_valuation_by_vendor(spark: SparkSession, location: str) -> DataFrame:
+    """Units and value on hand per part vendor."""
     shop = load_shop(spark, location)
     return catalog.stock_valuation_by_vendor(shop.parts, shop.vendors)
 
 
 def vendor_delete_impact(spark: SparkSession, location: str) -> DataFrame:
+    """Per vendor: parts and purchase orders that would lose their vendor link if it were deleted."""
     shop = load_shop(spark, location)
     return catalog.vendor_delete_impact(shop.vendors, shop.parts, shop.orders)
 
 
 def part_delete_blockers(spark: SparkSession, location: str) -> DataFrame:
+    """Per catalog part: the sales and orders that forbid deleting it."""
     shop = load_shop(spark, location)
     return catalog.part_delete_blockers(shop.parts, shop.sales, shop.orders)
 
 
 def integrity_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Every key and reference violation across the stored tables, one row per offending value."""
     shop = load_shop(spark, location)
     return catalog.integrity_audit(shop.vendors, shop.parts, shop.sales, shop.orders)
 
 
 def sales_listing(spark: SparkSession, location: str, start_date=None, end_date=None, part_id=None) -> DataFrame:
+    """The sales ledger with part details, optionally narrowed by dates and part, newest first."""
     shop = load_shop(spark, location)
     return ledgers.sales_listing(shop.sales, shop.parts, start_date, end_date, part_id)
 
 
 def orders_listing(spark: SparkSession, location: str, status=None, order_date=None) -> DataFrame:
+    """Purchase orders with part and the order's own vendor, optionally narrowed by status and date, newest first."""
     shop = load_shop(spark, location)
     return ledgers.orders_listing(shop.orders, shop.parts, shop.vendors, status, order_date)
 
 
 def daily_transactions(spark: SparkSession, location: str, day=AS_OF) -> DataFrame:
+    """One day's sales of catalog parts with part details, in entry order."""
     shop = load_shop(spark, location)
     return ledgers.daily_transactions(shop.sales, shop.parts, day)
 
 
 def daily_orders(spark: SparkSession, location: str, day=AS_OF) -> DataFrame:
+    """One day's purchase orders with part and vendor contact, by vendor name."""
     shop = load_shop(spark, location)
     return ledgers.daily_orders(shop.orders, shop.parts, shop.vendors, day)
 
 
 def backdated_sales(spark: SparkSession, location: str, min_lag: int = 1) -> DataFrame:
+    """Sales entered at least ``min_lag`` days after their sale date."""
     return ledgers.backdated_sales(read_table(spark, location, "shop_sales"), min_lag)
 
 
 def order_cost_mismatch(spark: SparkSession, location: str) -> DataFrame:
+    """Purchase orders whose stored total cost is not unit cost times quantity."""
     return ledgers.order_cost_mismatch(read_table(spark, location, "purchase_orders"))
 
 
 def stale_orders(spark: SparkSession, location: str, as_of=AS_OF, days: int = 14) -> DataFrame:
+    """Open orders at least ``days`` old on ``as_of``."""
     shop = load_shop(spark, location)
     return ledgers.stale_orders(shop.orders, shop.vendors, as_of, days)
 
 
 def duplicate_open_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Parts with two or more open purchase orders."""
     return ledgers.duplicate_open_orders(read_table(spark, location, "purchase_orders"))
 
 
 def dashboard(spark: SparkSession, location: str, as_of=AS_OF, output: str | None = None) -> DataFrame:
+    """The one-row shop dashboard of ``as_of``."""
     shop = load_shop(spark, location)
     return _finish(spark, reports.dashboard(shop.parts, shop.sales, shop.orders, as_of), output)
 
 
 def daily_report(spark: SparkSession, location: str, day=AS_OF, output: str | None = None) -> DataFrame:
+    """The one-row sales report of ``day``."""
     shop = load_shop(spark, location)
     return _finish(spark, reports.daily_report(shop.sales, shop.parts, day), output)
 
@@ -182,6 +204,7 @@ def daily_report(spark: SparkSession, location: str, day=AS_OF, output: str | No
 def monthly_report(
     spark: SparkSession, location: str, year: int | None = None, month: int | None = None, as_of=AS_OF, output: str | None = None
 ) -> DataFrame:
+    """The one-row sales report of a month (year and month default to those of ``as_of``)."""
     shop = load_shop(spark, location)
     return _finish(spark, reports.monthly_report(shop.sales, shop.parts, as_of, year, month), output)
 
@@ -224,6 +247,7 @@ def _replace_stock(parts: DataFrame, stock: DataFrame) -> DataFrame:
 
 
 def stock_after_sales(spark: SparkSession, location: str, now=NOW) -> DataFrame:
+    """Catalog stock after the accepted requests of the sale request log."""
     record, shop = _sale_record(spark, location)
     return admission.stock_after_sales(shop.parts, record, now)
 
@@ -247,16 +271,19 @@ def apply_order_requests(spark: SparkSession, location: str, now=NOW, output: st
 
 
 def orders_after_requests(spark: SparkSession, location: str) -> DataFrame:
+    """Purchase orders after the order request log."""
     decided, shop = _order_decisions(spark, location)
     return order_log.orders_after(shop.orders, decided)
 
 
 def stock_after_receipts(spark: SparkSession, location: str, now=NOW) -> DataFrame:
+    """Catalog stock after every receipt in the order request log."""
     decided, shop = _order_decisions(spark, location)
     return order_log.stock_after_receipts(shop.parts, decided, now)
 
 
 def vendor_lead_times(spark: SparkSession, location: str) -> DataFrame:
+    """Per order vendor: days from order date to first receipt."""
     decided, _ = _order_decisions(spark, location)
     return order_log.vendor_lead_times(decided)
 
@@ -289,6 +316,7 @@ def apply_vendor_requests(spark: SparkSession, location: str, now=NOW, output: s
 
 
 def vendors_after_requests(spark: SparkSession, location: str, now=NOW) -> DataFrame:
+    """The vendor table after the vendor request log."""
     decided, shop = _vendor_decisions(spark, location)
     return vendor_log.vendors_after(shop.vendors, decided, now)
 
@@ -311,6 +339,7 @@ def apply_part_requests(spark: SparkSession, location: str, now=NOW, output: str
 
 
 def parts_after_requests(spark: SparkSession, location: str, now=NOW) -> DataFrame:
+    """The catalog after the part request log."""
     decided, shop = _part_decisions(spark, location)
     return part_log.parts_after(shop.parts, decided, now)
 
@@ -329,25 +358,30 @@ def bulk_load(spark: SparkSession, location: str, now=NOW, output: str | None =
 
 
 def daily_revenue_as_entered(spark: SparkSession, location: str) -> DataFrame:
+    """Per sale date: final revenue against revenue known when the day closed."""
     return analytics.daily_revenue_as_entered(read_table(spark, location, "shop_sales"))
 
 
 def daily_part_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Per part and day: units, revenue and transactions over the whole history."""
     shop = load_shop(spark, location)
     return analytics.daily_part_sales(shop.sales, shop.parts)
 
 
 def price_deviation_report(spark: SparkSession, location: str) -> DataFrame:
+    """Per catalog part: how sale prices compared with the catalog price."""
     shop = load_shop(spark, location)
     return analytics.price_deviation_report(shop.sales, shop.parts)
 
 
 def sales_by_category_month(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly units and revenue by vehicle type and manufacturer, with subtotals."""
     shop = load_shop(spark, location)
     return analytics.sales_by_category_month(shop.sales, shop.parts)
 
 
 def vendor_purchase_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Per order vendor and month: order counts by status, units and cost."""
     shop = load_shop(spark, location)
     return analytics.vendor_purchase_summary(shop.orders, shop.vendors)
 
@@ -355,49 +389,59 @@ def vendor_purchase_summary(spark: SparkSession, location: str) -> DataFrame:
 def velocity_replay(
     spark: SparkSession, location: str, start=dt.date(2026, 6, 1), end=dt.date(2026, 6, 30)
 ) -> DataFrame:
+    """One-decimal velocity per part as of every day in a range, counting sales up to that day."""
     shop = load_shop(spark, location)
     return analytics.velocity_replay(shop.sales, shop.parts, start, end)
 
 
 def dead_stock(spark: SparkSession, location: str, as_of=AS_OF, days: int = 90) -> DataFrame:
+    """Parts holding stock with no sale in the lookback window, with the value tied up."""
     shop = load_shop(spark, location)
     return analytics.dead_stock(shop.parts, shop.sales, as_of, days)
 
 
 def top_parts_by_vehicle(spark: SparkSession, location: str, k: int = 3) -> DataFrame:
+    """Per month and vehicle type, the ``k`` parts with most revenue."""
     shop = load_shop(spark, location)
     return analytics.top_parts_by_vehicle(shop.sales, shop.parts, k)
 
 
 def monthly_vendor_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Sales per month attributed to each part's current vendor."""
     shop = load_shop(spark, location)
     return analytics.monthly_vendor_revenue(shop.sales, shop.parts, shop.vendors)
 
 
 def approx_top_parts(spark: SparkSession, location: str) -> DataFrame:
+    """Parts holding at least one percent of all units sold."""
     return analytics.approx_top_parts(read_table(spark, location, "shop_sales"))
 
 
 def approx_daily_distinct_parts(spark: SparkSession, location: str) -> DataFrame:
+    """Per sale date: estimated distinct parts sold and the exact number of sales."""
     return analytics.approx_daily_distinct_parts(read_table(spark, location, "shop_sales"))
 
 
 def approx_sale_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Per vehicle type: approximate median, 90th and 99th percentile of sale value."""
     shop = load_shop(spark, location)
     return analytics.approx_sale_value_quantiles(shop.sales, shop.parts)
 
 
 def demand_forecast(spark: SparkSession, location: str, cutoff=dt.date(2026, 5, 31)) -> DataFrame:
+    """Units each part will sell in the four weeks after ``cutoff``, from a backtested moving average."""
     shop = load_shop(spark, location)
     return demand.demand_forecast(shop.sales, shop.parts, cutoff)
 
 
 def part_demand_segments(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
+    """Per part: weekly demand pattern and its stocking segment."""
     shop = load_shop(spark, location)
     return demand.part_demand_segments(shop.sales, shop.parts, as_of)
 
 
 def stock_history(spark: SparkSession, location: str) -> DataFrame:
+    """Each part's closing stock on every day with a movement, rebuilt backwards from today's counter."""
     shop = load_shop(spark, location)
     return demand.stock_history(shop.parts, shop.sales, shop.orders)
 
@@ -432,26 +476,31 @@ def reorder_candidates(spark: SparkSession, location: str, as_of=AS_OF) -> DataF
 
 
 def top_sellers_today(spark: SparkSession, location: str, as_of=AS_OF, k: int = 5) -> DataFrame:
+    """The day's five catalog parts with most units sold."""
     shop = load_shop(spark, location)
     return reports.top_sellers(shop.sales, shop.parts, as_of, k)
 
 
 def daily_top_parts(spark: SparkSession, location: str, day=AS_OF, k: int = 5) -> DataFrame:
+    """The day's five catalog parts with most revenue."""
     shop = load_shop(spark, location)
     day = as_date(day)
     return reports.top_parts(shop.sales, shop.parts, day, day + dt.timedelta(days=1), k).drop("vehicle_type")
 
 
 def monthly_top_parts(spark: SparkSession, location: str, year: int = AS_OF.year, month: int = AS_OF.month, k: int = 10) -> DataFrame:
+    """The month's ten catalog parts with most revenue."""
     shop = load_shop(spark, location)
     first, nxt = month_bounds(year, month)
     return reports.top_parts(shop.sales, shop.parts, first, nxt, k).withColumnRenamed("units", "units_sold")
 
 
 def monthly_breakdown(spark: SparkSession, location: str, year: int = AS_OF.year, month: int = AS_OF.month) -> DataFrame:
+    """Revenue, units and transactions per sale date of one month."""
     return reports.monthly_breakdown(read_table(spark, location, "shop_sales"), year, month)
 
 
 def daily_order_report(spark: SparkSession, location: str, day=AS_OF, output: str | None = None) -> DataFrame:
+    """The one-row purchase order report of ``day``."""
     shop = load_shop(spark, location)
     return _finish(spark, reports.daily_order_report(shop.orders, shop.parts, shop.vendors, day), output)

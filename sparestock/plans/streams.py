@@ -35,16 +35,19 @@ def _stock_state(spark: SparkSession, location: str) -> tuple[str, object]:
 
 
 def stream_stock(spark: SparkSession, location: str) -> DataFrame:
+    """Admit the sale request stream against live stock; the decisions of every request so far."""
     state, shop = _stock_state(spark, location)
     return admission.decisions(stock.current_decisions(spark, state, shop.sales))
 
 
 def stream_critical_crossings(spark: SparkSession, location: str) -> DataFrame:
+    """Accepted sales that took a part from above two units to two or fewer, from the stock stream."""
     state, shop = _stock_state(spark, location)
     return stock.critical_crossings(stock.current_decisions(spark, state, shop.sales)).orderBy("seq")
 
 
 def stream_daily_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Running revenue, units and transactions per sale date from the stock stream's accepted sales."""
     state, _ = _stock_state(spark, location)
     output = new_scratch_path(spark, "daily-revenue")
     _run(stock.start_revenue_stream(spark, state, output, new_scratch_path(spark, "daily-revenue-checkpoint")))
@@ -53,6 +56,7 @@ def stream_daily_revenue(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_request_monitor(spark: SparkSession, location: str) -> DataFrame:
+    """Hourly counts of sale requests by outcome from the stock stream."""
     state, _ = _stock_state(spark, location)
     output = new_scratch_path(spark, "request-monitor")
     _run(stock.start_monitor_stream(spark, state, output, new_scratch_path(spark, "request-monitor-checkpoint")))
@@ -61,6 +65,7 @@ def stream_request_monitor(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_order_requests(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the order request stream; the outcome of every request so far."""
     shop = load_shop(spark, location)
     state = new_scratch_path(spark, "order-state")
     _run(
@@ -72,6 +77,7 @@ def stream_order_requests(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_catalog_changes(spark: SparkSession, location: str, now=NOW) -> DataFrame:
+    """Apply the part request stream; the current catalog."""
     shop = load_shop(spark, location)
     state = new_scratch_path(spark, "catalog-state")
     _run(
