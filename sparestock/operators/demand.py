@@ -168,7 +168,7 @@ def stock_history(parts: DataFrame, sales: DataFrame, orders: DataFrame) -> Data
         .agg(F.sum("quantity_ordered").alias("units_received"))
     )
     moves = sold.join(received, ["part_key", "day"], "full").na.fill(0, ["units_sold", "units_received"])
-    later = Window.partitionBy("part_key").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("part_id").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
     net = F.col("units_received") - F.col("units_sold")
     catalog = parts.select(key("part_id").alias("part_key"), "part_id", "current_stock")
     return (

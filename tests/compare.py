@@ -35,9 +35,9 @@ def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
@@ -59,17 +59,38 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return names, [tuple(norm(x) for x in r) for r in rel.fetchall()]
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return round(x, 4)
+    if isinstance(x, tuple):
+        return tuple((y is None, str(type(y)), _sortable(y) if y is not None else 0) for y in x)
+    return x
+
+
 def sort_key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _sortable(x) if x is not None else 0) for x in row)
+
+
+def close(x, y) -> bool:
+    """Equal, with floats equal to a relative 1e-9 (the engines round binary fractions differently)."""
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def same_sequence(a: list[tuple], b: list[tuple]) -> bool:
+    return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
 
 
 def same_multiset(a: list[tuple], b: list[tuple]) -> bool:
-    return sorted(a, key=sort_key) == sorted(b, key=sort_key)
+    return same_sequence(sorted(a, key=sort_key), sorted(b, key=sort_key))
 
 
 def first_difference(a: list[tuple], b: list[tuple]) -> str:
     sa, sb = sorted(a, key=sort_key), sorted(b, key=sort_key)
     for x, y in zip(sa, sb):
-        if x != y:
+        if not close(x, y):
             return f"spark {x}\nduckdb {y}"
     return f"row counts {len(a)} and {len(b)}"

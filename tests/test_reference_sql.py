@@ -4,7 +4,7 @@ import glob
 import os
 
 import pytest
-from compare import duck, first_difference, rows_of_duck, rows_of_spark, same_multiset
+from compare import duck, first_difference, rows_of_duck, rows_of_spark, same_multiset, same_sequence
 
 from sparestock.plans import jobs, streams
 
@@ -34,4 +34,4 @@ def test_matches_reference_sql(spark, request, data, name):
     assert cols == df.columns
     assert same_multiset(got, want), first_difference(got, want)
     if _ordered(sql):
-        assert got == want
+        assert same_sequence(got, want)
