@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -63,35 +62,54 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     Only the Parquet footers are read to check the schema; the scan itself is
     lazy, so filters and column pruning still reach the files.
     """
-    declared = schemas.TABLES[name]
-    path = table_path(spark, location, name)
-    check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
+    return read_path(spark, table_path(spark, location, name), schemas.TABLES[name], name)
 
 
 def read_path(spark: SparkSession, path: str, declared: T.StructType, name: str) -> DataFrame:
-    """Scan Parquet at ``path`` under ``declared``, failing on a mismatch."""
-    check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
+    """Scan Parquet at ``path`` under ``declared``, failing on a mismatch.
+
+    The files' own schema is read once; when it equals the declaration the
+    scan is returned with the declared column order.
+    """
+    scan = spark.read.parquet(path)
+    check_schema(scan.schema, declared, name)
+    return scan.select(*declared.fieldNames())
 
 
-@dataclass(frozen=True)
 class Shop:
-    """The four stored shop tables."""
+    """The four shop tables; when loaded from a location, each is read on first use."""
+
+    _NAMES = {"vendors": "shop_vendors", "parts": "shop_parts", "sales": "shop_sales", "orders": "purchase_orders"}
+
+    def __init__(self, vendors=None, parts=None, sales=None, orders=None, spark=None, location=None):
+        self._frames = {"vendors": vendors, "parts": parts, "sales": sales, "orders": orders}
+        self._spark = spark
+        self._location = location
+
+    def _table(self, role: str) -> DataFrame:
+        if self._frames[role] is None:
+            self._frames[role] = read_table(self._spark, self._location, self._NAMES[role])
+        return self._frames[role]
+
+    @property
+    def vendors(self) -> DataFrame:
+        return self._table("vendors")
+
+    @property
+    def parts(self) -> DataFrame:
+        return self._table("parts")
+
+    @property
+    def sales(self) -> DataFrame:
+        return self._table("sales")
 
-    vendors: DataFrame
-    parts: DataFrame
-    sales: DataFrame
-    orders: DataFrame
+    @property
+    def orders(self) -> DataFrame:
+        return self._table("orders")
 
 
 def load_shop(spark: SparkSession, location: str) -> Shop:
-    return Shop(
-        vendors=read_table(spark, location, "shop_vendors"),
-        parts=read_table(spark, location, "shop_parts"),
-        sales=read_table(spark, location, "shop_sales"),
-        orders=read_table(spark, location, "purchase_orders"),
-    )
+    return Shop(spark=spark, location=location)
 
 
 def scratch_root(spark: SparkSession) -> str:
