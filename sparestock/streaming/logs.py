@@ -93,7 +93,9 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str, log: KeyedLog) -> N
 
     in_order = mine.join(late, "_key", "left_anti").drop("_key")
     decided = log.decide_in_order(in_order, frontier)
-    if not late.isEmpty():
+    # With no earlier batch nothing can be late, and the check is skipped.
+    earlier = any(i < batch_id for i in committed_batches(spark, f"{state}/frontier"))
+    if earlier and not late.isEmpty():
         history = (
             read_batches(spark, f"{state}/log", log.schema, before=batch_id + 1)
             .drop("b")

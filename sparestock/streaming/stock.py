@@ -114,8 +114,9 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     # Only the parts of this batch need their frontier.
     frontier = _frontier(spark, paths, batch_id).join(firsts.select("part_id"), "part_id", "left_semi")
     late = firsts.join(frontier, "part_id").where(F.col("first_new") < F.col("last_seq")).select("part_id", "first_new")
-    if late.isEmpty():
-        # Everything arrived in order: no history is read.
+    earlier = any(i < batch_id for i in committed_batches(spark, paths["frontier"]))
+    if not earlier or late.isEmpty():
+        # Everything arrived in order (or this is the first batch): no history is read.
         history = spark.createDataFrame([], T.StructType(DECIDED.fields + [T.StructField("first_new", T.LongType())]))
     else:
         history = latest_per_seq(
