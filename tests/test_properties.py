@@ -50,3 +50,40 @@ def test_admission_equals_sequential(spark, requests, stocks, order):
     part_dicts = [dict(zip(schemas.PARTS.fieldNames(), p)) for p in parts]
     want, _ = brute.admit_sales(dicts, part_dicts, 41)
     assert got == sorted(want, key=lambda r: r["seq"])
+
+
+VENDOR_IDS = ["V1", "v1 ", "V2", "V3", None, "V12345678901"]
+vendor_requests_strategy = st.lists(
+    st.tuples(
+        st.sampled_from(["insert", "update", "delete", "INSERT ", "merge"]),
+        st.sampled_from(VENDOR_IDS),
+        st.sampled_from([None, "Name", "", "x" * 101]),
+        st.sampled_from([None, "555", "1" * 21]),
+    ),
+    min_size=1,
+    max_size=20,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(requests=vendor_requests_strategy, order=st.randoms(use_true_random=False))
+def test_vendor_log_equals_sequential(spark, requests, order):
+    from sparestock.operators import vendor_log
+
+    now = dt.datetime(2026, 8, 1)
+    vendors = [("V1", "Old", None, None, None, None, None, STAMP)]
+    seqs = list(range(1, len(requests) + 1))
+    order.shuffle(seqs)
+    rows = [
+        (seq, dt.datetime(2026, 7, 1), action, vid, name, None, phone, None, None, None)
+        for seq, (action, vid, name, phone) in zip(seqs, requests)
+    ]
+    vendors_df = spark.createDataFrame(vendors, schemas.VENDORS)
+    decided = vendor_log.decide(spark.createDataFrame(rows, schemas.VENDOR_REQUESTS), vendors_df)
+    dicts = [dict(zip(schemas.VENDOR_REQUESTS.fieldNames(), r)) for r in rows]
+    want, state = brute.apply_vendors(dicts, [dict(zip(schemas.VENDORS.fieldNames(), v)) for v in vendors], now)
+    assert [r.asDict() for r in vendor_log.outcomes(decided).collect()] == sorted(want, key=lambda r: r["seq"])
+    after = {brute.k(r.vendor_id): r.asDict() for r in vendor_log.vendors_after(vendors_df, decided, now).collect()}
+    assert set(after) == set(state)
+    for vid, row in state.items():
+        assert after[vid] == {**row, "vendor_id": after[vid]["vendor_id"]}
