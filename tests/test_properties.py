@@ -87,3 +87,55 @@ def test_vendor_log_equals_sequential(spark, requests, order):
     assert set(after) == set(state)
     for vid, row in state.items():
         assert after[vid] == {**row, "vendor_id": after[vid]["vendor_id"]}
+
+
+part_requests_strategy = st.lists(
+    st.tuples(
+        st.sampled_from(["insert", "update", "delete", "Update"]),
+        st.sampled_from(["A-1", "a-1", "B-2", "N-7", None]),
+        st.sampled_from([None, "Belt", ""]),
+        st.sampled_from([None, "V1", "v9"]),
+        st.sampled_from([None, 5.0, 2.675, 1e9, float("nan")]),
+        st.sampled_from([None, 0, 3]),
+    ),
+    min_size=1,
+    max_size=20,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(requests=part_requests_strategy, order=st.randoms(use_true_random=False))
+def test_part_log_equals_sequential(spark, requests, order):
+    from sparestock.operators import part_log
+
+    now = dt.datetime(2026, 8, 1)
+    parts = [
+        ("A-1", "Belt", "Van", "Maker", "V1", Decimal("5.00"), 3, None, STAMP, STAMP),
+        ("B-2", "Hose", "Van", "Maker", None, Decimal("1.00"), 0, "R1", STAMP, STAMP),
+    ]
+    vendors = [("V1", "Vendor", None, None, None, None, None, STAMP)]
+    sales = [(1, "b-2", 1, Decimal("1.00"), Decimal("1.00"), dt.date(2026, 1, 1), None)]
+    seqs = list(range(1, len(requests) + 1))
+    order.shuffle(seqs)
+    rows = [
+        (seq, dt.datetime(2026, 7, 1), action, pid, name, "Van" if name else None, "Maker" if name else None, vid, price, stock, None)
+        for seq, (action, pid, name, vid, price, stock) in zip(seqs, requests)
+    ]
+    frames = {
+        "parts": spark.createDataFrame(parts, schemas.PARTS),
+        "vendors": spark.createDataFrame(vendors, schemas.VENDORS),
+        "sales": spark.createDataFrame(sales, schemas.SALES),
+        "orders": spark.createDataFrame([], schemas.PURCHASE_ORDERS),
+    }
+    decided = part_log.decide(
+        spark.createDataFrame(rows, schemas.PART_REQUESTS), frames["parts"], frames["vendors"], frames["sales"], frames["orders"]
+    )
+    dicts = [dict(zip(schemas.PART_REQUESTS.fieldNames(), r)) for r in rows]
+    want, state = brute.apply_parts(
+        dicts, [dict(zip(schemas.PARTS.fieldNames(), p)) for p in parts], ["V1"], {"B-2"}, now
+    )
+    assert [r.asDict() for r in part_log.outcomes(decided).collect()] == sorted(want, key=lambda r: r["seq"])
+    after = {brute.k(r.part_id): r.asDict() for r in part_log.parts_after(frames["parts"], decided, now).collect()}
+    assert set(after) == set(state)
+    for pid, row in state.items():
+        assert after[pid] == {**row, "part_id": after[pid]["part_id"]}
