@@ -139,3 +139,38 @@ def test_part_log_equals_sequential(spark, requests, order):
     assert set(after) == set(state)
     for pid, row in state.items():
         assert after[pid] == {**row, "part_id": after[pid]["part_id"]}
+
+
+order_requests_strategy = st.lists(
+    st.tuples(
+        st.sampled_from(["update", "delete", "Delete "]),
+        st.sampled_from([10, 11, 99, None]),
+        st.sampled_from(["received", "RECEIVED", " sent", "lost", None, "cancelled"]),
+        st.sampled_from([None, "", "note"]),
+    ),
+    min_size=1,
+    max_size=20,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(requests=order_requests_strategy, order=st.randoms(use_true_random=False))
+def test_order_log_equals_sequential(spark, requests, order):
+    from sparestock.operators import order_log
+
+    orders = [
+        (10, "A-1", "V1", 4, None, None, dt.date(2026, 6, 1), "pending", "old", STAMP),
+        (11, "a-1", None, 2, None, None, dt.date(2026, 6, 2), None, None, STAMP),
+    ]
+    seqs = list(range(1, len(requests) + 1))
+    order.shuffle(seqs)
+    rows = [(seq, dt.datetime(2026, 7, 1), action, oid, status, notes) for seq, (action, oid, status, notes) in zip(seqs, requests)]
+    orders_df = spark.createDataFrame(orders, schemas.PURCHASE_ORDERS)
+    decided = order_log.decide(spark.createDataFrame(rows, schemas.ORDER_REQUESTS), orders_df)
+    want, state = brute.apply_orders(
+        [dict(zip(schemas.ORDER_REQUESTS.fieldNames(), r)) for r in rows],
+        [dict(zip(schemas.PURCHASE_ORDERS.fieldNames(), o)) for o in orders],
+    )
+    assert [r.asDict() for r in order_log.outcomes(decided).collect()] == sorted(want, key=lambda r: r["seq"])
+    after = {r.order_id: r.asDict() for r in order_log.orders_after(orders_df, decided).collect()}
+    assert after == state
