@@ -86,3 +86,17 @@ def test_constraints_on_made_up_rows(spark):
     assert [r.order_id for r in check_references(orders, stored, "vendor_id").collect()] == [1, 3]
     statuses = spark.createDataFrame([(1, " Sent ", 5), (2, "lost", 5), (3, None, None)], "seq bigint, status string, quantity_ordered int")
     assert [r.reason for r in validate_rows(statuses, "purchase_orders").orderBy("seq").collect()] == [None, "invalid", "invalid"]
+
+
+@pytest.mark.parametrize("table", ["shop_sales", "shop_parts", "part_requests"])
+def test_scan_keeps_every_stored_row(spark, odd, table):
+    import pyarrow.parquet as pq
+    from collections import Counter
+
+    stored = pq.read_table(os.path.join(odd, f"{table}.parquet")).to_pylist()
+    scanned = [r.asDict() for r in read_table(spark, odd, table).collect()]
+
+    def frozen(rows):
+        return Counter(tuple(sorted((k, repr(v)) for k, v in r.items())) for r in rows)
+
+    assert frozen(scanned) == frozen(stored)
