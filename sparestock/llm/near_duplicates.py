@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.llm.graph import connected_components
-from sparestock.llm.tables import keep
+from sparestock.llm.tables import keep, rows_that_may_match
 from sparestock.llm.words import mix, shingle_set, word_hashes
 
 SIMILARITY_PERCENT = 75
@@ -67,7 +67,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low = minima(shingles)
             sums = [len(shingles), int(shingles.sum()), int(mix(shingles ^ _FACTORS[0]).sum())]
             keys.append(np.array(sums, dtype=np.uint64).tobytes())
-            bands.append(mix((low.reshape(BANDS, BAND_ROWS) * _BAND_PLACES).sum(axis=1)).view(np.int64))
+            bands.append(mix((low.reshape(BANDS, BAND_ROWS) * _BAND_PLACES).sum(axis=1) + _SHIFTS[:BANDS]).view(np.int64))
             signatures.append((low >> np.uint64(13)).astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays(
             [
@@ -95,16 +95,17 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _neighbour_links(classes: DataFrame) -> DataFrame:
     """Links of each bucket's members to two of them, kept if the signatures are close."""
-    rows = classes.select("rep", F.posexplode("bands").alias("band", "value"))
-    order = F.struct(F.xxhash64("rep", "band").alias("h"), "rep")
+    rows = classes.select("rep", F.explode("bands").alias("bucket"))
+    # Flipping the bits that the bucket's number names puts the members of each bucket in another order.
+    flipped = F.col("rep").bitwiseXOR(F.col("bucket"))
     hubs = (
-        rows.groupBy("band", "value")
-        .agg(F.min(order).alias("low"), F.max(order).alias("high"))
-        .where("low.rep <> high.rep")
-        .select("band", "value", F.array("low.rep", "high.rep").alias("hubs"))
+        rows.groupBy("bucket")
+        .agg(F.min(flipped).alias("low"), F.max(flipped).alias("high"))
+        .where("low <> high")
+        .select("bucket", F.array(*(F.col(c).bitwiseXOR(F.col("bucket")) for c in ("low", "high"))).alias("hubs"))
     )
     links = (
-        rows.join(hubs, ["band", "value"])
+        rows.join(hubs, "bucket")
         .select("rep", F.explode("hubs").alias("hub"))
         .where("rep <> hub")
         .select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b"))
@@ -196,7 +197,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             F.greatest("own", "other").alias("two"),
         )
     )
-    sets = docs.join(placed, "doc_id").select("near", "one", "two", "doc_id", "text")
+    sets = rows_that_may_match(docs, placed, "doc_id").join(placed, "doc_id").select("near", "one", "two", "doc_id", "text")
     links = (
         sets.mapInArrow(_full_sets, "near long, one long, two long, doc_id long, shingles binary")
         .groupBy("near", "one", "two")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparestock.sources.tables import new_scratch_path, stored
 
@@ -18,3 +19,23 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     Later steps then neither repeat its plan nor depend on an executor that may be lost.
     """
     return stored(df.sparkSession, df, new_scratch_path(df.sparkSession, label))
+
+
+# Rows of the filter table, each with 64 bits: at most about 1 MB to broadcast, whatever the data.
+FILTER_ROWS = 1 << 16
+
+
+def rows_that_may_match(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` that can have a partner in ``keys``, so that a join need not shuffle the others.
+
+    A table of FILTER_ROWS bit masks records which hashes occur.  Every row
+    with a partner passes; so do some without one, more of them the more keys
+    there are.
+    """
+    slot = F.xxhash64(key)
+    row = F.pmod(slot, F.lit(FILTER_ROWS)).alias("filter_row")
+    bit = F.expr(f"shiftleft(1L, cast(pmod(shiftright(xxhash64({key}), 20), 64) as int))")
+    masks = keys.groupBy(row).agg(F.bit_or(bit).alias("filter_bits"))
+    return df.join(
+        F.broadcast(masks), (row == F.col("filter_row")) & (F.col("filter_bits").bitwiseAND(bit) != 0), "left_semi"
+    )
