@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparestock.sources.tables import new_scratch_path, stored
 
@@ -39,3 +43,24 @@ def rows_that_may_match(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return df.join(
         F.broadcast(masks), (row == F.col("filter_row")) & (F.col("filter_bits").bitwiseAND(bit) != 0), "left_semi"
     )
+
+
+def add_columns(
+    docs: DataFrame, new: str, make: Callable[[pa.RecordBatch], list[pa.Array]], rows: int = 256
+) -> DataFrame:
+    """``docs`` with columns that ``make`` computes from each small batch of whole rows.
+
+    ``new`` declares them as in ``"size long, words array<string>"``.  They come
+    last, and take the place of columns of the same name.
+    """
+    added = T.StructType.fromDDL(new)
+    others = [f for f in docs.schema.fields if f.name.lower() not in {name.lower() for name in added.names}]
+    names = [f.name for f in others] + added.names
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, rows):
+                batch = whole.slice(start, rows)
+                yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in others), *make(batch)], names)
+
+    return docs.mapInArrow(add, T.StructType(others + added.fields))
