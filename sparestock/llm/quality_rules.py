@@ -18,7 +18,8 @@ from sparestock.llm.tables import keep
 
 WINDOW_WORDS = 8
 LEAST_WORDS = 20
-SYMBOLS = "#*$%&|<>"
+SYMBOL = "[#*$%&|<>]"
+BLANKS = " \t\n\x0b\x0c\r"
 # Rows on which rules are timed; they decide the order of the rules, never a verdict.
 SAMPLE_ROWS = 2000
 
@@ -63,11 +64,11 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     ``n_repeat_words``.  Columns of these names are replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    with_word = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    with_word = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     measures = {
         "n_words": F.size("_words"),
-        "word_chars": F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")),
-        "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
+        "word_chars": F.length(F.array_join("_words", "")),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": _let(with_word, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
         "n_repeat_words": repeated_words(F.col("_words")),
     }
@@ -82,7 +83,7 @@ def base_failed() -> Column:
 
 def default_rules() -> dict[str, Column]:
     """Further reasons to reject a text, on the measures and the text itself."""
-    marks = F.length("text") - F.length(F.translate("text", "!", ""))
+    marks = F.length("text") - F.length(F.replace("text", F.lit("!"), F.lit("")))
     capitals = F.length(F.regexp_replace("text", r"\P{Lu}+", ""))
     return {
         "symbols": 10 * F.col("n_symbols") > 3 * F.col("n_words"),
