@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Tokenizer, decoders, models, normalizers
 
 from sparestock.llm.tables import add_columns
 
@@ -73,23 +74,26 @@ class Codec:
         scores = {p.piece: p.score for p in proto.pieces if p.type == p.NORMAL}
         self.tokenizer = Tokenizer(_model(proto, scores, numbers))
 
-        rules = proto.normalizer_spec
-        steps = []
-        if rules.precompiled_charsmap:
-            steps.append(normalizers.Precompiled(rules.precompiled_charsmap))
-        if rules.remove_extra_whitespaces:
-            steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Replace(Regex("^ | $"), "")]
-        if rules.add_dummy_prefix:
-            steps.append(normalizers.Prepend(" "))
-        self.tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE)])
-        back = [decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(SPACE, " ")]
-        self.tokenizer.decoder = decoders.Sequence(back + [decoders.Strip(" ", 1, 0)] * rules.add_dummy_prefix)
+        self.rules = proto.normalizer_spec
+        charsmap = self.rules.precompiled_charsmap
+        self.characters = normalizers.Precompiled(charsmap) if charsmap else None
+        self.tokenizer.decoder = decoders.Sequence([decoders.ByteFallback(), decoders.Fuse()])
+
+    def normalize(self, text: str) -> str:
+        """The text as the model sees it: characters mapped, and spaces as markers, one of them in front."""
+        if self.characters:
+            text = self.characters.normalize_str(text)
+        if self.rules.remove_extra_whitespaces:
+            text = re.sub(" {2,}", " ", text.strip(" "))
+        return (SPACE * self.rules.add_dummy_prefix + text).replace(" ", SPACE) if text else ""
 
     def encode(self, texts: list[str]) -> list[list[int]]:
+        texts = [self.normalize(text) for text in texts]
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        texts = (text.replace(SPACE, " ") for text in self.tokenizer.decode_batch(ids, skip_special_tokens=False))
+        return [text.removeprefix(" ") if self.rules.add_dummy_prefix else text for text in texts]
 
 
 def check_parity(codec: Codec, reference: sentencepiece.SentencePieceProcessor, texts) -> None:
@@ -114,8 +118,11 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _ids(codec: Codec, batch: pa.RecordBatch) -> pa.Array:
-    return pa.array(codec.encode([text or "" for text in batch.column("text").to_pylist()]), pa.list_(pa.int32()))
+_IDS = pa.list_(pa.int32())
+
+
+def _encode(model: bytes, batch: pa.RecordBatch) -> list[list[int]]:
+    return load_codec(model).encode([text or "" for text in batch.column("text").to_pylist()])
 
 
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
@@ -124,7 +131,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     A null or empty text has no ids.  Special tokens spelled out in a text are
     ordinary text.  A column named ``token_ids`` is replaced; others stay.
     """
-    return add_columns(docs, "token_ids array<int>", lambda batch: [_ids(load_codec(model), batch)], BATCH_TEXTS)
+    return add_columns(docs, "token_ids array<int>", lambda batch: [pa.array(_encode(model, batch), _IDS)], BATCH_TEXTS)
 
 
 def decode_texts(docs: DataFrame, model: bytes) -> DataFrame:
@@ -140,7 +147,7 @@ def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded``, made in one pass."""
 
     def there_and_back(batch: pa.RecordBatch) -> list[pa.Array]:
-        ids = _ids(load_codec(model), batch)
-        return [ids, pa.array(load_codec(model).decode(ids.to_pylist()), pa.string())]
+        ids = _encode(model, batch)
+        return [pa.array(ids, _IDS), pa.array(load_codec(model).decode(ids), pa.string())]
 
     return add_columns(docs, "token_ids array<int>, decoded string", there_and_back, BATCH_TEXTS)
