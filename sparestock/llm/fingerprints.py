@@ -20,6 +20,8 @@ from sparestock.llm.tables import add_columns, keep
 from sparestock.llm.words import shingle_set, word_hashes
 
 SIZE = 64
+# Stands for a missing id; no document has it.
+NO_ID = -(2**63)
 
 
 def fingerprint(text: str | None) -> np.ndarray:
@@ -88,16 +90,18 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     next document.
     """
     packed = add_columns(docs.select("doc_id", "text"), "n_chars long, packed binary", _pack).drop("text")
+    # Without nulls in the key, both joins below read the same shuffled texts.
+    packed = packed.withColumn("key", F.coalesce("doc_id", F.lit(NO_ID)))
     after = next_documents(docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars")))
     # Each document as the next one of another, which takes ``needed`` characters of it.
-    giving = after.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("owner"), F.floor(F.col("n_chars") / 3).alias("needed"))
-    given = add_columns(packed.join(giving, "doc_id"), "given struct<start:binary,print:binary>", _give)
-    given = given.groupBy(F.col("owner").alias("doc_id")).agg(F.min("given").alias("given"))
+    giving = after.select(F.col("next_id").alias("key"), F.col("doc_id").alias("owner"), F.floor(F.col("n_chars") / 3).alias("needed"))
+    given = add_columns(packed.join(giving, "key"), "given struct<start:binary,print:binary>", _give)
+    given = given.groupBy(F.col("owner").alias("key")).agg(F.min("given").alias("given"))
     return add_columns(
-        packed.join(given, "doc_id", "left"),
+        packed.join(given, "key", "left"),
         "edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
         _compare,
-    ).drop("packed", "given")
+    ).drop("key", "packed", "given")
 
 
 def _pack(batch: pa.RecordBatch) -> list[pa.Array]:
