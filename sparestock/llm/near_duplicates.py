@@ -96,13 +96,15 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _neighbour_links(classes: DataFrame) -> DataFrame:
     """Links of each bucket's members to two of them, kept if the signatures are close."""
     rows = classes.select("rep", F.explode("bands").alias("bucket"))
-    # Flipping the bits that the bucket's number names puts the members of each bucket in another order.
-    flipped = F.col("rep").bitwiseXOR(F.col("bucket"))
+    # Half of the buckets order their members by flipped ids, so that hubs are not always the same
+    # documents.  Few orders keep them few, and a document's links to them fewer than its buckets.
+    flip = F.when(F.col("bucket") % 2 == 0, F.lit(0)).otherwise(F.lit(0x5555555555555555))
+    flipped = F.col("rep").bitwiseXOR(flip)
     hubs = (
         rows.groupBy("bucket")
         .agg(F.min(flipped).alias("low"), F.max(flipped).alias("high"))
         .where("low <> high")
-        .select("bucket", F.array(*(F.col(c).bitwiseXOR(F.col("bucket")) for c in ("low", "high"))).alias("hubs"))
+        .select("bucket", F.array(*(F.col(c).bitwiseXOR(flip) for c in ("low", "high"))).alias("hubs"))
     )
     links = (
         rows.join(hubs, "bucket")
