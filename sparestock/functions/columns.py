@@ -25,9 +25,7 @@ def blank_to_null(value):
     """Optional parameters count as absent when None or an empty string."""
     if value is None:
         return None
-    if isinstance(value, str) and value.strip() == "":
-        return None
-    return value
+    return None if value == "" else value
 
 
 def as_date(value) -> dt.date:
@@ -64,11 +62,11 @@ def weekly_rate(units: Column, first: Column, last: Column, places: int) -> Colu
 
 
 def money_from_double(col: Column) -> Column:
-    """A request's float amount taken to six decimals, then rounded half away from zero to cents.
+    """A request's float amount, as it is written in decimal, rounded once, half away from zero, to cents.
 
-    Null for NaN, infinities and magnitudes decimal(18,6) cannot hold.
+    Null for NaN, infinities and magnitudes decimal(38,18) cannot hold.
     """
-    return F.round(col.try_cast("decimal(18,6)"), 2)
+    return F.round(col.try_cast("decimal(38,18)"), 2)
 
 
 def within_money(col: Column) -> Column:

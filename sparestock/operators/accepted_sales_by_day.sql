@@ -1,10 +1,10 @@
 -- Revenue, units and count of the accepted sale requests per sale date.
 WITH RECURSIVE r AS (
     SELECT seq, received_at, upper(trim(part_id)) AS part_id, quantity, coalesce(sale_date, CAST(received_at AS DATE)) AS sale_date,
-           TRY_CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(18,6)) AS p6
+           TRY_CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(18,6)) AS p6, TRY_CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(38,18)) AS exact
     FROM sale_requests
 ), v AS (
-    SELECT *, round(p6, 2) AS cents, round(p6 * quantity, 2) AS total FROM r
+    SELECT *, round(exact, 2) AS cents, round(p6 * quantity, 2) AS total FROM r
 ), opening AS (
     SELECT upper(trim(part_id)) AS k, arg_min(current_stock, part_id) AS opening FROM shop_parts GROUP BY 1
 ), checked AS (

@@ -2,14 +2,14 @@
 -- unblocked delete before it.
 WITH r AS (
     SELECT *, upper(trim(part_id)) AS pid, upper(trim(vendor_id)) AS vid, lower(trim(action)) AS act,
-           TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(18,6)) AS p6
+           TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(18,6)) AS p6, TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(38,18)) AS exact
     FROM part_requests
 ), c AS (
-    SELECT *, round(p6, 2) AS cents,
+    SELECT *, round(exact, 2) AS cents,
            (coalesce(length(pid) > 20, false) OR coalesce(length(part_name) > 150, false)
             OR coalesce(length(vehicle_type) > 50, false) OR coalesce(length(manufacturer) > 100, false)
             OR coalesce(length(vid) > 10, false) OR coalesce(length(rack_number) > 20, false)
-            OR (price IS NOT NULL AND (p6 IS NULL OR abs(round(p6, 2)) > 99999999.99))) AS bad_fields,
+            OR (price IS NOT NULL AND (p6 IS NULL OR abs(round(exact, 2)) > 99999999.99))) AS bad_fields,
            (pid IS NULL OR part_name IS NULL OR vehicle_type IS NULL OR manufacturer IS NULL OR price IS NULL
             OR current_stock IS NULL) AS missing,
            (part_name IS NULL AND vehicle_type IS NULL AND manufacturer IS NULL AND vendor_id IS NULL AND price IS NULL

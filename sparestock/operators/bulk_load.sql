@@ -2,7 +2,7 @@
 -- the first such insert per id wins; omitted price and stock default to 0 (clock 2026-08-01).
 WITH r AS (
     SELECT seq, upper(trim(part_id)) AS part_id, part_name, vehicle_type, manufacturer, upper(trim(vendor_id)) AS vendor_id,
-           price AS raw_price, round(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(18,6)), 2) AS cents, current_stock, rack_number
+           price AS raw_price, round(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(38,18)), 2) AS cents, current_stock, rack_number
     FROM part_requests WHERE lower(trim(action)) = 'insert'
 ), ok AS (
     SELECT * FROM r

@@ -70,12 +70,12 @@ def parts_listing(
     """The catalog with vendor, one-decimal velocity and low-stock flag, optionally filtered.
 
     ``search`` matches ``part_name``, ``part_id`` or ``manufacturer`` ignoring
-    case, with ``%`` and ``_`` in the term acting as wildcards.
+    case, with ``%`` and ``_`` in the term acting as wildcards; a backslash is an ordinary character.
     """
     kept = parts
     search = blank_to_null(search)
     if search is not None:
-        pattern = f"%{search}%"
+        pattern = "%" + search.replace("\\", "\\\\") + "%"
         kept = kept.where(
             F.col("part_name").ilike(pattern) | F.col("part_id").ilike(pattern) | F.col("manufacturer").ilike(pattern)
         )

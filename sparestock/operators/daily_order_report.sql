@@ -1,4 +1,4 @@
--- The purchase orders of 2026-06-15 for catalog parts: total cost, count and the orders by vendor name.
+-- The purchase orders of 2026-06-15 : total cost of all, and count and list of those for catalog parts by vendor name.
 WITH o AS (
     SELECT o.*, p.part_name, p.vehicle_type, v.vendor_name, v.address, v.phone, v.email
     FROM purchase_orders o
@@ -7,7 +7,7 @@ WITH o AS (
     WHERE o.order_date = DATE '2026-06-15'
 )
 SELECT '2026-06-15' AS date,
-       CAST(coalesce((SELECT sum(total_cost) FROM o), 0) AS DECIMAL(38,2)) AS total_order_cost,
+       CAST(coalesce((SELECT sum(total_cost) FROM purchase_orders WHERE order_date = DATE '2026-06-15'), 0) AS DECIMAL(38,2)) AS total_order_cost,
        (SELECT count(*) FROM o) AS order_count,
        coalesce((SELECT list(struct_pack(order_id := order_id, part_id := part_id, vendor_id := vendor_id,
                                          quantity_ordered := quantity_ordered, unit_cost := unit_cost, total_cost := total_cost,

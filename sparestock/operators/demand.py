@@ -23,10 +23,11 @@ WINDOWS = (14, 28, 56, 91, 182, 364)
 DAMPING = (0.25, 0.5, 0.75, 1.0)
 
 
-def _daily_units(sales: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    kept = sales.select("sale_id", "part_id", "sale_date", "quantity").where(
-        (F.col("sale_date") >= F.lit(first)) & (F.col("sale_date") <= F.lit(last))
-    )
+def _daily_units(sales: DataFrame, first: dt.date | None, last: dt.date) -> DataFrame:
+    """Units per part and day from ``first`` (null: from the first sale) to ``last``."""
+    kept = sales.select("sale_id", "part_id", "sale_date", "quantity").where(F.col("sale_date") <= F.lit(last))
+    if first is not None:
+        kept = kept.where(F.col("sale_date") >= F.lit(first))
     return (
         with_part_key(distinct_sales(kept))
         .groupBy("part_key", "sale_date")
@@ -43,7 +44,8 @@ def demand_forecast(sales: DataFrame, parts: DataFrame, cutoff, horizon: int = H
     """Units each catalog part will sell in the ``horizon`` days after ``cutoff``.
 
     The model is a damped moving average: ``damping * units in the last
-    window / window * horizon``.  Window and damping are learned by a
+    window / window * horizon``, where a window may also be all days since the
+    part's first sale.  Window and damping are learned by a
     backtest: each candidate forecasts the ``horizon`` days before ``cutoff``
     from the data before them, and the candidate with the smallest total
     absolute error over all parts is used from ``cutoff``.  Everything is one
@@ -51,21 +53,27 @@ def demand_forecast(sales: DataFrame, parts: DataFrame, cutoff, horizon: int = H
     """
     cutoff = as_date(cutoff)
     origin = cutoff - dt.timedelta(days=horizon)
-    longest = max(WINDOWS)
-    daily = _daily_units(sales, origin - dt.timedelta(days=longest), cutoff)
+    daily = _daily_units(sales, None, cutoff)
     sums = [F.sum(F.when(_between(origin, cutoff), F.col("units"))).alias("actual_bt")]
     for w in WINDOWS:
         sums.append(F.sum(F.when(_between(origin - dt.timedelta(days=w), origin), F.col("units"))).alias(f"bt_{w}"))
         sums.append(F.sum(F.when(_between(cutoff - dt.timedelta(days=w), cutoff), F.col("units"))).alias(f"now_{w}"))
+    # The whole history as units per day, scaled to one more window length.
+    for prefix, end in (("bt", origin), ("now", cutoff)):
+        until = F.when(F.col("sale_date") <= F.lit(end), F.col("units"))
+        days = F.datediff(F.lit(end), F.min("sale_date")) + 1
+        sums.append(F.when(days > 0, F.sum(until) * horizon / days).alias(f"{prefix}_{horizon}_ever"))
     per_part = daily.groupBy("part_key").agg(*sums)
     catalog = parts.select(key("part_id").alias("part_key"), "part_id")
     # One row per part, read by the backtest and by the forecast: stored once.
     rows = materialize(catalog.join(per_part, "part_key", "left").na.fill(0))
 
-    candidates = [(w, a) for w in WINDOWS for a in DAMPING]
+    windows = [(str(w), w) for w in WINDOWS] + [(f"{horizon}_ever", horizon)]
+    candidates = [(w, a) for w in windows for a in DAMPING]
 
-    def forecast(prefix: str, w: int, a: float) -> Column:
-        return F.greatest(F.lit(0.0), F.col(f"{prefix}_{w}").cast("double") * F.lit(a * horizon / w))
+    def forecast(prefix: str, window: tuple[str, int], a: float) -> Column:
+        name, days = window
+        return F.greatest(F.lit(0.0), F.col(f"{prefix}_{name}").cast("double") * F.lit(a * horizon / days))
 
     errors = rows.agg(
         *[F.sum(F.abs(forecast("bt", w, a) - F.col("actual_bt"))).alias(f"e{i}") for i, (w, a) in enumerate(candidates)]
@@ -107,8 +115,10 @@ ADI_CUT = 1.32
 CV2_CUT = 0.49
 
 
-def part_demand_segments(sales: DataFrame, parts: DataFrame, as_of, weeks: int = 52) -> DataFrame:
-    """Per catalog part, its weekly demand pattern over ``weeks`` weeks up to ``as_of`` and a segment.
+def part_demand_segments(sales: DataFrame, parts: DataFrame, as_of, weeks: int | None = None) -> DataFrame:
+    """Per catalog part, its weekly demand pattern up to ``as_of`` and a segment.
+
+    The pattern covers ``weeks`` weeks, by default all since the shop's first sale.
 
     ``adi`` is weeks per demand week, ``cv2`` the squared coefficient of
     variation of the non-zero weekly demands.  Segments: ``smooth`` (regular,
@@ -116,8 +126,11 @@ def part_demand_segments(sales: DataFrame, parts: DataFrame, as_of, weeks: int =
     stable), ``lumpy`` (sparse, variable), ``no_demand``.
     """
     as_of = as_date(as_of)
-    first = as_of - dt.timedelta(days=7 * weeks - 1)
+    first = None if weeks is None else as_of - dt.timedelta(days=7 * weeks - 1)
     daily = _daily_units(sales, first, as_of)
+    if weeks is None:
+        opening = sales.where(F.col("sale_date") <= F.lit(as_of)).agg(F.min("sale_date")).first()[0]
+        weeks = 1 if opening is None else (as_of - opening).days // 7 + 1
     weekly = daily.groupBy(
         "part_key", F.floor(F.datediff(F.lit(as_of), F.col("sale_date")) / 7).alias("week")
     ).agg(F.sum("units").alias("units"))
@@ -150,16 +163,19 @@ def part_demand_segments(sales: DataFrame, parts: DataFrame, as_of, weeks: int =
 
 
 def stock_history(parts: DataFrame, sales: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each part's closing stock on every day with a movement, rebuilt backwards from today's counter.
-
-    A day's movement is units received (received purchase orders, dated by
-    order date) minus units sold (distinct sales).  Closing stock of day d is
-    the current stock minus the movements of all later days.  The window runs
-    per part over its movement days only.
+    """Each catalog part's closing stock on every day from the first movement of any part to the last.
+
+    It is rebuilt backwards from today's counter.  A day's movement is units
+    received (received purchase orders, dated by order date) minus units sold
+    (distinct sales).  Stock falls on the day a sale is entered, which is
+    ``created_at``, or ``sale_date`` where that is null.  Closing stock of a day
+    is the current stock minus the movements of all later days.  The window
+    runs over a part's movement days only; the days between are filled in after it.
     """
+    entered = F.coalesce(F.to_date("created_at"), F.col("sale_date"))
     sold = (
-        with_part_key(distinct_sales(sales.select("sale_id", "part_id", "sale_date", "quantity")))
-        .groupBy("part_key", F.col("sale_date").alias("day"))
+        with_part_key(distinct_sales(sales.select("sale_id", "part_id", "quantity", entered.alias("day"))))
+        .groupBy("part_key", "day")
         .agg(F.sum("quantity").alias("units_sold"))
     )
     received = (
@@ -167,18 +183,29 @@ def stock_history(parts: DataFrame, sales: DataFrame, orders: DataFrame) -> Data
         .groupBy(key("part_id").alias("part_key"), F.col("order_date").alias("day"))
         .agg(F.sum("quantity_ordered").alias("units_received"))
     )
-    moves = sold.join(received, ["part_key", "day"], "full").na.fill(0, ["units_sold", "units_received"])
-    later = Window.partitionBy("part_id").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    net = F.col("units_received") - F.col("units_sold")
-    catalog = parts.select(key("part_id").alias("part_key"), "part_id", "current_stock")
+    moves = materialize(sold.join(received, ["part_key", "day"], "full").where(F.col("day").isNotNull()))
+    span = moves.agg(F.min("day").alias("opening"), F.max("day").alias("last"))
+    catalog = parts.select(key("part_id").alias("part_key"), "part_id", "current_stock").join(F.broadcast(span))
+    # Every part has a row on the opening day, so that its days are covered from there.
+    opened = catalog.select("part_id", "current_stock", "last", F.col("opening").alias("day"), F.lit(0).alias("units_sold"), F.lit(0).alias("units_received"))
+    moved = moves.join(catalog, "part_key").select(*opened.columns)
+    days = opened.unionByName(moved).groupBy("part_id", "current_stock", "last", "day").agg(
+        F.coalesce(F.sum("units_sold"), F.lit(0)).alias("sold"), F.coalesce(F.sum("units_received"), F.lit(0)).alias("received")
+    )
+    by_day = Window.partitionBy("part_id").orderBy(F.col("day").desc())
+    after = F.coalesce(F.sum(F.col("received") - F.col("sold")).over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    until = F.coalesce(F.date_sub(F.lag("day").over(by_day), 1), F.col("last"))
+    covered = days.withColumn("closing", F.col("current_stock") - after).withColumn("until", until)
+    on_day = lambda units: F.when(F.col("day") == F.col("moved_on"), F.col(units)).otherwise(F.lit(0)).cast("bigint")
     return (
-        moves.join(catalog, "part_key")
-        .withColumn("_after", F.coalesce(F.sum(net).over(later), F.lit(0)))
+        covered.where(F.col("day").isNotNull())
+        .withColumnRenamed("day", "moved_on")
+        .withColumn("day", F.explode(F.sequence("moved_on", "until")))
         .select(
             "part_id",
             "day",
-            F.col("units_sold").cast("bigint").alias("units_sold"),
-            F.col("units_received").cast("bigint").alias("units_received"),
-            (F.col("current_stock") - F.col("_after")).cast("bigint").alias("closing_stock"),
+            on_day("sold").alias("units_sold"),
+            on_day("received").alias("units_received"),
+            F.col("closing").cast("bigint").alias("closing_stock"),
         )
     )

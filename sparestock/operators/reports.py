@@ -259,6 +259,7 @@ def daily_order_report(orders: DataFrame, parts: DataFrame, vendors: DataFrame,
     """One day's purchase orders: total cost, count and the orders with part and vendor contact.
 
     Cancelled orders count; an order without a cost is counted but adds nothing.
+    The total covers all of the day's orders; the count and the list, those of catalog parts.
     """
     day = as_date(day)
     todays = orders.where(F.col("order_date") == F.lit(day))
@@ -272,7 +273,7 @@ def daily_order_report(orders: DataFrame, parts: DataFrame, vendors: DataFrame,
     return _one_row(
         orders,
         F.lit(day.isoformat()).alias("date"),
-        _scalar(listed, F.coalesce(F.sum("total_cost").cast("decimal(38,2)"), _zero())).alias("total_order_cost"),
+        _scalar(todays, F.coalesce(F.sum("total_cost").cast("decimal(38,2)"), _zero())).alias("total_order_cost"),
         _scalar(listed, F.count(F.lit(1))).alias("order_count"),
         _ordered_list(listed, [F.col("vendor_name").isNotNull(), F.col("vendor_name"), F.col("order_id")], entry).alias("orders"),
     )

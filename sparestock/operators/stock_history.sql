@@ -1,17 +1,14 @@
--- Each catalog part's closing stock on every day with a movement: current stock minus the later days'
--- receipts (received orders by order date) plus their sales (distinct sales).
-WITH s AS (SELECT DISTINCT sale_id, upper(trim(part_id)) AS k, sale_date, quantity FROM shop_sales),
-sold AS (SELECT k, sale_date AS day, sum(quantity) AS units_sold FROM s GROUP BY 1, 2),
-rec AS (
-    SELECT upper(trim(part_id)) AS k, order_date AS day, sum(quantity_ordered) AS units_received
-    FROM purchase_orders WHERE status = 'received' GROUP BY 1, 2
-),
+-- Each catalog part's closing stock on every day of the shop's history: current stock minus the later days'
+-- receipts (received orders by order date) plus their sales (distinct sales by the day they were entered).
+WITH s AS (SELECT DISTINCT sale_id, upper(trim(part_id)) AS k, coalesce(CAST(created_at AS DATE), sale_date) AS day, quantity FROM shop_sales),
 m AS (
-    SELECT coalesce(sold.k, rec.k) AS k, coalesce(sold.day, rec.day) AS day,
-           coalesce(units_sold, 0) AS units_sold, coalesce(units_received, 0) AS units_received
-    FROM sold FULL JOIN rec ON sold.k = rec.k AND sold.day = rec.day
-)
-SELECT p.part_id, m.day, CAST(m.units_sold AS BIGINT) AS units_sold, CAST(m.units_received AS BIGINT) AS units_received,
-       CAST(p.current_stock - coalesce(sum(m.units_received - m.units_sold) OVER (
-           PARTITION BY p.part_id ORDER BY m.day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS closing_stock
-FROM m JOIN shop_parts p ON upper(trim(p.part_id)) = m.k
+    SELECT k, day, quantity AS sold, 0 AS received FROM s WHERE day IS NOT NULL
+    UNION ALL
+    SELECT upper(trim(part_id)), order_date, 0, quantity_ordered FROM purchase_orders WHERE status = 'received' AND order_date IS NOT NULL
+),
+d AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM m),
+t AS (SELECT k, day, sum(sold) AS sold, sum(received) AS received FROM m GROUP BY 1, 2)
+SELECT p.part_id, d.day, CAST(coalesce(t.sold, 0) AS BIGINT) AS units_sold, CAST(coalesce(t.received, 0) AS BIGINT) AS units_received,
+       CAST(p.current_stock - coalesce(sum(coalesce(t.received, 0) - coalesce(t.sold, 0)) OVER (
+           PARTITION BY p.part_id ORDER BY d.day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS closing_stock
+FROM shop_parts p CROSS JOIN d LEFT JOIN t ON upper(trim(p.part_id)) = t.k AND t.day = d.day

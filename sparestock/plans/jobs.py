@@ -39,14 +39,18 @@ def _kept(decided: DataFrame) -> DataFrame:
     return materialize(decided)
 
 
-def _finish(spark: SparkSession, df: DataFrame, output: str | None) -> DataFrame:
-    return df if output is None else stored(spark, df, output)
+def _finish(spark: SparkSession, df: DataFrame, output: str | None, order: tuple = ()) -> DataFrame:
+    """``df``, or its stored copy; a table of several files has no order, so that is given again."""
+    if output is None:
+        return df
+    kept = stored(spark, df, output)
+    return kept.orderBy(*order) if order else kept
 
 
 def threshold_report(spark: SparkSession, location: str, as_of=AS_OF, output: str | None = None) -> DataFrame:
     """Every catalog part as low, critical or ok against its one-decimal weekly velocity, with a suggested order quantity; lowest stock minus velocity first."""
     shop = load_shop(spark, location)
-    return _finish(spark, replenish.threshold_report(shop.parts, shop.vendors, shop.sales, as_of), output)
+    return _finish(spark, replenish.threshold_report(shop.parts, shop.vendors, shop.sales, as_of), output, replenish.report_order())
 
 
 def weekly_velocity(spark: SparkSession, location: str, as_of=AS_OF, places: int = 1) -> DataFrame:
@@ -64,13 +68,19 @@ def low_stock_parts(spark: SparkSession, location: str, as_of=AS_OF) -> DataFram
 def generate_orders(
     spark: SparkSession, location: str, as_of=AS_OF, now=ORDER_RUN_AT, output: str | None = None
 ) -> DataFrame:
-    """New purchase orders; with ``output``, also writes the extended purchase_orders table there."""
+    """New purchase orders.
+
+    With ``output``, writes them as ``new_orders``, their number as ``created``,
+    and all orders as ``purchase_orders``, whose ``total_cost`` is wide enough
+    for every exact cost.
+    """
     shop = load_shop(spark, location)
     new_orders = replenish.generate_orders(shop.parts, shop.sales, shop.orders, as_of, now)
     if output is None:
         return new_orders
     kept = stored(spark, new_orders, output + "/new_orders")
-    stored(spark, shop.orders.unionByName(kept.withColumn("total_cost", kept["total_cost"].cast("decimal(10,2)"))), output + "/purchase_orders")
+    write_table(kept.agg(F.count(F.lit(1)).alias("orders_created")), output + "/created")
+    write_table(shop.orders.unionByName(kept), output + "/purchase_orders")
     return kept
 
 
@@ -230,7 +240,7 @@ def record_sales(spark: SparkSession, location: str, output: str | None = None)
     write_table(shop.sales.unionByName(admission.new_sales(kept)), f"{output}/shop_sales")
     stock = admission.stock_after_sales(shop.parts, kept, NOW)
     write_table(_replace_stock(shop.parts, stock), f"{output}/shop_parts")
-    return stored(spark, admission.decisions(kept), f"{output}/decisions")
+    return stored(spark, admission.decisions(kept), f"{output}/decisions").orderBy("seq")
 
 
 def _replace_stock(parts: DataFrame, stock: DataFrame) -> DataFrame:
@@ -441,7 +451,7 @@ def part_demand_segments(spark: SparkSession, location: str, as_of=AS_OF) -> Dat
 
 
 def stock_history(spark: SparkSession, location: str) -> DataFrame:
-    """Each part's closing stock on every day with a movement, rebuilt backwards from today's counter."""
+    """Each part's closing stock on every day of the shop's history, rebuilt backwards from today's counter."""
     shop = load_shop(spark, location)
     return demand.stock_history(shop.parts, shop.sales, shop.orders)
 

@@ -64,6 +64,11 @@ PURCHASE_ORDERS = _fields(
     ("created_at", TS),
 )
 
+# Purchase orders as the jobs write them: generated orders can cost more than the source column holds.
+KEPT_ORDERS = T.StructType(
+    [T.StructField(f.name, T.DecimalType(20, 2) if f.name == "total_cost" else f.dataType) for f in PURCHASE_ORDERS.fields]
+)
+
 SALE_REQUESTS = _fields(
     ("seq", T.LongType()),
     ("received_at", TS),

@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -68,11 +69,18 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 def read_path(spark: SparkSession, path: str, declared: T.StructType, name: str) -> DataFrame:
     """Scan Parquet at ``path`` under ``declared``, failing on a mismatch.
 
-    The files' own schema is read once; when it equals the declaration the
+    The footers of all files are read and merged, so one file with other
+    columns or types is an error too.  When they equal the declaration the
     scan is returned with the declared column order.
     """
-    scan = spark.read.parquet(path)
-    check_schema(scan.schema, declared, name)
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
+        raise SchemaMismatch(f"table {name}: columns of its files differ in type") from error
+    check_schema(merged, declared, name)
+    scan = spark.read.schema(merged).parquet(path)
     return scan.select(*declared.fieldNames())
 
 

@@ -28,7 +28,7 @@ def to_cents(price):
         return None, None
     if abs(p6) >= Decimal("1000000000000"):
         return None, None
-    return p6.quantize(Decimal("0.01"), ROUND_HALF_UP), p6
+    return Decimal(repr(float(price))).quantize(Decimal("0.01"), ROUND_HALF_UP), p6
 
 
 def admit_sales(requests, parts, max_sale_id):
