@@ -216,7 +216,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, _PAGE)
 
     shape = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, html string"
-    return archives.repartition("archive").mapInArrow(read, shape)
+    # The list is tiny, so without a stated number of tasks one of them would read all archives.
+    return archives.repartition(max(1, archives.count())).mapInArrow(read, shape)
 
 
 def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
