@@ -21,7 +21,7 @@ LEAST_WORDS = 20
 SYMBOL = "[#*$%&|<>]"
 BLANKS = " \t\n\x0b\x0c\r"
 # Rows on which rules are timed; they decide the order of the rules, never a verdict.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -95,9 +95,14 @@ def default_rules() -> dict[str, Column]:
     }
 
 
-def order_rules(docs: DataFrame, rules: dict[str, Column]) -> list[str]:
-    """Names of the rules by rejected rows per second on a sample, best first."""
-    sample = keep(docs.limit(SAMPLE_ROWS), "rule-sample")
+def sample_rows(docs: DataFrame) -> DataFrame:
+    """The first SAMPLE_ROWS rows; only as many files are read as it takes to find them."""
+    return docs.sparkSession.createDataFrame(docs.take(SAMPLE_ROWS), docs.schema)
+
+
+def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
+    """Names of the rules by rejected rows per second on a small sample, best first."""
+    sample = keep(sample, "rule-sample")
     sample.count()
     worth = {}
     for name, rule in rules.items():
@@ -107,13 +112,13 @@ def order_rules(docs: DataFrame, rules: dict[str, Column]) -> list[str]:
     return sorted(rules, key=lambda name: -worth[name])
 
 
-def apply_cascade(docs: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """``docs`` with ``rejected_by``: the first rule, in the estimated order, that rejects the row, or null.
+def apply_cascade(docs: DataFrame, rules: dict[str, Column], sample: DataFrame) -> DataFrame:
+    """``docs`` with ``rejected_by``: the first rule, in the order estimated on ``sample``, that rejects the row, or null.
 
     Rules after that one are not evaluated.  Whether a row is rejected does not
     depend on the order.  A rule that gives null does not reject.
     """
     chain = F.lit(None).cast("string")
-    for name in reversed(order_rules(docs, rules)):
+    for name in reversed(order_rules(sample, rules)):
         chain = F.when(rules[name], F.lit(name)).otherwise(chain)
     return docs.withColumn("rejected_by", chain)

@@ -10,7 +10,7 @@ from sparestock.llm.fingerprints import compare_with_edits
 from sparestock.llm.mixing import mix_sources
 from sparestock.llm.near_duplicates import near_duplicates
 from sparestock.llm.passage_model import learn_quality, score_quality
-from sparestock.llm.quality_rules import apply_cascade, base_failed, default_rules, measure_texts
+from sparestock.llm.quality_rules import apply_cascade, base_failed, default_rules, measure_texts, sample_rows
 from sparestock.llm.secret_scans import find_secrets, new_ledger
 from sparestock.llm.sentencepiece_codec import read_model, round_trip
 from sparestock.llm.tables import read
@@ -67,7 +67,8 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
 
 def documents_by_quality_rules(spark: SparkSession, location: str) -> DataFrame:
     """What the quality rules measure in every document, and whether they keep it."""
-    judged = apply_cascade(measure_texts(read(spark, location, "documents").select("doc_id", "text")), default_rules())
+    docs = read(spark, location, "documents").select("doc_id", "text")
+    judged = apply_cascade(measure_texts(docs), default_rules(), measure_texts(sample_rows(docs)))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     kept = ~base_failed() & F.col("rejected_by").isNull()
     return judged.select("doc_id", *measures, base_failed().alias("base_failed"), kept.alias("kept"))
