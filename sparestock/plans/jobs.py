@@ -26,7 +26,9 @@ from sparestock.operators import (
     reports,
     vendor_log,
 )
+from sparestock.sources.ledger import add_sales
 from sparestock.sources.tables import Shop, load_shop, materialize, read_table, stored, write_table
+from sparestock.streaming.common import complete, write_once
 
 # Default business day and clock of the jobs.
 AS_OF = dt.date(2026, 6, 15)
@@ -219,28 +221,33 @@ def monthly_report(
     return _finish(spark, reports.monthly_report(shop.sales, shop.parts, as_of, year, month), output)
 
 
-def _sale_record(spark: SparkSession, location: str) -> tuple[DataFrame, Shop]:
+def _sale_decisions(spark: SparkSession, location: str) -> tuple[DataFrame, Shop]:
+    """Decided sale requests without sale ids, for jobs that show none."""
     shop = load_shop(spark, location)
-    requests = read_table(spark, location, "sale_requests")
-    return admission.record_sales(requests, shop.parts, shop.sales), shop
+    return admission.decide(read_table(spark, location, "sale_requests"), shop.parts), shop
 
 
 def record_sales(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Admit the sale request log.
 
-    With ``output``, writes ``decisions``, ``quarantine`` (rejected
-    requests), ``shop_sales`` (the ledger with the accepted sales appended)
-    and ``shop_parts`` (stock after the sales) under it.
+    With ``output``, writes ``decided``, ``quarantine`` (rejected requests),
+    ``new_sales`` (the accepted sales, which ``ledger.with_added`` reads
+    together with the stored ledger) and ``shop_parts`` (stock after the
+    sales) under it.  A repeated run goes on where the last one stopped, and
+    adds no sale twice.
     """
-    record, shop = _sale_record(spark, location)
+    shop = load_shop(spark, location)
+    requests = read_table(spark, location, "sale_requests")
     if output is None:
-        return admission.decisions(record)
-    kept = stored(spark, record, f"{output}/decided")
-    write_table(kept.where(~F.col("accepted")), f"{output}/quarantine")
-    write_table(shop.sales.unionByName(admission.new_sales(kept)), f"{output}/shop_sales")
+        return admission.decisions(admission.record_sales(requests, shop.parts, shop.sales))
+    if not complete(spark, f"{output}/decided"):
+        write_once(admission.record_sales(requests, shop.parts, shop.sales), f"{output}/decided")
+    kept = spark.read.parquet(f"{output}/decided")
+    write_once(kept.where(~F.col("accepted")), f"{output}/quarantine")
+    add_sales(admission.new_sales(kept), f"{output}/new_sales", "requests")
     stock = admission.stock_after_sales(shop.parts, kept, NOW)
-    write_table(_replace_stock(shop.parts, stock), f"{output}/shop_parts")
-    return stored(spark, admission.decisions(kept), f"{output}/decisions").orderBy("seq")
+    write_once(_replace_stock(shop.parts, stock), f"{output}/shop_parts")
+    return admission.decisions(kept)
 
 
 def _replace_stock(parts: DataFrame, stock: DataFrame) -> DataFrame:
@@ -258,8 +265,8 @@ def _replace_stock(parts: DataFrame, stock: DataFrame) -> DataFrame:
 
 def stock_after_sales(spark: SparkSession, location: str, now=NOW) -> DataFrame:
     """Catalog stock after the accepted requests of the sale request log."""
-    record, shop = _sale_record(spark, location)
-    return admission.stock_after_sales(shop.parts, record, now)
+    decided, shop = _sale_decisions(spark, location)
+    return admission.stock_after_sales(shop.parts, decided, now)
 
 
 def _order_decisions(spark: SparkSession, location: str) -> tuple[DataFrame, Shop]:
@@ -458,7 +465,7 @@ def stock_history(spark: SparkSession, location: str) -> DataFrame:
 
 def request_rejection_summary(spark: SparkSession, location: str) -> DataFrame:
     """Outcome counts of each request log applied alone to the stored tables."""
-    sale, _ = _sale_record(spark, location)
+    sale, _ = _sale_decisions(spark, location)
     order, _ = _order_decisions(spark, location)
     vendor, _ = _vendor_decisions(spark, location)
     part, _ = _part_decisions(spark, location)

@@ -10,7 +10,8 @@ from sparestock.functions.columns import money_from_double
 from sparestock.operators import catalog, demand, reports
 from sparestock.plans import jobs
 from sparestock.sources import schemas
-from sparestock.sources.tables import SchemaMismatch, read_path
+from sparestock.sources.ledger import add_sales, with_added
+from sparestock.sources.tables import SchemaMismatch, read_path, read_table
 
 DAY = dt.date(2026, 6, 15)
 MOMENT = dt.datetime(2026, 6, 15, 9)
@@ -90,3 +91,39 @@ def test_old_sales_count_in_forecast_and_segments(shop):
     )
     segments = {r.part_id: r for r in demand.part_demand_segments(old, shop["shop_parts"], DAY).collect()}
     assert segments["P1"].weeks_with_demand == 1 and segments["P1"].segment == "intermittent"
+
+
+def _files(folder):
+    return {str(f): f.stat().st_mtime_ns for f in folder.rglob("*") if f.is_file()}
+
+
+def test_recorded_sales_are_added_once(spark, sf0001, tmp_path):
+    decided = jobs.record_sales(spark, sf0001, output=f"{tmp_path}/run").collect()
+    assert sorted(decided) == sorted(jobs.record_sales(spark, sf0001).collect())
+    before = _files(tmp_path)
+    assert jobs.record_sales(spark, sf0001, output=f"{tmp_path}/run").collect() == decided
+    assert _files(tmp_path) == before
+
+    sales = read_table(spark, sf0001, "shop_sales")
+    accepted = {r.sale_id: r for r in decided if r.accepted}
+    ledger = with_added(sales, f"{tmp_path}/run/new_sales")
+    assert ledger.schema.simpleString() == sales.schema.simpleString()
+    assert ledger.count() == sales.count() + len(accepted)
+    added = {r.sale_id: r for r in ledger.join(sales, "sale_id", "left_anti").collect()}
+    assert {i: (r.part_id, r.total_price, r.sale_date) for i, r in added.items()} == {
+        i: (r.part_id, r.total_price, r.sale_date) for i, r in accepted.items()
+    }
+    assert spark.read.parquet(f"{tmp_path}/run/quarantine").count() == len(decided) - len(accepted)
+    stock = {r.part_id: r.current_stock for r in jobs.stock_after_sales(spark, sf0001).collect()}
+    assert {r.part_id: r.current_stock for r in spark.read.parquet(f"{tmp_path}/run/shop_parts").collect()} == stock
+
+
+def test_a_later_run_leaves_earlier_sales_alone(spark, shop, tmp_path):
+    folder = tmp_path / "new_sales"
+    sales = shop["shop_sales"]
+    add_sales(sales.where("sale_id = 1"), str(folder), "2026-06-14")
+    before = _files(folder)
+    add_sales(sales.where("sale_id = 2").withColumn("sale_date", F.lit(None).cast("date")), str(folder), "2026-06-15")
+    assert before.items() <= _files(folder).items()
+    ids = lambda **only: sorted(r.sale_id for r in with_added(sales.limit(0), str(folder), **only).collect())
+    assert ids() == [1, 2] and ids(before="2026-06-15") == [1]
