@@ -4,12 +4,14 @@
    equal sets form one class, and only its smallest document goes on.
 2. Many universal hash functions give a signature of minima.  Bands of them
    put similar documents into common buckets.
-3. Each bucket links its members to two of them only, so links grow with the
-   rows and not with the square of a bucket.  Links whose signatures differ
+3. Each bucket links its members to two of them, its hubs, so links grow with
+   the rows and not with the square of a bucket.  Links whose signatures differ
    clearly are dropped; the rest join documents into neighbourhoods.
-4. Within a neighbourhood the full sets are compared, in blocks of bounded
+4. Where a bucket still holds several neighbourhoods, as when many long texts
+   quote a short one, the signatures of all its members are compared.
+5. Within a neighbourhood the full sets are compared, in blocks of bounded
    size.  Only links that join two groups leave the task.
-5. Connected components of these confirmed links are the groups.
+6. Connected components of these confirmed links are the groups.
 
 A band agrees for documents at the threshold with probability 0.75^5, so a
 pair at the threshold misses all 40 bands once in 50,000 times.
@@ -34,7 +36,7 @@ BANDS = 40
 BAND_ROWS = 5
 # Share of equal minima from which a link makes two documents neighbours: well under the threshold.
 NEIGHBOUR_SHARE = 0.5
-# Documents of one neighbourhood that are compared with each other in one task.
+# Documents of one block; members of a bucket or neighbourhood are compared by pairs of blocks, each in one task.
 BLOCK_DOCUMENTS = 2048
 
 _rng = np.random.default_rng(7)
@@ -117,6 +119,53 @@ def _neighbour_links(classes: DataFrame) -> DataFrame:
     return links.join(of("a", "sa"), "a").join(of("b", "sb"), "b").mapInArrow(_close, "a long, b long")
 
 
+def _pairs_of_blocks(members: DataFrame, node: str) -> DataFrame:
+    """Deal the members of each group over its ``blocks``, and repeat them for each pair ``one, two`` of these."""
+    own, columns = F.pmod(F.xxhash64(node), F.col("blocks")), [c for c in members.columns if c != "blocks"]
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    return members.select(*columns, own.alias("own"), other).select(
+        *columns, F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")
+    )
+
+
+def joining_links(group: pd.DataFrame) -> pd.DataFrame:
+    """Links of close signatures between neighbourhoods, without those that join nothing new."""
+    signatures = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(len(group), -1)
+    ids, near = group["rep"].to_numpy(), group["near"].to_numpy().copy()
+    least = NEIGHBOUR_SHARE * signatures.shape[1]
+    found = []
+    for i in range(1, len(ids)):
+        apart = np.flatnonzero(near[:i] != near[i])
+        for j in apart[np.count_nonzero(signatures[apart] == signatures[i], axis=1) >= least]:
+            if near[j] != near[i]:
+                near[near == near[j]] = near[i]
+                found.append((ids[i], ids[j]))
+    pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+    return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def neighbourhoods(classes: DataFrame) -> DataFrame:
+    """``node, component``: documents joined by close signatures, so that all close pairs of a bucket are together."""
+    near = connected_components(_neighbour_links(classes))
+    own = F.coalesce("component", "rep").alias("near")
+    placed = keep(classes.join(near.withColumnRenamed("node", "rep"), "rep", "left").select("rep", own, "bands"), "placed")
+    rows = placed.select("rep", "near", F.explode("bands").alias("bucket"))
+    # The hubs have met every member, so only a bucket with two others can hide a pair.
+    mixed = (
+        rows.groupBy("bucket")
+        .agg(F.count("*").alias("members"), F.min("near").alias("low"), F.max("near").alias("high"))
+        .where("members > 3 and low <> high")
+        .select("bucket", F.ceil(F.col("members") / BLOCK_DOCUMENTS).alias("blocks"))
+    )
+    links = (
+        _pairs_of_blocks(rows.join(mixed, "bucket"), "rep")
+        .join(classes.select("rep", "signature"), "rep")
+        .groupBy("bucket", "one", "two")
+        .applyInPandas(joining_links, "a long, b long")
+    )
+    return connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(links))
+
+
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(words).tobytes() for words in word_hashes(batch.column("text").to_pylist())]
@@ -185,20 +234,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         named.join(reps, "set_key").where("doc_id = rep").select("rep", "bands", "signature").dropDuplicates(["rep"]),
         "classes",
     )
-    near = connected_components(_neighbour_links(classes))
+    near = neighbourhoods(classes).select(F.col("node").alias("doc_id"), F.col("component").alias("near"))
 
-    blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    placed = (
-        near.join(blocks, "component")
-        .select("node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select(
-            F.col("node").alias("doc_id"),
-            F.col("component").alias("near"),
-            F.least("own", "other").alias("one"),
-            F.greatest("own", "other").alias("two"),
-        )
-    )
+    blocks = near.groupBy("near").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    placed = _pairs_of_blocks(near.join(blocks, "near"), "doc_id")
     sets = rows_that_may_match(docs, placed, "doc_id").join(placed, "doc_id").select("near", "one", "two", "doc_id", "text")
     links = (
         sets.mapInArrow(_full_sets, "near long, one long, two long, doc_id long, shingles binary")

@@ -9,7 +9,7 @@ import pytest
 from sparestock.llm import fingerprints
 from sparestock.llm.common_lines import PerfectHash, Shard, drop_common_lines
 from sparestock.llm.graph import connected_components
-from sparestock.llm.near_duplicates import near_duplicates
+from sparestock.llm.near_duplicates import near_duplicates, neighbourhoods
 from sparestock.llm.words import shingle_set, word_hashes
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -48,6 +48,16 @@ def test_near_duplicates_equal_brute_force(documents, texts):
             assert row.component_id is None and row.kept
 
 
+def test_near_copies_meet_in_a_bucket_full_of_other_documents(spark):
+    draw = np.random.default_rng(3)
+    signatures = {i: draw.bytes(200) for i in (0, 5, 6, 10, 15)}
+    signatures[7] = signatures[6][:160] + draw.bytes(40)
+    # In either order of a bucket, others come before and after 6 and 7.
+    rows = [(i, [7, 8], bytearray(signature)) for i, signature in signatures.items()]
+    classes = spark.createDataFrame(rows, "rep long, bands array<long>, signature binary")
+    assert sorted(map(tuple, neighbourhoods(classes).collect())) == [(6, 6), (7, 6)]
+
+
 def test_near_duplicates_of_no_documents(no_documents):
     assert near_duplicates(no_documents).collect() == []
 
