@@ -7,18 +7,21 @@ before the next one reads it.  The last one returns token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparestock.llm.common_lines import drop_common_lines
+from sparestock.llm.common_lines import drop_common_lines, line_index
 from sparestock.llm.mixing import mix_sources
 from sparestock.llm.near_duplicates import near_duplicates
 from sparestock.llm.sentencepiece_codec import encode_texts, read_model
 from sparestock.llm.tables import keep, read
 from sparestock.llm.toxicity import learn_severity, rate_toxicity
 
-# A document of which more than this share would go as common lines is a copy, and left to the next stage.
-COPY_SHARE = 0.5
+
+def document_key() -> Column:
+    """``doc_id``, or for a row without one a number from its text, above all usual ids: equal texts are one document."""
+    from_text = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(F.col("doc_id").cast("long"), from_text)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +31,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that ten documents or more share, and set ``n_chars`` anew where some went."""
-    left = drop_common_lines(docs, most_share=COPY_SHARE)
+    """Drop lines that ten documents or more share, and set ``n_chars`` anew where some went.
+
+    Near copies count as one document, so that a text does not lose its own lines for having been copied.
+    """
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    copies = near_duplicates(keyed).where("doc_id <> component_id").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    left = drop_common_lines(docs, index=line_index(keyed, copies))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
     return left.withColumn("n_chars", n_chars).select(*docs.columns)
 

@@ -173,9 +173,28 @@ def _distinct_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([pa.array(lines[lines != 0].view(np.int64))], ["line"])
 
 
-def line_index(docs: DataFrame) -> LineIndex:
-    """Count the documents of every line and store the counts as an index in the shared folder."""
-    counts = docs.select("text").mapInArrow(_distinct_lines, "line long").groupBy("line").agg(F.count("*").alias("documents"))
+def _lines_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines = [np.unique(line_hashes(text)) for text in batch.column("text").to_pylist()]
+        lines = pa.array([own[own != 0].view(np.int64) for own in lines], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lines], ["doc_id", "lines"])
+
+
+def _lines_by_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``line`` once for each group of documents that holds it; a document without a group is one of its own."""
+    lines = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_lines_by_document, "doc_id long, lines array<long>")
+    holder = F.coalesce("component_id", "doc_id").alias("holder")
+    return lines.join(groups, "doc_id", "left").select(holder, F.explode("lines").alias("line")).distinct().select("line")
+
+
+def line_index(docs: DataFrame, groups: DataFrame | None = None) -> LineIndex:
+    """Count the documents of every line and store the counts as an index in the shared folder.
+
+    With ``groups`` (``doc_id, component_id``, each document once at most), the
+    documents of a group count as one.
+    """
+    lines = docs.select("text").mapInArrow(_distinct_lines, "line long") if groups is None else _lines_by_group(docs, groups)
+    counts = lines.groupBy("line").agg(F.count("*").alias("documents"))
     counts = keep(counts.where("documents > 1"), "line-counts")
     shards = counts.count() // SHARD_KEYS + 1
     path = new_scratch_path(docs.sparkSession, "line-index")
@@ -190,7 +209,7 @@ def line_index(docs: DataFrame) -> LineIndex:
     return LineIndex(path if "://" in path or path.startswith("file:") else f"file://{path}", shards)
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 10, most_share: float | None = None) -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_documents: int = 10, index: LineIndex | None = None) -> DataFrame:
     """``docs`` without the lines that ``min_documents`` rows or more hold.
 
     A line counts once per row.  Blank lines always stay.  The result has the
@@ -198,13 +217,12 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, most_share: floa
     (before) and ``n_dropped``, which replace columns of those names.  A null
     text becomes one empty line.  Repeated rows count as documents of their own.
 
-    With ``most_share``, a document keeps all its lines if a larger share of
-    its characters would go: it is then a copy of other documents rather than
-    one with common passages.
+    An ``index`` with other counts, such as one that counts copies as one
+    document, takes the place of the rows' own.
     """
     if not 2 <= min_documents <= MOST:
         raise ValueError(f"min_documents must lie between 2 and {MOST}")
-    index = line_index(docs)
+    index = index or line_index(docs)
 
     def drop(batch: pa.RecordBatch) -> list[pa.Array]:
         texts = [text or "" for text in batch.column("text").to_pylist()]
@@ -213,10 +231,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, most_share: floa
         common = index.documents(np.concatenate(hashes)) >= min_documents
         dropped = []
         for i, gone in enumerate(np.split(common, np.cumsum(sizes)[:-1])):
-            rest = "\n".join(itertools.compress(texts[i].split("\n"), ~gone)) if gone.any() else texts[i]
-            keeps_all = most_share is not None and len(texts[i]) - len(rest) > most_share * len(texts[i])
-            dropped.append(0 if keeps_all else int(gone.sum()))
-            texts[i] = texts[i] if keeps_all else rest
+            dropped.append(int(gone.sum()))
+            if gone.any():
+                texts[i] = "\n".join(itertools.compress(texts[i].split("\n"), ~gone))
         return [pa.array(texts, pa.string()), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64())]
 
     order = [c for c in docs.columns if c not in ("n_lines", "n_dropped")] + ["n_lines", "n_dropped"]

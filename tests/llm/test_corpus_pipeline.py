@@ -20,6 +20,16 @@ def test_stages_take_effect_and_keep_clean_documents(spark, documents, texts, tm
     assert ids.count() == mixed.count() and ids.where("size(token_ids) = 0").count() == 0
 
 
+def test_short_documents_lose_shared_lines_and_copied_ones_keep_theirs(spark, tmp_path):
+    # Made-up texts: a long shared line in short documents, and twelve copies of one text.
+    prose = lambda seed, words: " ".join(f"w{seed}x{i}" for i in range(words))
+    shared, copied = prose(1, 40), f"{prose(2, 60)}\n{prose(3, 60)}"
+    texts = {i: f"{prose(100 + i, 30)}\n{shared}" for i in range(12)} | {20 + i: copied for i in range(12)}
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in texts.items()], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.without_common_lines(spark, docs, str(tmp_path)).collect()}
+    assert left == {i: prose(100 + i, 30) if i < 12 else copied for i in texts}
+
+
 def test_stages_on_an_empty_table(spark, no_documents, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = no_documents

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from sparestock.llm import fingerprints
-from sparestock.llm.common_lines import PerfectHash, Shard, drop_common_lines
+from sparestock.llm.common_lines import PerfectHash, Shard, drop_common_lines, line_index
 from sparestock.llm.graph import connected_components
 from sparestock.llm.near_duplicates import near_duplicates, neighbourhoods
 from sparestock.llm.words import shingle_set, word_hashes
@@ -88,10 +88,12 @@ def test_common_lines_equal_brute_force(documents, least):
     assert sorted((r.doc_id or 0, r.text, r.n_lines, r.n_dropped) for r in result.collect()) == sorted(want)
 
 
-def test_copies_keep_their_lines_when_asked(documents, texts):
-    result = {r.doc_id: r for r in drop_common_lines(documents, min_documents=3, most_share=0.5).collect()}
-    assert result[1].text == texts[1] and result[1].n_dropped == 0
-    assert result[25].n_dropped == 1
+def test_lines_count_once_for_each_group_of_copies(spark):
+    rows = [(i, f"own {i}\nshared" if i > 3 else "copied\nshared") for i in range(1, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = spark.createDataFrame([(2, 1), (3, 1)], "doc_id long, component_id long")
+    result = drop_common_lines(docs, min_documents=3, index=line_index(docs, groups)).collect()
+    assert {r.doc_id: r.text for r in result} == {1: "copied", 2: "copied", 3: "copied", 4: "own 4", 5: "own 5"}
 
 
 def test_common_lines_of_no_documents(no_documents):
