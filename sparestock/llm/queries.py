@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparestock.llm.collocations import collocations
 from sparestock.llm.common_lines import drop_common_lines
 from sparestock.llm.fingerprints import compare_with_edits
 from sparestock.llm.mixing import mix_sources
 from sparestock.llm.near_duplicates import near_duplicates
+from sparestock.llm.packing import pack, token_pieces
 from sparestock.llm.passage_model import learn_quality, score_quality
 from sparestock.llm.quality_rules import apply_cascade, base_failed, default_rules, measure_texts, sample_rows
 from sparestock.llm.secret_scans import find_secrets, new_ledger
 from sparestock.llm.sentencepiece_codec import read_model, round_trip
+from sparestock.llm.source_audit import audit_sources
 from sparestock.llm.tables import read
 from sparestock.llm.toxicity import learn_severity, rate_toxicity
 from sparestock.llm.warc import mark_revisits, read_archives, write_archives
@@ -86,3 +89,19 @@ def documents_by_quality_model(spark: SparkSession, location: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, location: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, compared with each other and the next document."""
     return compare_with_edits(read(spark, location, "documents"))
+
+
+def phrases_by_language(spark: SparkSession, location: str) -> DataFrame:
+    """The phrases of two or three words that belong together most, for each language."""
+    return collocations(read(spark, location, "documents"))
+
+
+def source_differences(spark: SparkSession, location: str) -> DataFrame:
+    """How far each source's vocabulary is from every other one's, and which terms it uses most for its language."""
+    return audit_sources(read(spark, location, "documents"))
+
+
+def packed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Where each document, or piece of a long one, lies in training sequences of 2048 tokens."""
+    pieces = token_pieces(read(spark, location, "documents"))
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
