@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from sparestock.llm.tables import keep
 
+# Edges that one task takes at least; with fewer edges than this, a step needs no shuffle.
+TASK_EDGES = 1 << 19
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
@@ -41,4 +44,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 current.select("b", "b").distinct()
             )
         before = mark
-        current = keep(_small_star(_large_star(current)), "edges")
+        few = current.coalesce(mark[0] // TASK_EDGES + 1)
+        current = keep(_small_star(_large_star(few)), "edges")
