@@ -57,26 +57,32 @@ def prepare(requests: DataFrame) -> DataFrame:
     return reqs.withColumn("bad_fields", too_big | F.col("bad_price")).withColumn("missing", missing)
 
 
-def decide(requests: DataFrame, parts: DataFrame, vendors: DataFrame, sales: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each request with ``effect`` and ``reason``, plus its normalised field values."""
-    reqs = prepare(requests)
+def referenced_parts(sales: DataFrame, orders: DataFrame) -> DataFrame:
+    """The normalised id of every part that a sale or an order names."""
+    named = sales.select(key("part_id").alias("_rk")).unionByName(orders.select(key("part_id").alias("_rk")))
+    return named.distinct()
+
+
+def judge(requests: DataFrame, vendors: DataFrame, referenced: DataFrame) -> DataFrame:
+    """Prepared requests with all checks that do not depend on earlier requests.
+
+    ``event`` says whether the part exists after the request, or is null if the request leaves that as it was.
+    """
     vendor_keys = vendors.select(key("vendor_id").alias("_vk")).distinct()
-    reqs = reqs.join(vendor_keys, F.col("vendor_id") == F.col("_vk"), "left").withColumn(
+    reqs = prepare(requests).join(vendor_keys, F.col("vendor_id") == F.col("_vk"), "left").withColumn(
         "unknown_vendor", F.col("vendor_id").isNotNull() & F.col("_vk").isNull()
     ).drop("_vk")
-    referenced_keys = (
-        sales.select(key("part_id").alias("_rk"))
-        .unionByName(orders.select(key("part_id").alias("_rk")))
-        .distinct()
-    )
-    reqs = reqs.join(referenced_keys, F.col("part_id") == F.col("_rk"), "left").withColumn(
+    reqs = reqs.join(referenced, F.col("part_id") == F.col("_rk"), "left").withColumn(
         "referenced", F.col("_rk").isNotNull()
     ).drop("_rk")
     insert_ok = (F.col("act") == "insert") & ~F.col("missing") & ~F.col("bad_fields") & ~F.col("unknown_vendor")
     event = F.when(insert_ok, F.lit(True)).when((F.col("act") == "delete") & ~F.col("referenced"), F.lit(False))
-    scanned = last_before(reqs.withColumn("event", event), "part_id", "seq", {"event": "prior"})
-    stored = parts.select(key("part_id").alias("part_id")).distinct().withColumn("stored", F.lit(True))
-    exists = F.coalesce(F.col("prior"), F.col("stored"), F.lit(False))
+    return reqs.withColumn("event", event)
+
+
+def settle(judged: DataFrame, *also: str) -> DataFrame:
+    """Each judged request with ``effect`` and ``reason``, given whether its part ``exists`` when it arrives, and the columns ``also``."""
+    exists = F.col("exists")
     all_null = F.lit(True)
     for c in FIELDS:
         all_null = all_null & F.col("raw_price" if c == "price" else c).isNull()
@@ -104,11 +110,16 @@ def decide(requests: DataFrame, parts: DataFrame, vendors: DataFrame, sales: Dat
         )
         .otherwise(outcome("rejected", "invalid"))
     )
-    return (
-        scanned.join(stored, "part_id", "left")
-        .withColumn("er", effect_reason)
-        .select("seq", "received_at", "part_id", "action", "er.effect", "er.reason", *FIELDS)
-    )
+    judged = judged.withColumn("er", effect_reason)
+    return judged.select("seq", "received_at", "part_id", "action", "er.effect", "er.reason", *FIELDS, *also)
+
+
+def decide(requests: DataFrame, parts: DataFrame, vendors: DataFrame, sales: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each request with ``effect`` and ``reason``, plus its normalised field values."""
+    scanned = last_before(judge(requests, vendors, referenced_parts(sales, orders)), "part_id", "seq", {"event": "prior"})
+    stored = parts.select(key("part_id").alias("part_id")).distinct().withColumn("stored", F.lit(True))
+    exists = F.coalesce(F.col("prior"), F.col("stored"), F.lit(False))
+    return settle(scanned.join(stored, "part_id", "left").withColumn("exists", exists))
 
 
 def outcomes(decided: DataFrame) -> DataFrame:

@@ -1,23 +1,30 @@
 """Plumbing shared by the streaming jobs.
 
-Each stream is a ``readStream`` over a folder of Parquet files (new files are
-new requests) driven by ``foreachBatch``.  A micro-batch writes its results
-under ``b=<batch id>`` folders; a folder is written once, and a batch that
-is re-run after a failure skips the folders that are already complete, so
-downstream readers never see a batch twice.  Stream progress itself lives in
-the Structured Streaming checkpoint.
+Each stream reads a folder of Parquet files (new files are new requests).  What
+it has to remember of a key lies in the engine's own state store, and its
+results go to a table through the engine's file sink, which adds each batch
+exactly once.  The checkpoint folder ties both together, so a stream that
+starts again goes on where it stopped.
+
+A request may arrive after later ones of its key.  The key's decisions are then
+made again, and those that changed are added with a higher ``version``.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from sparestock.sources.tables import path_exists
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def source_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over ``path``: a folder of Parquet files, or one stored Parquet file."""
@@ -30,14 +37,9 @@ def source_stream(spark: SparkSession, path: str, schema: T.StructType, max_file
     return reader.parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _is_file(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs(spark, path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
@@ -50,42 +52,49 @@ def complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/b={batch_id}"
-
-
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a committed folder under ``root``."""
-    if not exists(spark, root):
-        return []
-    hpath, fs = _fs(spark, root)
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("b=") and complete(spark, f"{root}/{name}"):
-            ids.append(int(name[2:]))
-    return sorted(ids)
-
-
 def write_once(df: DataFrame, folder: str) -> None:
     """Write ``df`` to ``folder`` unless an earlier attempt already committed it."""
     if not complete(df.sparkSession, folder):
         df.write.mode("overwrite").parquet(folder)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """All committed batch folders under ``root`` as one table with partition column ``b``.
+def snapshot(df: DataFrame, folder: str) -> DataFrame:
+    """The rows that ``df`` had when the stream first started; later starts read the same."""
+    write_once(df, folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
-    Only committed files are visible, and ``before`` prunes whole folders.
-    """
-    full = T.StructType(schema.fields + [T.StructField("b", T.LongType())])
-    if not committed_batches(spark, root):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(root)
-    return df if before is None else df.where(F.col("b") < F.lit(before))
 
+def with_state(stream: DataFrame, key: str, columns: list[Column], processor: StatefulProcessor, added: str) -> DataFrame:
+    """Run ``processor`` over ``columns`` of each row by ``key``, and give it the whole row as text to hand on.
 
-def latest_per_seq(versions: DataFrame) -> DataFrame:
-    """The newest version (largest ``b``) of every request, as one aggregate."""
-    cols = [c for c in versions.columns if c not in ("seq", "b")]
-    return versions.groupBy("seq").agg(F.max_by(F.struct(*cols), "b").alias("_v")).select("seq", "_v.*")
+    Returns the rows that it yields, with the columns of ``stream`` restored and those in ``added``.
+    """
+    spark = stream.sparkSession
+    # Keyed state needs this store; the default one only serves built-in operators.
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    # An unchanged column costs nothing more than its text, whatever its type.
+    whole = F.to_json(F.struct(*stream.columns), _JSON).alias("row")
+    found = (
+        # Keys are text, as the store can mix up the state of large numbers.
+        stream.select(F.col(key).cast("string").alias("_key"), *columns, whole)
+        .groupBy("_key")
+        .transformWithStateInPandas(processor, outputStructType=f"row string, {added}", outputMode="Append", timeMode="None")
+    )
+    names = T.StructType.fromDDL(added).names
+    return found.select(F.from_json("row", stream.schema, _JSON).alias("row"), *names).select("row.*", *names)
+
+
+def start_table(
+    rows: DataFrame, path: str, checkpoint: str, partition_by: str | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Add the rows of a stream to the table at ``path``, each batch exactly once."""
+    writer = rows.writeStream.format("parquet").outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
+    writer = writer.partitionBy(partition_by) if partition_by else writer
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def newest(rows: DataFrame, *key: str) -> DataFrame:
+    """The row with the highest ``version`` of each key."""
+    others = [c for c in rows.columns if c not in key]
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*others), "version").alias("_row")).select(*key, "_row.*")

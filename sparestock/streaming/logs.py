@@ -1,227 +1,137 @@
 """Applying keyed request logs (order requests, part requests) continuously.
 
-A request's outcome depends on earlier requests with the same key (whether
-the order or part still exists) and on stored tables.  Each micro-batch
-
-1. stores its raw requests (``log/b=<id>``);
-2. reads the per-key frontier for the keys it touches: the last decided
-   ``seq`` and whether the key exists after it (``frontier`` deltas plus a
-   periodic compacted copy in ``frontier_full``);
-3. decides requests of keys that arrive in order directly against that
-   frontier, with the same batch operator the one-shot jobs use;
-4. replays, from the stored raw log, only keys that received a request older
-   than one already decided, so late requests revise their key;
-5. stores the decisions (``decisions/b=<id>``) and the frontier delta.
-
-The newest decision per request is the answer, so any batching, in any
-arrival order, ends with the one-shot result.  A batch's cost follows its
-own size; only late keys read history.
+What a request does depends on whether its order or part exists when it
+arrives, which earlier requests of the same key decide.  All other checks are
+the ones of the batch jobs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from sparestock.functions.columns import key
 from sparestock.operators import order_log, part_log
 from sparestock.sources.schemas import ORDER_REQUESTS, PART_REQUESTS
-from sparestock.sources.tables import ensure_checkpoint_dir
-from sparestock.streaming.common import (
-    batch_folder,
-    committed_batches,
-    complete,
-    latest_per_seq,
-    read_batches,
-    source_stream,
-    write_once,
-)
-
-# Batches between two compacted copies of a frontier.
-COMPACT_EVERY = 20
-
-
-class KeyedLog:
-    """How one request log is keyed, decided and summarised into per-key state."""
-
-    def __init__(
-        self,
-        schema: T.StructType,
-        key_of: Callable[[], Column],
-        key_type: T.DataType,
-        decide_in_order: Callable[[DataFrame, DataFrame], DataFrame],
-        decide_replay: Callable[[DataFrame], DataFrame],
-        exists_after: Callable[[], Column],
-    ):
-        self.schema = schema
-        self.key_of = key_of
-        self.decide_in_order = decide_in_order
-        self.decide_replay = decide_replay
-        self.exists_after = exists_after
-        self.frontier = T.StructType(
-            [
-                T.StructField("_key", key_type),
-                T.StructField("last_seq", T.LongType()),
-                T.StructField("exists", T.BooleanType()),
-            ]
-        )
-
-
-def _frontier(spark: SparkSession, log: KeyedLog, state: str, batch_id: int) -> DataFrame:
-    snapshots = [i for i in committed_batches(spark, f"{state}/frontier_full") if i < batch_id]
-    since = snapshots[-1] if snapshots else -1
-    rows = read_batches(spark, f"{state}/frontier", log.frontier, before=batch_id).where(F.col("b") > F.lit(since))
-    if snapshots:
-        snap = spark.read.schema(log.frontier).parquet(batch_folder(f"{state}/frontier_full", since))
-        rows = rows.unionByName(snap.withColumn("b", F.lit(since).cast("bigint")))
-    return rows.groupBy("_key").agg(F.max_by("last_seq", "b").alias("last_seq"), F.max_by("exists", "b").alias("exists"))
-
-
-def apply_batch(batch: DataFrame, batch_id: int, state: str, log: KeyedLog) -> None:
-    spark = batch.sparkSession
-    if complete(spark, batch_folder(f"{state}/frontier", batch_id)):
-        return
-    write_once(batch.select(*log.schema.fieldNames()), batch_folder(f"{state}/log", batch_id))
-    mine = spark.read.schema(log.schema).parquet(batch_folder(f"{state}/log", batch_id)).withColumn("_key", log.key_of())
-    firsts = mine.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min("seq").alias("first_new"))
-    frontier = _frontier(spark, log, state, batch_id).join(firsts.select("_key"), "_key", "left_semi")
-    late = firsts.join(frontier, "_key").where(F.col("first_new") < F.col("last_seq")).select("_key")
-
-    in_order = mine.join(late, "_key", "left_anti").drop("_key")
-    decided = log.decide_in_order(in_order, frontier)
-    # With no earlier batch nothing can be late, and the check is skipped.
-    earlier = any(i < batch_id for i in committed_batches(spark, f"{state}/frontier"))
-    if earlier and not late.isEmpty():
-        history = (
-            read_batches(spark, f"{state}/log", log.schema, before=batch_id + 1)
-            .drop("b")
-            .withColumn("_key", log.key_of())
-            .join(late, "_key", "left_semi")
-            .drop("_key")
-        )
-        decided = decided.unionByName(log.decide_replay(history))
-    folder = batch_folder(f"{state}/decisions", batch_id)
-    write_once(decided, folder)
-    stored = spark.read.parquet(folder).withColumn("_key", log.key_of())
-
-    moves = stored.where(F.col("_key").isNotNull()).groupBy("_key").agg(
-        F.max("seq").alias("last_seq"),
-        F.max_by(log.exists_after(), F.when(log.exists_after().isNotNull(), F.col("seq"))).alias("_moved"),
-    )
-    carried = moves.join(frontier.select("_key", F.col("exists").alias("_was")), "_key", "left").join(
-        late.withColumn("_late", F.lit(True)), "_key", "left"
-    )
-    # A replayed key's state comes from its whole history; otherwise the batch extends the frontier.
-    moved = carried.select(
-        "_key",
-        "last_seq",
-        F.when(F.col("_late"), F.col("_moved")).otherwise(F.coalesce("_moved", "_was")).alias("exists"),
-    )
-    if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-        everything = _frontier(spark, log, state, batch_id).join(moved.select("_key"), "_key", "left_anti").unionByName(moved)
-        write_once(everything, batch_folder(f"{state}/frontier_full", batch_id))
-    # The frontier delta is written last: its commit marks the whole batch as done.
-    write_once(moved, batch_folder(f"{state}/frontier", batch_id))
-
-
-def start_log_stream(
-    spark: SparkSession,
-    source: str,
-    log: KeyedLog,
-    state: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+from sparestock.streaming.common import newest, snapshot, source_stream, start_table, with_state
+
+
+class Request(NamedTuple):
+    seq: int
+    event: bool | None
+    row: str
+    existed: bool = False
+
+
+def follow(requests: list[Request], exists: bool) -> tuple[list[Request], bool]:
+    """Say of each request, in order, whether its key existed, and whether it exists after them."""
+    decided = []
+    for request in requests:
+        decided.append(request._replace(existed=exists))
+        exists = exists if request.event is None else request.event
+    return decided, exists
+
+
+class Existence(StatefulProcessor):
+    """Remembers whether each key exists, and its requests, in case an earlier one still arrives."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.head = handle.getValueState("head", "stored boolean, exists boolean, last_seq long, version long")
+        self.past = handle.getListState("past", "seq long, event boolean, row string, existed boolean")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new, stored = {}, False
+        for part in rows:
+            stored = bool(part["stored"].iloc[0])
+            events = [None if pd.isna(event) else bool(event) for event in part["event"]]
+            new |= {seq: Request(seq, event, row) for seq, event, row in zip(part["seq"].tolist(), events, part["row"])}
+        if key[0] is None:
+            yield self._changes(list(new.values()), 0)
+            return
+        stored, exists, last_seq, version = self.head.get() or (stored, stored, -1, 0)
+        if min(new) > last_seq:
+            changed, exists = follow([new[seq] for seq in sorted(new)], exists)
+            self.past.appendList(list(map(tuple, changed)))
+        else:
+            old = {row[0]: Request(*row) for row in self.past.get()}
+            together = new | old
+            decided, exists = follow([together[seq] for seq in sorted(together)], stored)
+            self.past.put(list(map(tuple, decided)))
+            changed = [request for request in decided if old.get(request.seq) != request]
+        self.head.update((stored, exists, max(last_seq, *new), version + 1))
+        yield self._changes(changed, version)
+
+    @staticmethod
+    def _changes(requests: list[Request], version: int) -> pd.DataFrame:
+        return pd.DataFrame({"row": [r.row for r in requests], "exists": [r.existed for r in requests], "version": version})
+
+    def close(self) -> None:
+        pass
+
+
+def _applied(requests: DataFrame, key_name: str) -> DataFrame:
+    columns = [F.col("seq"), F.col("event"), F.col("stored")]
+    return with_state(requests, key_name, columns, Existence(), "exists boolean, version long")
+
+
+def order_decisions_stream(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """Decisions of ``order_log.decide`` for a stream of requests, with a ``version``."""
+    prepared = order_log.prepare(requests, orders)
+    # Only a deletion changes whether an order exists.
+    event = F.when(F.col("act") == "delete", F.lit(False))
+    applied = _applied(prepared.withColumn("event", event), "order_id")
+    return order_log.settle(applied, "version")
+
+
+def part_decisions_stream(requests: DataFrame, parts: DataFrame, vendors: DataFrame, referenced: DataFrame) -> DataFrame:
+    """Decisions of ``part_log.decide`` for a stream of requests, with a ``version``."""
+    stored = parts.select(key("part_id").alias("_stored")).distinct()
+    judged = part_log.judge(requests, vendors, referenced).join(stored, F.col("part_id") == F.col("_stored"), "left")
+    judged = judged.withColumn("stored", F.col("_stored").isNotNull()).drop("_stored")
+    return part_log.settle(_applied(judged, "part_id"), "version")
+
+
+def start_order_stream(
+    spark: SparkSession, source: str, orders: DataFrame, folder: str, max_files_per_trigger: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    stream = source_stream(spark, source, log.schema, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, state, log)).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def current_decisions(spark: SparkSession, state: str, log: KeyedLog) -> DataFrame:
-    """Newest decision of every request seen so far (stored once, since several outputs read it)."""
-    shape = log.decide_replay(spark.createDataFrame([], log.schema)).schema
-    ensure_checkpoint_dir(spark)
-    return latest_per_seq(read_batches(spark, f"{state}/decisions", shape)).checkpoint()
-
-
-def _keys_where(frontier: DataFrame, exists: bool) -> DataFrame:
-    return frontier.where(F.col("exists") == F.lit(exists)).select("_key")
+    """Apply the order request files at ``source`` to the purchase orders as they are at the first start.
 
+    Decisions are added to the table ``folder/decisions``.
+    """
+    kept = snapshot(orders.select("order_id", "part_id", "vendor_id", "quantity_ordered", "order_date"), f"{folder}/orders")
+    decided = order_decisions_stream(source_stream(spark, source, ORDER_REQUESTS, max_files_per_trigger), kept)
+    return start_table(decided, f"{folder}/decisions", f"{folder}/checkpoint", available_now=available_now)
 
-def order_log_spec(orders: DataFrame) -> KeyedLog:
-    """Order requests keyed by ``order_id``; an order exists until it is deleted."""
 
-    def in_order(requests: DataFrame, frontier: DataFrame) -> DataFrame:
-        gone = _keys_where(frontier, False)
-        alive = orders.join(gone, orders["order_id"] == gone["_key"], "left_anti")
-        return order_log.decide(requests, alive)
-
-    return KeyedLog(
-        ORDER_REQUESTS,
-        lambda: F.col("order_id"),
-        T.LongType(),
-        in_order,
-        lambda requests: order_log.decide(requests, orders),
-        # Ignored requests name no live order; updates and rejected updates need one.
-        lambda: F.when(F.col("effect").isin("deleted", "ignored"), F.lit(False)).otherwise(F.lit(True)),
-    )
-
-
-def part_log_spec(parts: DataFrame, vendors: DataFrame, sales: DataFrame, orders: DataFrame) -> KeyedLog:
-    """Part requests keyed by the normalised ``part_id``; inserts and deletes move existence."""
-
-    def in_order(requests: DataFrame, frontier: DataFrame) -> DataFrame:
-        gone = _keys_where(frontier, False)
-        added = _keys_where(frontier, True).select(F.col("_key").alias("part_id"))
-        present = parts.select(key("part_id").alias("part_id")).join(
-            gone, F.col("part_id") == gone["_key"], "left_anti"
-        ).unionByName(added)
-        return part_log.decide(requests, present, vendors, sales, orders)
-
-    return KeyedLog(
-        PART_REQUESTS,
-        lambda: key("part_id"),
-        T.StringType(),
-        in_order,
-        lambda requests: part_log.decide(requests, parts, vendors, sales, orders),
-        # Rejections for bad fields say nothing about existence.
-        lambda: F.when(F.col("effect").isin("deleted", "ignored"), F.lit(False))
-        .when(F.col("effect").isin("inserted", "updated"), F.lit(True))
-        .when(F.col("reason").isin("duplicate_key", "referenced"), F.lit(True)),
-    )
-
-
-def order_stream(spark: SparkSession, source: str, orders: DataFrame, state: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Order status updates and deletions against the stored purchase orders."""
-    return start_log_stream(spark, source, order_log_spec(orders), state, checkpoint, **kw)
-
-
-def order_decisions(spark: SparkSession, state: str, orders: DataFrame) -> DataFrame:
-    return current_decisions(spark, state, order_log_spec(orders))
-
-
-def part_stream(
+def start_part_stream(
     spark: SparkSession,
     source: str,
     parts: DataFrame,
     vendors: DataFrame,
     sales: DataFrame,
     orders: DataFrame,
-    state: str,
-    checkpoint: str,
-    **kw,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Part inserts, patches and deletes against the stored catalog."""
-    return start_log_stream(spark, source, part_log_spec(parts, vendors, sales, orders), state, checkpoint, **kw)
+    """Apply the part request files at ``source`` to the catalog as it is at the first start.
+
+    Decisions are added to the table ``folder/decisions``, by effect, so that refused requests have a folder of their own.
+    """
+    decided = part_decisions_stream(
+        source_stream(spark, source, PART_REQUESTS, max_files_per_trigger),
+        snapshot(parts, f"{folder}/parts"),
+        snapshot(vendors.select("vendor_id"), f"{folder}/vendors"),
+        snapshot(part_log.referenced_parts(sales, orders), f"{folder}/referenced"),
+    )
+    return start_table(decided, f"{folder}/decisions", f"{folder}/checkpoint", "effect", available_now)
 
 
-def part_decisions(spark: SparkSession, state: str, parts: DataFrame, vendors: DataFrame, sales: DataFrame, orders: DataFrame) -> DataFrame:
-    return current_decisions(spark, state, part_log_spec(parts, vendors, sales, orders))
+def decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """What holds now for each request that a stream has seen."""
+    return newest(spark.read.parquet(f"{folder}/decisions"), "seq").drop("version")

@@ -1,135 +1,204 @@
-"""Keeping stock current from the sale request stream.
-
-Each micro-batch is admitted exactly as ``record_sales`` would admit it, but
-only against the state it needs:
-
-* ``opening``: catalog stock, snapshotted once when the stream first starts;
-* ``frontier/b=<id>``: the per-part state, the last decided ``seq`` and the
-  stock after it, for the parts a batch moved; every ``COMPACT_EVERY``
-  batches ``frontier_full/b=<id>`` holds a compacted copy of every part, so a
-  batch reads one snapshot plus the few deltas after it and writes only what
-  it changed;
-* ``decisions/b=<id>``: the decisions a batch made or revised.
-
-A request that arrives after later requests of the same part were already
-decided is late.  Its part is replayed from the late request on: the stock
-before it comes from the stored decisions, and every later decision of that
-part is re-made and stored again in this batch's folder.  The newest version
-of each request is the answer, so any split of the log into batches, in any
-arrival order, ends with the ``record_sales`` result.  Only late parts read
-their history; in-order parts need just the frontier.
-
-``deltas/b=<id>`` records every change as signed rows (+1 for a new or
-revised decision, -1 for the version it replaces); the revenue and monitor
-streams aggregate those, so revisions correct totals instead of double
-counting them.
+"""Keeping stock current from the streams of sale requests and goods receipts.
+
+A part's stock and its requests lie in the engine's state store.  Requests that
+arrive in order are decided from the last stock alone.  If an earlier one
+arrives late, all decisions of that part are made again.
+
+Every decision is a row of one table, in the folder of its ``outcome``:
+``accepted`` (the ledger), ``refused`` (the quarantine) or ``received``.  A
+decision that changes later gets a new row with a higher ``version``.  The
+columns ``fresh`` and ``sold`` say what a row adds to the number of requests and
+of accepted sales, so sums over all rows need no look at versions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
+from sparestock.functions.columns import key
 from sparestock.operators import admission
 from sparestock.sources.schemas import SALE_REQUESTS
-from sparestock.streaming.common import (
-    batch_folder,
-    committed_batches,
-    complete,
-    latest_per_seq,
-    read_batches,
-    source_stream,
-    write_once,
-)
-
-DECIDED = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("received_at", T.TimestampNTZType()),
-        T.StructField("part_id", T.StringType()),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("unit_price", T.DecimalType(10, 2)),
-        T.StructField("total_price", T.DecimalType(10, 2)),
-        T.StructField("sale_date", T.DateType()),
-        T.StructField("accepted", T.BooleanType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("available", T.IntegerType()),
-        T.StructField("stock_before", T.IntegerType()),
-        T.StructField("stock_after", T.IntegerType()),
-    ]
-)
-DELTA = T.StructType(DECIDED.fields + [T.StructField("sign", T.IntegerType())])
-FRONTIER = T.StructType(
-    [
-        T.StructField("part_id", T.StringType()),
-        T.StructField("last_seq", T.LongType()),
-        T.StructField("stock", T.IntegerType()),
-    ]
-)
-OPENING = T.StructType([T.StructField("part_key", T.StringType()), T.StructField("opening", T.IntegerType())])
-
+from sparestock.sources.tables import path_exists
+from sparestock.streaming.common import newest, snapshot, source_stream, start_table, with_state
+
+RECEIPT, SALE = 0, 1
+# Requests without a part id are dealt over so many keys.
+SPREAD = 1024
+
+
+class Event(NamedTuple):
+    """A sale request or a receipt of one part, and what became of it."""
+
+    kind: int
+    seq: int
+    received: int
+    quantity: int
+    valid: bool
+    edition: int
+    row: str
+    accepted: bool = False
+    before: int = 0
+
+
+_EVENT = "kind int, seq long, received long, quantity long, valid boolean, edition long, row string, accepted boolean, before long"
+_HEAD = "opening long, stock long, time long, kind int, seq long, receipt_time long, receipt_seq long, sale_time long, sale_seq long, version long"
+_NEVER = -(1 << 62)
+
+
+class Stock(NamedTuple):
+    """A part's stock, the place of the last event that moved it, and how far each log has come."""
+
+    opening: int
+    stock: int
+    last: tuple[int, int, int] = (_NEVER, 0, 0)
+    times: tuple[int, int] = (_NEVER, _NEVER)
+    seqs: tuple[int, int] = (_NEVER, _NEVER)
+    version: int = 0
+
+
+def in_turn(events: list[Event], times: tuple[int, int]) -> tuple[list[tuple[tuple[int, int, int], Event]], tuple[int, int]]:
+    """Events in the order in which they count, with that order's key.
+
+    Each log keeps its own order.  Between them the latest time so far decides, and receipts go first.
+    """
+    latest, placed = list(times), []
+    for event in sorted(events, key=lambda e: (e.kind, e.seq)):
+        # A receipt that was taken back has no quantity, and its time no meaning.
+        if event.kind == SALE or event.quantity:
+            latest[event.kind] = max(latest[event.kind], event.received)
+        placed.append(((latest[event.kind], event.kind, event.seq), event))
+    return sorted(placed, key=lambda one: one[0]), tuple(latest)
+
+
+def admit(placed: list[tuple[tuple[int, int, int], Event]], stock: int) -> tuple[list[Event], int]:
+    """Decide events one after another: a sale needs enough stock, and a refused one uses none."""
+    decided = []
+    for _, event in placed:
+        accepted = event.kind == RECEIPT or (event.valid and event.quantity <= stock)
+        decided.append(event._replace(accepted=accepted, before=stock))
+        if accepted:
+            stock += event.quantity if event.kind == RECEIPT else -event.quantity
+    return decided, stock
+
+
+class StockKeeper(StatefulProcessor):
+    """Decides the sale requests of each part against its live stock."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.head = handle.getValueState("head", _HEAD)
+        self.past = handle.getListState("past", _EVENT)
+
+    def _stock(self, opening: int) -> Stock:
+        held = self.head.get()
+        if held is None:
+            return Stock(opening, opening)
+        return Stock(held[0], held[1], tuple(held[2:5]), (held[5], held[7]), (held[6], held[8]), held[9])
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new: dict[tuple[int, int], Event] = {}
+        for part in rows:
+            known = part["opening"].notna() & part["named"]
+            if not known.all():
+                # No part, no stock: nothing to remember.
+                yield pd.DataFrame({"row": part["row"][~known], "fresh": 1, "sold": 0, "version": 0, "accepted": False, "stock_before": 0})
+                part = part[known]
+            for event in map(Event, *(part[name].tolist() for name in Event._fields[:7])):
+                if event.edition >= new.get(event[:2], event).edition:
+                    new[event[:2]] = event
+            if len(part):
+                opening = int(part["opening"].iloc[0])
+        if not new:
+            return
+        was = self._stock(opening)
+        placed, times = in_turn(list(new.values()), was.times)
+        if placed[0][0] > was.last and all(event.seq > was.seqs[event.kind] for event in new.values()):
+            decided, stock = admit(placed, was.stock)
+            self.past.appendList(list(map(tuple, decided)))
+            before = {}
+        else:
+            before = {event[:2]: event for event in (Event(*row) for row in self.past.get())}
+            together = before | {at: event for at, event in new.items() if event.edition > before.get(at, event._replace(edition=-1)).edition}
+            placed, times = in_turn(list(together.values()), (_NEVER, _NEVER))
+            decided, stock = admit(placed, was.opening)
+            self.past.put(list(map(tuple, decided)))
+        seqs = [max([was.seqs[kind], *(event.seq for event in new.values() if event.kind == kind)]) for kind in (RECEIPT, SALE)]
+        self.head.update((was.opening, stock, *placed[-1][0], times[0], seqs[0], times[1], seqs[1], was.version + 1))
+        changed = [event for event in decided if before.get(event[:2]) != event]
+        sold = [(event.kind == SALE) * (event.accepted - before.get(event[:2], event._replace(accepted=False)).accepted) for event in changed]
+        yield pd.DataFrame(
+            {
+                "row": [event.row for event in changed],
+                "fresh": [int(event[:2] not in before) for event in changed],
+                "sold": sold,
+                "version": was.version + 1,
+                "accepted": [event.accepted for event in changed],
+                "stock_before": [event.before for event in changed],
+            }
+        )
 
-# Batches between two compacted copies of the per-part frontier.
-COMPACT_EVERY = 20
+    def close(self) -> None:
+        pass
 
 
-def _paths(state: str) -> dict[str, str]:
-    return {name: f"{state}/{name}" for name in ("opening", "frontier", "frontier_full", "decisions", "deltas")}
+def _sale_events(requests: DataFrame) -> DataFrame:
+    return admission.prepare_requests(requests).select("*", F.lit(SALE).alias("kind"), F.lit(0).cast("long").alias("edition"))
 
 
-def _frontier(spark: SparkSession, paths: dict[str, str], batch_id: int) -> DataFrame:
-    """The per-part frontier as of the batches before ``batch_id``: the last snapshot plus later deltas."""
-    snapshots = [i for i in committed_batches(spark, paths["frontier_full"]) if i < batch_id]
-    since = snapshots[-1] if snapshots else -1
-    deltas = read_batches(spark, paths["frontier"], FRONTIER, before=batch_id).where(F.col("b") > F.lit(since))
-    if snapshots:
-        snap = spark.read.schema(FRONTIER).parquet(batch_folder(paths["frontier_full"], since))
-        deltas = deltas.unionByName(snap.withColumn("b", F.lit(since).cast("bigint")))
-    return deltas.groupBy("part_id").agg(
-        F.max_by("last_seq", "b").alias("last_seq"), F.max_by("stock", "b").alias("stock")
+def _receipt_events(decisions: DataFrame) -> DataFrame:
+    """Receipts from the decisions of the order stream; one that was taken back has no quantity."""
+    nothing = {"unit_price": "decimal(10,2)", "total_price": "decimal(10,2)", "sale_date": "date"}
+    taken_back = (F.col("effect") == "ignored") & F.col("order_part_id").isNotNull()
+    return decisions.where((F.col("restocked") > 0) | taken_back).select(
+        "seq",
+        "received_at",
+        key("order_part_id").alias("part_id"),
+        F.col("restocked").alias("quantity"),
+        *(F.lit(None).cast(kind).alias(name) for name, kind in nothing.items()),
+        F.lit(False).alias("invalid"),
+        F.lit(RECEIPT).alias("kind"),
+        F.col("version").alias("edition"),
     )
 
 
-def _candidates(decided: DataFrame) -> DataFrame:
-    """Decisions that went through the stock scan (valid requests of known parts)."""
-    return decided.where(F.col("reason").isNull() | (F.col("reason") == "insufficient_stock"))
-
-
-def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
-    """Admit one micro-batch of sale requests against the stored state."""
-    spark = batch.sparkSession
-    paths = _paths(state)
-    if complete(spark, batch_folder(paths["frontier"], batch_id)):
-        return
-    opening = spark.read.schema(OPENING).parquet(paths["opening"])
-    prepared = (
-        admission.prepare_requests(batch)
-        .join(opening, F.col("part_id") == F.col("part_key"), "left")
-        .withColumn("found", F.col("part_key").isNotNull())
-        .drop("part_key")
-    )
-    firsts = prepared.where(~F.col("invalid") & F.col("found")).groupBy("part_id").agg(F.min("seq").alias("first_new"))
-    # Only the parts of this batch need their frontier.
-    frontier = _frontier(spark, paths, batch_id).join(firsts.select("part_id"), "part_id", "left_semi")
-    late = firsts.join(frontier, "part_id").where(F.col("first_new") < F.col("last_seq")).select("part_id", "first_new")
-    earlier = any(i < batch_id for i in committed_batches(spark, paths["frontier"]))
-    if not earlier or late.isEmpty():
-        # Everything arrived in order (or this is the first batch): no history is read.
-        history = spark.createDataFrame([], T.StructType(DECIDED.fields + [T.StructField("first_new", T.LongType())]))
-    else:
-        history = latest_per_seq(
-            read_batches(spark, paths["decisions"], DECIDED, before=batch_id).join(late.select("part_id"), "part_id", "left_semi")
-        )
-        history = _candidates(history).join(late, "part_id")
-    stock_at_late = (
-        history.where(F.col("seq") < F.col("first_new"))
-        .groupBy("part_id")
-        .agg(F.max_by("stock_after", "seq").alias("late_opening"))
+def _micros(time: str) -> Column:
+    """A zone-less timestamp as a number, with no time zone involved."""
+    minutes = F.unix_date(F.to_date(time)).cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
+    return minutes * 60_000_000 + (F.expr(f"extract(SECOND FROM {time})") * 1_000_000).cast("long")
+
+
+def decide_stream(events: DataFrame, opening: DataFrame) -> DataFrame:
+    """The decisions on a stream of events, given ``part_key, opening``."""
+    route = F.coalesce("part_id", F.concat(F.lit("~"), F.pmod("seq", F.lit(SPREAD)).cast("string")))
+    placed = events.join(opening, F.col("part_id") == F.col("part_key"), "left").drop("part_key").withColumn("route", route)
+    columns = [
+        F.col("kind"),
+        F.col("seq"),
+        _micros("received_at").alias("received"),
+        F.coalesce(F.col("quantity").cast("long"), F.lit(0)).alias("quantity"),
+        (~F.col("invalid")).alias("valid"),
+        F.col("edition"),
+        F.col("opening"),
+        F.col("part_id").isNotNull().alias("named"),
+    ]
+    added = "fresh int, sold int, version long, accepted boolean, stock_before long"
+    found = with_state(placed, "route", columns, StockKeeper(), added)
+    before = F.when(~F.col("invalid") & F.col("opening").isNotNull(), F.col("stock_before")).cast("int")
+    accepted = F.coalesce("accepted", F.lit(False))
+    reason = (
+        F.when(F.col("invalid"), F.lit("invalid"))
+        .when(F.col("opening").isNull(), F.lit("part_not_found"))
+        .when(~accepted, F.lit("insufficient_stock"))
     )
-    redo_old = history.where(F.col("seq") > F.col("first_new")).drop("first_new")
-    redo = redo_old.select(
+    moved = F.when(~accepted, F.lit(0)).when(F.col("kind") == SALE, -F.col("quantity")).otherwise(F.col("quantity"))
+    outcome = F.when(F.col("kind") == RECEIPT, F.lit("received")).when(accepted, F.lit("accepted")).otherwise(F.lit("refused"))
+    return found.select(
+        "kind",
         "seq",
         "received_at",
         "part_id",
@@ -137,66 +206,59 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
         "unit_price",
         "total_price",
         "sale_date",
-        F.lit(False).alias("invalid"),
-        F.lit(True).alias("found"),
-    )
-    # Opening stock per part for this batch: before the late request, after
-    # the frontier, or the catalog snapshot for a part seen for the first time.
-    start = (
-        firsts.join(late.select("part_id", F.lit(True).alias("is_late")), "part_id", "left")
-        .join(stock_at_late, "part_id", "left")
-        .join(frontier, "part_id", "left")
-        .join(opening, F.col("part_id") == F.col("part_key"), "left")
-        .select(
-            "part_id",
-            F.when(F.col("is_late"), F.coalesce("late_opening", "opening"))
-            .otherwise(F.coalesce("stock", "opening"))
-            .alias("batch_opening"),
-        )
+        accepted.alias("accepted"),
+        reason.alias("reason"),
+        F.when(reason == "insufficient_stock", before).alias("available"),
+        before.alias("stock_before"),
+        (before + moved).cast("int").alias("stock_after"),
+        "fresh",
+        "sold",
+        "version",
+        outcome.alias("outcome"),
     )
-    todo = prepared.select(*redo.columns).unionByName(redo).join(start, "part_id", "left").withColumnRenamed(
-        "batch_opening", "opening"
-    )
-    decided_path = batch_folder(paths["decisions"], batch_id)
-    write_once(admission.scan(admission.route(todo)), decided_path)
-    decided = spark.read.schema(DECIDED).parquet(decided_path)
-
-    deltas = decided.withColumn("sign", F.lit(1)).unionByName(redo_old.select(*DECIDED.fieldNames()).withColumn("sign", F.lit(-1)))
-    write_once(deltas, batch_folder(paths["deltas"], batch_id))
-
-    moved = _candidates(decided).groupBy("part_id").agg(
-        F.max("seq").alias("last_seq"), F.max_by("stock_after", "seq").alias("stock")
-    )
-    if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-        full = _frontier(spark, paths, batch_id).join(moved.select("part_id"), "part_id", "left_anti").unionByName(moved)
-        write_once(full, batch_folder(paths["frontier_full"], batch_id))
-    # The delta is written last: its commit marks the whole batch as done.
-    write_once(moved, batch_folder(paths["frontier"], batch_id))
 
 
 def start_stock_stream(
     spark: SparkSession,
     source: str,
     parts: DataFrame,
-    state: str,
-    checkpoint: str,
+    folder: str,
+    receipts: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start admitting the sale request files at ``source``; state and progress are kept under the given folders."""
-    write_once(admission.opening_stock(parts).select("part_key", F.col("opening").cast("int").alias("opening")), _paths(state)["opening"])
-    stream = source_stream(spark, source, SALE_REQUESTS, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, state)).option(
-        "checkpointLocation", checkpoint
+    """Decide the sale request files at ``source`` and add the decisions to the table ``folder/decisions``.
+
+    ``receipts`` is the decision table of an order stream; what it receives can
+    be sold at once.  Stock opens as ``parts`` says when the stream first starts.
+    """
+    stock = admission.opening_stock(parts).select("part_key", F.col("opening").cast("int").alias("opening"))
+    events = _sale_events(source_stream(spark, source, SALE_REQUESTS, max_files_per_trigger))
+    if receipts:
+        schema = spark.read.parquet(receipts).schema
+        events = events.unionByName(_receipt_events(source_stream(spark, receipts, schema, max_files_per_trigger)))
+    decided = decide_stream(events, snapshot(stock, f"{folder}/opening"))
+    return start_table(decided, f"{folder}/decisions", f"{folder}/checkpoint", "outcome", available_now)
+
+
+def decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """What holds now for each sale request that the stream has seen."""
+    return newest(spark.read.parquet(f"{folder}/decisions").where(F.col("kind") == SALE), "seq")
+
+
+def live_stock(spark: SparkSession, folder: str, parts: DataFrame) -> DataFrame:
+    """``part_id, current_stock, units_sold, units_received, refused`` for each part of the catalog."""
+    seen = newest(spark.read.parquet(f"{folder}/decisions").where("reason is null or reason = 'insufficient_stock'"), "kind", "seq")
+    total = lambda value, when: F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast("long")
+    moved = seen.groupBy(F.col("part_id").alias("_key")).agg(
+        total(F.col("quantity"), F.col("outcome") == "accepted").alias("units_sold"),
+        total(F.col("quantity"), F.col("outcome") == "received").alias("units_received"),
+        total(F.lit(1), F.col("outcome") == "refused").alias("refused"),
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def current_decisions(spark: SparkSession, state: str, sales: DataFrame) -> DataFrame:
-    """The newest decision of every request seen so far, with sale ids as ``record_sales`` assigns them."""
-    latest = latest_per_seq(read_batches(spark, _paths(state)["decisions"], DECIDED))
-    return admission.assign_sale_ids(latest, sales)
+    counts = ["units_sold", "units_received", "refused"]
+    joined = parts.select("part_id", "current_stock").join(moved, key("part_id") == F.col("_key"), "left").fillna(0, counts)
+    stock = (F.col("current_stock") - F.col("units_sold") + F.col("units_received")).cast("long")
+    return joined.select("part_id", stock.alias("current_stock"), *counts)
 
 
 def critical_crossings(decided: DataFrame) -> DataFrame:
@@ -206,64 +268,52 @@ def critical_crossings(decided: DataFrame) -> DataFrame:
     ).select("seq", "part_id", "received_at", "stock_before", "stock_after")
 
 
-def start_revenue_stream(spark: SparkSession, state: str, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Running revenue, units and transactions per sale date from the signed decision changes."""
-    deltas = spark.readStream.schema(DELTA).option("recursiveFileLookup", "true").parquet(_paths(state)["deltas"])
-    sign = F.col("sign")
-    totals = deltas.where(F.col("accepted")).groupBy("sale_date").agg(
-        F.sum(sign * F.col("total_price")).cast("decimal(38,2)").alias("revenue"),
-        F.sum(sign * F.col("quantity")).cast("bigint").alias("units"),
-        F.sum(sign).cast("bigint").alias("transactions"),
-    )
-    return _complete_table(totals, output, checkpoint, available_now)
+def _decision_stream(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{folder}/decisions"
+    return source_stream(spark, path, spark.read.parquet(path).schema)
 
 
-def start_monitor_stream(spark: SparkSession, state: str, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Hourly counts of requests by outcome, by ``received_at``, from the signed decision changes."""
-    deltas = spark.readStream.schema(DELTA).option("recursiveFileLookup", "true").parquet(_paths(state)["deltas"])
-    sign = F.col("sign")
-
-    def count_if(cond):
-        return F.coalesce(F.sum(F.when(cond, sign)), F.lit(0)).cast("bigint")
-
-    counts = deltas.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
-        F.sum(sign).cast("bigint").alias("requests"),
-        count_if(F.col("accepted")).alias("accepted"),
-        count_if(F.col("reason") == "invalid").alias("invalid"),
-        count_if(F.col("reason") == "part_not_found").alias("part_not_found"),
-        count_if(F.col("reason") == "insufficient_stock").alias("insufficient_stock"),
-    ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "requests", "accepted", "invalid", "part_not_found", "insufficient_stock")
-    return _complete_table(counts, output, checkpoint, available_now)
+def _start_totals(totals: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Store the totals that a batch changed.  A batch that runs again writes the same folder again."""
+    write = lambda changed, batch: changed.write.mode("overwrite").parquet(f"{path}/version={batch}")
+    writer = totals.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
-def _complete_table(agg: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Keep the aggregate's full, current result as a new table version per batch."""
-    writer = (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, bid: write_once(df, batch_folder(output, bid)))
-        .option("checkpointLocation", checkpoint)
+def start_revenue_stream(spark: SparkSession, folder: str, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Running revenue, units and transactions per sale date, from the decisions of the stock stream at ``folder``."""
+    sold = F.col("sold")
+    totals = _decision_stream(spark, folder).where("sold <> 0").groupBy("sale_date").agg(
+        F.sum(sold * F.col("total_price")).cast("decimal(38,2)").alias("revenue"),
+        F.sum(sold * F.col("quantity")).cast("bigint").alias("units"),
+        F.sum(sold).cast("bigint").alias("transactions"),
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start_totals(totals, path, checkpoint, available_now)
+
+
+def start_monitor_stream(spark: SparkSession, folder: str, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Hourly counts of sale requests by outcome and ``received_at``, from the decisions of the stock stream at ``folder``."""
+    count = lambda value, when=F.lit(True): F.sum(F.when(when, value).otherwise(0)).cast("bigint")
+    in_hand = F.coalesce(F.col("reason") == "insufficient_stock", F.col("reason").isNull())
+    requests = _decision_stream(spark, folder).where(F.col("kind") == SALE)
+    counts = requests.groupBy(F.window("received_at", "1 hour").alias("hour")).agg(
+        count(F.col("fresh")).alias("requests"),
+        count(F.col("sold")).alias("accepted"),
+        count(F.col("fresh"), F.coalesce(F.col("reason") == "invalid", F.lit(False))).alias("invalid"),
+        count(F.col("fresh"), F.coalesce(F.col("reason") == "part_not_found", F.lit(False))).alias("part_not_found"),
+        count(F.col("fresh") - F.col("sold"), in_hand).alias("insufficient_stock"),
+    )
+    start = F.col("hour.start").cast("timestamp_ntz").alias("window_start")
+    return _start_totals(counts.select(start, *counts.columns[1:]), path, checkpoint, available_now)
 
 
-def latest_table(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    """The newest committed version written by a complete-mode stream (empty before the first)."""
-    ids = committed_batches(spark, output)
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_folder(output, ids[-1]))
+DAILY_REVENUE = "sale_date date, revenue decimal(38,2), units long, transactions long"
+MONITOR = "window_start timestamp_ntz, requests long, accepted long, invalid long, part_not_found long, insufficient_stock long"
 
 
-DAILY_REVENUE = T.StructType(
-    [
-        T.StructField("sale_date", T.DateType()),
-        T.StructField("revenue", T.DecimalType(38, 2)),
-        T.StructField("units", T.LongType()),
-        T.StructField("transactions", T.LongType()),
-    ]
-)
-MONITOR = T.StructType(
-    [T.StructField("window_start", T.TimestampNTZType())]
-    + [T.StructField(c, T.LongType()) for c in ("requests", "accepted", "invalid", "part_not_found", "insufficient_stock")]
-)
+def current_totals(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The totals that hold now; the first of ``columns`` is their key.  There are none before the first batch."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], columns)
+    return newest(spark.read.schema(f"{columns}, version long").parquet(path), columns.split()[0]).drop("version")

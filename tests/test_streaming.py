@@ -40,39 +40,43 @@ def _run(query):
 
 
 @pytest.fixture()
-def folders(tmp_path):
-    made = {}
-    for name in ("source", "state", "checkpoint", "revenue", "revenue_ck", "monitor", "monitor_ck"):
-        made[name] = str(tmp_path / name)
-    os.makedirs(made["source"])
-    return made
+def source(tmp_path):
+    """A folder for arriving files, by name."""
 
+    def make(name):
+        os.makedirs(tmp_path / name)
+        return str(tmp_path / name)
 
-def test_stock_stream_equals_batch_across_restart(spark, sf001, folders):
-    shop = load_shop(spark, sf001)
-    paths = split_log(spark, sf001, "sale_requests", folders["source"])
+    return make
+
+
+def test_stock_stream_equals_batch_across_restart(spark, sf0001, source, tmp_path):
+    shop, folder = load_shop(spark, sf0001), str(tmp_path / "stock")
+    requests = source("requests")
+    start = lambda files: _run(stock.start_stock_stream(spark, requests, shop.parts, folder, max_files_per_trigger=files))
+    revenue = lambda: _run(stock.start_revenue_stream(spark, folder, f"{folder}/revenue", f"{folder}/revenue-checkpoint"))
+    paths = split_log(spark, sf0001, "sale_requests", requests)
     _arrive(paths, [3, 0])
-    _run(stock.start_stock_stream(spark, folders["source"], shop.parts, folders["state"], folders["checkpoint"], max_files_per_trigger=1))
-    _run(stock.start_revenue_stream(spark, folders["state"], folders["revenue"], folders["revenue_ck"]))
+    start(1)
+    revenue()
     # The stream stops; more files arrive; it restarts from its checkpoint.
     _arrive(paths, [4, 1, 2])
-    _run(stock.start_stock_stream(spark, folders["source"], shop.parts, folders["state"], folders["checkpoint"], max_files_per_trigger=2))
-    _run(stock.start_revenue_stream(spark, folders["state"], folders["revenue"], folders["revenue_ck"]))
-    _run(stock.start_monitor_stream(spark, folders["state"], folders["monitor"], folders["monitor_ck"]))
+    start(2)
+    revenue()
+    _run(stock.start_monitor_stream(spark, folder, f"{folder}/monitor", f"{folder}/monitor-checkpoint"))
 
-    streamed = admission.decisions(stock.current_decisions(spark, folders["state"], shop.sales))
-    batch = jobs.record_sales(spark, sf001)
-    assert rows_of_spark(streamed) == rows_of_spark(batch)
+    streamed = admission.decisions(admission.assign_sale_ids(stock.decisions(spark, folder), shop.sales))
+    assert rows_of_spark(streamed) == rows_of_spark(jobs.record_sales(spark, sf0001))
 
-    record = admission.record_sales(read_table(spark, sf001, "sale_requests"), shop.parts, shop.sales)
+    record = admission.record_sales(read_table(spark, sf0001, "sale_requests"), shop.parts, shop.sales)
     accepted = record.where("accepted").groupBy("sale_date").agg(
         {"total_price": "sum", "quantity": "sum", "seq": "count"}
     )
-    revenue = stock.latest_table(spark, folders["revenue"], stock.DAILY_REVENUE).where("transactions > 0")
+    found = stock.current_totals(spark, f"{folder}/revenue", stock.DAILY_REVENUE).where("transactions > 0")
     want = rows_of_spark(accepted.select("sale_date", "sum(total_price)", "sum(quantity)", "count(seq)"))
-    assert same_multiset(rows_of_spark(revenue), want)
+    assert same_multiset(rows_of_spark(found), want)
 
-    monitor = stock.latest_table(spark, folders["monitor"], stock.MONITOR).where("requests > 0")
+    monitor = stock.current_totals(spark, f"{folder}/monitor", stock.MONITOR)
     hourly = record.groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start")).agg(
         F.count(F.lit(1)),
         F.count(F.when(F.col("accepted"), 1)),
@@ -82,6 +86,59 @@ def test_stock_stream_equals_batch_across_restart(spark, sf001, folders):
     )
     assert same_multiset(rows_of_spark(monitor), rows_of_spark(hourly))
 
+    # A start without new files adds nothing, and neither do totals.
+    before = spark.read.parquet(f"{folder}/decisions").count()
+    start(1)
+    revenue()
+    assert spark.read.parquet(f"{folder}/decisions").count() == before
+    assert same_multiset(rows_of_spark(stock.current_totals(spark, f"{folder}/revenue", stock.DAILY_REVENUE).where("transactions > 0")), want)
+
+
+def live_stock_one_by_one(parts, requests, receipts):
+    """Sales and receipts of each part, one at a time; ``receipts`` are ``(seq, received_at, part, units)``."""
+    k = lambda v: None if v is None else v.strip(" ").upper()
+    events = {k(p["part_id"]): [] for p in parts}
+    for kind, log in ((0, receipts), (1, requests)):
+        latest = {}
+        for event in sorted(log, key=lambda e: e[0]):
+            if (part := k(event[2])) in events:
+                latest[part] = max(latest.get(part, event[1]), event[1])
+                events[part].append((latest[part], kind, event[0], event[3]))
+    found = []
+    for p in parts:
+        left, sold, received, refused = p["current_stock"], 0, 0, 0
+        for _, kind, _, units in sorted(events[k(p["part_id"])], key=lambda e: e[:3]):
+            if kind == 0:
+                left, received = left + units, received + units
+            elif units is not None and units <= left:
+                left, sold = left - units, sold + units
+            elif units is not None:
+                refused += 1
+        found.append((p["part_id"], left, sold, received, refused))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("orders_arrive, sales_arrive", [([[0, 1, 2, 3, 4]], [[0, 1, 2, 3, 4]]), ([[4, 1], [0], [3, 2]], [[3], [0, 4], [2, 1]])])
+def test_live_stock_sells_deliveries_whatever_arrives_first(spark, sf0001, source, tmp_path, orders_arrive, sales_arrive):
+    shop, folder = load_shop(spark, sf0001), str(tmp_path / "live")
+    sales, orders = source("sales"), source("orders")
+    sale_files, order_files = split_log(spark, sf0001, "sale_requests", sales), split_log(spark, sf0001, "order_requests", orders)
+    for new_orders, new_sales in zip(orders_arrive, sales_arrive):
+        _arrive(order_files, new_orders)
+        _arrive(sale_files, new_sales)
+        _run(logs.start_order_stream(spark, orders, shop.orders, f"{folder}/orders"))
+        _run(stock.start_stock_stream(spark, sales, shop.parts, folder, receipts=f"{folder}/orders/decisions"))
+
+    decided = order_log.decide(read_table(spark, sf0001, "order_requests"), shop.orders).where("restocked > 0")
+    receipts = [tuple(r) for r in decided.select("seq", "received_at", "order_part_id", "restocked").collect()]
+    prepared = admission.prepare_requests(read_table(spark, sf0001, "sale_requests"))
+    # An invalid request asks for nothing, but its time counts.
+    asked = F.when(~F.col("invalid"), F.col("quantity"))
+    requests = [tuple(r) for r in prepared.select("seq", "received_at", "part_id", asked).collect()]
+    want = live_stock_one_by_one([r.asDict() for r in shop.parts.collect()], requests, receipts)
+    assert sorted(rows_of_spark(stock.live_stock(spark, folder, shop.parts))) == want
+    assert any(received for _, _, _, received, _ in want)
+
 
 def test_critical_crossings_follow_decisions(spark, sf001):
     record = admission.record_sales(
@@ -91,50 +148,29 @@ def test_critical_crossings_follow_decisions(spark, sf001):
     assert rows and all(r.stock_before > 2 >= r.stock_after for r in rows)
 
 
-def test_order_stream_equals_batch_across_restart(spark, sf001, folders):
-    shop = load_shop(spark, sf001)
-    paths = split_log(spark, sf001, "order_requests", folders["source"])
-    _arrive(paths, [2, 4])
-    _run(logs.order_stream(spark, folders["source"], shop.orders, folders["state"], folders["checkpoint"], max_files_per_trigger=1))
-    _arrive(paths, [0, 3, 1])
-    _run(logs.order_stream(spark, folders["source"], shop.orders, folders["state"], folders["checkpoint"], max_files_per_trigger=1))
-    streamed = order_log.outcomes(logs.order_decisions(spark, folders["state"], shop.orders))
-    assert rows_of_spark(streamed) == rows_of_spark(jobs.apply_order_requests(spark, sf001))
-
-
-def test_catalog_stream_equals_batch(spark, sf001, folders):
-    shop = load_shop(spark, sf001)
-    paths = split_log(spark, sf001, "part_requests", folders["source"])
-    _arrive(paths, [1, 4, 0, 3, 2])
-    _run(
-        logs.part_stream(
-            spark, folders["source"], shop.parts, shop.vendors, shop.sales, shop.orders, folders["state"], folders["checkpoint"],
-            max_files_per_trigger=2,
-        )
-    )
-    decided = logs.part_decisions(spark, folders["state"], shop.parts, shop.vendors, shop.sales, shop.orders)
-    streamed = part_log.parts_after(shop.parts, decided, jobs.NOW)
+def test_order_stream_equals_batch_across_restart(spark, sf001, source, tmp_path):
+    shop, folder, requests = load_shop(spark, sf001), str(tmp_path / "orders"), source("requests")
+    paths = split_log(spark, sf001, "order_requests", requests)
+    for files in ([2, 4], [0, 3, 1]):
+        _arrive(paths, files)
+        _run(logs.start_order_stream(spark, requests, shop.orders, folder, max_files_per_trigger=1))
+    assert rows_of_spark(order_log.outcomes(logs.decisions(spark, folder))) == rows_of_spark(jobs.apply_order_requests(spark, sf001))
+
+
+def test_catalog_stream_equals_batch(spark, sf001, source, tmp_path):
+    shop, folder, requests = load_shop(spark, sf001), str(tmp_path / "parts"), source("requests")
+    _arrive(split_log(spark, sf001, "part_requests", requests), [1, 4, 0, 3, 2])
+    _run(logs.start_part_stream(spark, requests, shop.parts, shop.vendors, shop.sales, shop.orders, folder, max_files_per_trigger=2))
+    streamed = part_log.parts_after(shop.parts, logs.decisions(spark, folder), jobs.NOW)
     assert same_multiset(rows_of_spark(streamed), rows_of_spark(jobs.parts_after_requests(spark, sf001)))
 
 
-def test_streams_survive_reverse_arrival_and_compaction(spark, sf001, folders, monkeypatch, tmp_path):
-    """Twelve files arrive newest first, one per batch, with frontiers compacted every other batch."""
-    monkeypatch.setattr(stock, "COMPACT_EVERY", 2)
-    monkeypatch.setattr(logs, "COMPACT_EVERY", 2)
-    shop = load_shop(spark, sf001)
-
-    paths = split_log(spark, sf001, "sale_requests", folders["source"], files=12)
-    _arrive(paths, range(11, 5, -1))
-    _run(stock.start_stock_stream(spark, folders["source"], shop.parts, folders["state"], folders["checkpoint"], max_files_per_trigger=1))
-    _arrive(paths, range(5, -1, -1))
-    _run(stock.start_stock_stream(spark, folders["source"], shop.parts, folders["state"], folders["checkpoint"], max_files_per_trigger=1))
-    streamed = admission.decisions(stock.current_decisions(spark, folders["state"], shop.sales))
-    assert rows_of_spark(streamed) == rows_of_spark(jobs.record_sales(spark, sf001))
-
-    source, state, checkpoint = (str(tmp_path / n) for n in ("order_source", "order_state", "order_checkpoint"))
-    os.makedirs(source)
-    paths = split_log(spark, sf001, "order_requests", source, files=12)
-    _arrive(paths, range(11, -1, -1))
-    _run(logs.order_stream(spark, source, shop.orders, state, checkpoint, max_files_per_trigger=1))
-    streamed = order_log.outcomes(logs.order_decisions(spark, state, shop.orders))
-    assert rows_of_spark(streamed) == rows_of_spark(jobs.apply_order_requests(spark, sf001))
+def test_late_event_changes_later_decisions():
+    event = lambda kind, seq, received, quantity: stock.Event(kind, seq, received, quantity, True, 0, "")
+    sales = [event(stock.SALE, 1, 10, 4), event(stock.SALE, 2, 30, 3), event(stock.SALE, 3, 20, 1)]
+    placed, _ = stock.in_turn(sales, (0, 0))
+    assert [e.accepted for e in stock.admit(placed, 5)[0]] == [True, False, True]
+    # The clock of request 3 runs late; it still follows request 2, and so follows the receipt at 30.
+    placed, _ = stock.in_turn([*sales, event(stock.RECEIPT, 9, 30, 5)], (0, 0))
+    assert [(e.kind, e.seq) for _, e in placed] == [(1, 1), (0, 9), (1, 2), (1, 3)]
+    assert stock.admit(placed, 5)[1] == 2
