@@ -17,17 +17,20 @@ from sparestock.functions.columns import as_date, key, month_bounds
 from sparestock.operators import (
     admission,
     analytics,
+    backtest,
     catalog,
     demand,
     ledgers,
     order_log,
+    part_history,
     part_log,
     replenish,
     reports,
     vendor_log,
 )
+from sparestock.sources import ledger as ledgers_by_date
 from sparestock.sources.ledger import add_sales
-from sparestock.sources.tables import Shop, load_shop, materialize, read_table, stored, write_table
+from sparestock.sources.tables import Shop, load_shop, materialize, new_scratch_path, read_table, stored, write_table
 from sparestock.streaming.common import complete, write_once
 
 # Default business day and clock of the jobs.
@@ -227,7 +230,7 @@ def _sale_decisions(spark: SparkSession, location: str) -> tuple[DataFrame, Shop
     return admission.decide(read_table(spark, location, "sale_requests"), shop.parts), shop
 
 
-def record_sales(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def record_sales(spark: SparkSession, location: str, output: str | None = None, ledger: str | None = None) -> DataFrame:
     """Admit the sale request log.
 
     With ``output``, writes ``decided``, ``quarantine`` (rejected requests),
@@ -235,21 +238,54 @@ def record_sales(spark: SparkSession, location: str, output: str | None = None)
     together with the stored ledger) and ``shop_parts`` (stock after the
     sales) under it.  A repeated run goes on where the last one stopped, and
     adds no sale twice.
+
+    ``ledger`` names a ledger stored by sale date, which also gets the new
+    sales.  Its ids count as taken, so one log after another can be added.
     """
     shop = load_shop(spark, location)
     requests = read_table(spark, location, "sale_requests")
+    known = shop.sales if ledger is None else shop.sales.unionByName(ledgers_by_date.read_ledger(spark, ledger))
     if output is None:
-        return admission.decisions(admission.record_sales(requests, shop.parts, shop.sales))
+        if ledger is not None:
+            raise ValueError("a ledger needs an output, which remembers the decisions that were added")
+        return admission.decisions(admission.record_sales(requests, shop.parts, known))
     if not complete(spark, f"{output}/decided"):
-        write_once(admission.record_sales(requests, shop.parts, shop.sales), f"{output}/decided")
+        write_once(admission.record_sales(requests, shop.parts, known), f"{output}/decided")
     kept = spark.read.parquet(f"{output}/decided")
     write_once(kept.where(~F.col("accepted")), f"{output}/quarantine")
     add_sales(admission.new_sales(kept), f"{output}/new_sales", "requests")
+    if ledger is not None:
+        ledgers_by_date.add_missing(admission.new_sales(kept), ledger)
     stock = admission.stock_after_sales(shop.parts, kept, NOW)
     write_once(_replace_stock(shop.parts, stock), f"{output}/shop_parts")
     return admission.decisions(kept)
 
 
+def load_sales_extract(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Load the raw sales extract into the ledger ``output/ledger``, stored by sale date: each sale once, known parts only.
+
+    Loading an extract again adds nothing.  Sales of unknown parts go to ``output/quarantine``.
+    """
+    shop, output = load_shop(spark, location), output or new_scratch_path(spark, "sales-ledger")
+    return ledgers_by_date.load_extract(shop.sales, shop.parts, f"{output}/ledger", f"{output}/quarantine")
+
+
+def refresh_day_totals(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Stored sales totals per day, first over the sales extract, then with the accepted sale requests in it.
+
+    ``output`` keeps the ledger and the totals; only days that gained sales are summed again.
+    """
+    shop, output = load_shop(spark, location), output or new_scratch_path(spark, "day-totals")
+    ledger, totals = f"{output}/ledger", f"{output}/totals"
+    if not complete(spark, f"{output}/recorded"):
+        ledgers_by_date.add_missing(shop.sales, ledger)
+        ledgers_by_date.refresh_day_totals(spark, ledger, totals)
+        record = admission.record_sales(read_table(spark, location, "sale_requests"), shop.parts, shop.sales)
+        write_once(admission.new_sales(record), f"{output}/recorded")
+    ledgers_by_date.add_missing(spark.read.parquet(f"{output}/recorded"), ledger)
+    return ledgers_by_date.refresh_day_totals(spark, ledger, totals)
+
+
 def _replace_stock(parts: DataFrame, stock: DataFrame) -> DataFrame:
     fresh = stock.withColumnRenamed("current_stock", "_stock").withColumnRenamed("updated_at", "_updated")
     joined = parts.join(fresh, "part_id", "left")
@@ -361,6 +397,20 @@ def parts_after_requests(spark: SparkSession, location: str, now=NOW) -> DataFra
     return part_log.parts_after(shop.parts, decided, now)
 
 
+def catalog_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of every catalog part, with the requests and times that began and ended it."""
+    decided, shop = _part_decisions(spark, location)
+    return part_history.catalog_history(shop.parts, decided)
+
+
+def replenishment_backtest(
+    spark: SparkSession, location: str, start=dt.date(2026, 1, 1), end=dt.date(2026, 6, 30), lead_days: int = 7
+) -> DataFrame:
+    """The shop's reorder rule tested on past sales, with and without counting open orders."""
+    shop = load_shop(spark, location)
+    return backtest.replenishment_backtest(shop.sales, shop.parts, start, end, lead_days)
+
+
 def bulk_load(spark: SparkSession, location: str, now=NOW, output: str | None = None) -> DataFrame:
     """Bulk-append the part inserts of the request log; with ``output``, writes the catalog and quarantine."""
     shop = load_shop(spark, location)
