@@ -7,6 +7,9 @@ before the next one reads it.  The last one returns token ids.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +27,30 @@ def document_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), from_text)
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+COLUMNS = {"doc_id", "text", "lang", "source", "n_chars"}
+
+
+def with_other_columns(stage: Stage) -> Stage:
+    """Let a stage carry all further columns along under names that no operator uses."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        own = {name: f"own {name}" for name in docs.columns if name not in COLUMNS}
+        result = stage(spark, docs.withColumnsRenamed(own), sf_dir)
+        return result.withColumnsRenamed({hidden: name for name, hidden in own.items()})
+
+    return run_stage
+
+
+@with_other_columns
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents."""
     model = learn_severity(docs, read(spark, sf_dir, "labels"))
     return rate_toxicity(docs, model).where("not toxic").select(*docs.columns)
 
 
+@with_other_columns
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that ten documents or more share, and set ``n_chars`` anew where some went.
 
@@ -42,19 +63,24 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return left.withColumn("n_chars", n_chars).select(*docs.columns)
 
 
+@with_other_columns
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one row of each document."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("key", document_key())
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    dropped = groups.where("not kept").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(dropped, "key", "left_anti").dropDuplicates(["key"]).select(*docs.columns)
 
 
+@with_other_columns
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the target weight of its source asks for, to the nearest whole copy."""
+    keyed = docs.withColumn("key", document_key())
     copies = F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")
-    mixed = mix_sources(docs).where("taken > 0").select("doc_id", copies).where("copies > 0")
-    once = mixed.groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    mixed = mix_sources(keyed.select(F.col("key").alias("doc_id"), "text", "source")).where("taken > 0")
+    once = mixed.select(F.col("doc_id").alias("key"), copies).where("copies > 0").groupBy("key").agg(F.max("copies").alias("copies"))
     repeated = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.join(once, "doc_id").withColumn("copies", repeated).select(*docs.columns)
+    return keyed.join(once, "key").withColumn("copies", repeated).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
