@@ -123,7 +123,10 @@ def learn_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     toxic = np.array([row.label == 1 for row in sample], dtype=bool)
     if not toxic.any():
         return fit_severity([], np.zeros(0, np.int64))
-    telling = telling_features(list(term_features([row.text for row in sample])), toxic)
+    # A few texts at a time, as the hashes of words take many times the space of the features.
+    texts = [row.text for row in sample]
+    features = [own for start in range(0, len(texts), 256) for own in term_features(texts[start : start + 256])]
+    telling = telling_features(features, toxic)
     return fit_severity(telling, severity_grades(telling, toxic))
 
 
