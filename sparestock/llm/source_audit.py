@@ -11,8 +11,9 @@ between these bounds are counted document by document.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,39 +27,84 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # Shares are parts of this number, and every term is counted so many times more than it occurs.
 WHOLE = 1_000_000_000
 EXTRA = 5
+# Chunks that a task counts before it hands them on.
+HELD_CHUNKS = 1 << 19
 # Terms and sources whose shares are compared in one task.
 BUCKET_TERMS = 4096
 BLOCK_SOURCES = 256
 
 
-def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tallied(held: dict[tuple[str, str], Counter]) -> pa.RecordBatch:
+    groups, sizes = list(held), [len(own) for own in held.values()]
+    of = pa.array(np.repeat(np.arange(len(groups)), sizes))
+    names = [pa.array([group[i] for group in groups], pa.string()).take(of) for i in (0, 1)]
+    chunks = pa.array(chain.from_iterable(held.values()), pa.binary(), size=sum(sizes))
+    times = pa.array(chain.from_iterable(own.values() for own in held.values()), pa.int64(), size=sum(sizes))
+    return pa.RecordBatch.from_arrays([*names, chunks, times], ["lang", "source", "chunk", "times"])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("text", F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
+
+
+def chunk_times(docs: DataFrame) -> DataFrame:
+    """``lang, source, chunk, times``: how often each source has each chunk, in lower case (A-Z only).  A chunk may have several rows."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = defaultdict(Counter), 0
+        for batch in batches:
+            for lang, source, text in zip(*(batch.column(name).to_pylist() for name in ("lang", "source", "text"))):
+                own = held[lang, source]
+                size -= len(own)
+                own.update(text.lower().split())
+                size += len(own)
+                if size > HELD_CHUNKS:
+                    yield _tallied(held)
+                    held, size = defaultdict(Counter), 0
+        if held:
+            yield _tallied(held)
+
+    counted = _texts(docs.select("lang", "source", "text")).mapInArrow(tally, "lang string, source string, chunk binary, times long")
+    return counted.withColumn("chunk", F.col("chunk").cast("string"))
+
+
+def chunk_documents(docs: DataFrame) -> DataFrame:
+    """``lang, chunk, documents``: how many documents of each language hold each chunk."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = defaultdict(Counter)
+        for batch in batches:
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+                held[lang, ""].update(set(text.lower().split()))
+            if sum(map(len, held.values())) > HELD_CHUNKS:
+                yield _tallied(held)
+                held = defaultdict(Counter)
+        if held:
+            yield _tallied(held)
+
+    counted = _texts(docs.select("lang", "text")).mapInArrow(tally, "lang string, source string, chunk binary, times long")
+    return counted.groupBy("lang", F.col("chunk").cast("string").alias("chunk")).agg(F.sum("times").alias("documents"))
+
+
+def _chunks_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for first in range(0, whole.num_rows, 256):
             batch = whole.slice(first, 256)
-            rows, chunks, times = [], [], []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                found = Counter(text.lower().split())
-                rows.append(np.full(len(found), row))
-                chunks += found
-                times += found.values()
-            of = pa.array(np.concatenate(rows).astype(np.int64))
-            others = [batch.column(name).take(of) for name in ("row", "lang", "source")]
-            yield pa.RecordBatch.from_arrays(
-                [*others, pa.array(chunks, pa.binary()), pa.array(times, pa.int64())], ["row", "lang", "source", "chunk", "times"]
-            )
-
-
-def chunk_counts(docs: DataFrame) -> DataFrame:
-    """``row, lang, source, chunk, times``: the chunks of each document, in lower case (A-Z only)."""
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "lang", "source", text)
-    counted = rows.mapInArrow(_count_chunks, "row long, lang string, source string, chunk binary, times long")
-    return counted.withColumn("chunk", F.col("chunk").cast("string"))
+            chunks = [set(text.lower().split()) for text in batch.column("text").to_pylist()]
+            of = pa.array(np.repeat(np.arange(len(chunks)), [len(own) for own in chunks]))
+            held = pa.array(chain.from_iterable(chunks), pa.binary(), size=len(of))
+            yield pa.RecordBatch.from_arrays([batch.column("row").take(of), batch.column("lang").take(of), held], ["row", "lang", "chunk"])
+
+
+def chunks_by_document(docs: DataFrame) -> DataFrame:
+    """``row, lang, chunk``: the distinct chunks of each document, which ``row`` numbers."""
+    rows = _texts(docs.select(F.monotonically_increasing_id().alias("row"), "lang", "text"))
+    return rows.mapInArrow(_chunks_of_rows, "row long, lang string, chunk binary").withColumn("chunk", F.col("chunk").cast("string"))
 
 
 def common_terms(docs: DataFrame, min_documents: int) -> DataFrame:
     """``lang, chunk, term, in_chunk`` for terms in ``min_documents`` or more documents of their language, with all chunks that hold them."""
-    by_lang = keep(chunk_counts(docs).groupBy("lang", "chunk").agg(F.count("*").alias("documents")), "chunks")
+    by_lang = keep(chunk_documents(docs), "chunks")
     terms = (
         by_lang.select("chunk")
         .distinct()
@@ -72,7 +118,7 @@ def common_terms(docs: DataFrame, min_documents: int) -> DataFrame:
     sure = possible.where(F.col("least") >= min_documents).select("lang", "term")
 
     unsure = held.join(possible.where(F.col("least") < min_documents), ["lang", "term"]).select("lang", "chunk", "term")
-    holders = rows_that_may_match(chunk_counts(docs).select("row", "lang", "chunk"), unsure, "chunk")
+    holders = rows_that_may_match(chunks_by_document(docs), unsure, "chunk")
     counted = holders.join(unsure, ["lang", "chunk"]).select("lang", "term", "row").distinct().groupBy("lang", "term").count()
     common = sure.unionByName(counted.where(F.col("count") >= min_documents).select("lang", "term"))
     return held.join(common, ["lang", "term"]).select("lang", "chunk", "term", "in_chunk")
@@ -154,7 +200,7 @@ def audit_sources(docs: DataFrame, min_documents: int = 30, most_terms: int = 50
     docs = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")))
     chunks = keep(common_terms(docs, min_documents), "common-terms")
     counts = (
-        rows_that_may_match(chunk_counts(docs), chunks, "chunk")
+        rows_that_may_match(chunk_times(docs), chunks, "chunk")
         .groupBy("lang", "source", "chunk")
         .agg(F.sum("times").alias("times"))
         .join(chunks, ["lang", "chunk"])
