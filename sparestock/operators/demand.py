@@ -118,7 +118,7 @@ CV2_CUT = 0.49
 def part_demand_segments(sales: DataFrame, parts: DataFrame, as_of, weeks: int | None = None) -> DataFrame:
     """Per catalog part, its weekly demand pattern up to ``as_of`` and a segment.
 
-    The pattern covers ``weeks`` weeks, by default all since the shop's first sale.
+    The pattern covers ``weeks`` weeks, by default all since the part's own first sale.
 
     ``adi`` is weeks per demand week, ``cv2`` the squared coefficient of
     variation of the non-zero weekly demands.  Segments: ``smooth`` (regular,
@@ -128,22 +128,21 @@ def part_demand_segments(sales: DataFrame, parts: DataFrame, as_of, weeks: int |
     as_of = as_date(as_of)
     first = None if weeks is None else as_of - dt.timedelta(days=7 * weeks - 1)
     daily = _daily_units(sales, first, as_of)
-    if weeks is None:
-        opening = sales.where(F.col("sale_date") <= F.lit(as_of)).agg(F.min("sale_date")).first()[0]
-        weeks = 1 if opening is None else (as_of - opening).days // 7 + 1
     weekly = daily.groupBy(
         "part_key", F.floor(F.datediff(F.lit(as_of), F.col("sale_date")) / 7).alias("week")
     ).agg(F.sum("units").alias("units"))
-    demand = weekly.where(F.col("units") > 0)
-    stats = demand.groupBy("part_key").agg(
-        F.count(F.lit(1)).alias("weeks_with_demand"),
-        F.avg("units").alias("mean_size"),
-        F.var_pop("units").alias("var_size"),
-        F.sum("units").alias("total"),
+    units = F.when(F.col("units") > 0, F.col("units"))
+    covered = F.max("week") + 1 if weeks is None else F.lit(weeks)
+    stats = weekly.groupBy("part_key").agg(
+        F.count(units).alias("weeks_with_demand"),
+        F.avg(units).alias("mean_size"),
+        F.var_pop(units).alias("var_size"),
+        F.sum(units).alias("total"),
+        covered.cast("double").alias("weeks"),
     )
     rows = parts.select(key("part_id").alias("part_key"), "part_id").join(stats, "part_key", "left")
     n = F.coalesce(F.col("weeks_with_demand"), F.lit(0))
-    adi = F.when(n > 0, F.lit(float(weeks)) / n)
+    adi = F.when(n > 0, F.col("weeks") / n)
     cv2 = F.when(n > 0, F.col("var_size") / (F.col("mean_size") * F.col("mean_size")))
     segment = (
         F.when(n == 0, "no_demand")
@@ -155,7 +154,7 @@ def part_demand_segments(sales: DataFrame, parts: DataFrame, as_of, weeks: int |
     return rows.select(
         "part_id",
         n.cast("bigint").alias("weeks_with_demand"),
-        (F.coalesce(F.col("total"), F.lit(0)) / F.lit(float(weeks))).cast("double").alias("mean_weekly_units"),
+        F.coalesce(F.col("total") / F.col("weeks"), F.lit(0)).cast("double").alias("mean_weekly_units"),
         adi.cast("double").alias("adi"),
         cv2.cast("double").alias("cv2"),
         segment.alias("segment"),

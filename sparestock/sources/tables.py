@@ -8,10 +8,16 @@ location, because Parquet tables cannot be updated in place.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -66,22 +72,57 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return read_path(spark, table_path(spark, location, name), schemas.TABLES[name], name)
 
 
+def _column_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for uri in batch["file"]:
+            try:
+                files, path = pyarrow.fs.FileSystem.from_uri(uri)
+            except (pa.ArrowInvalid, OSError):  # a store that only Spark can read
+                continue
+            with files.open_input_file(path) as file:
+                rows.append("\n".join(sorted(pq.read_schema(file).names)))
+        yield pd.DataFrame({"names": rows})
+
+
+# The columns of tables whose files were all looked at, by a digest of the files' names.
+_stored: dict[str, T.StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
+    """The columns that all Parquet files at ``path`` have; files that differ are an error.
+
+    One distributed pass looks at every file.  It is not repeated until there are other files.
+    """
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    if len(files) < 2:
+        return table.schema
+    digest = hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+    if digest not in _stored:
+        try:
+            merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+                raise
+            raise SchemaMismatch(f"table {name}: columns of its files differ in type") from error
+        # A merged schema cannot show that a file lacks a column.
+        listed = spark.createDataFrame([(file,) for file in files], "file string").repartition(min(len(files), 200))
+        found = [set(row.names.split("\n")) for row in listed.mapInPandas(_column_names, "names string").distinct().collect()]
+        if lacking := sorted(set().union(*found) - set.intersection(*found)) if found else []:
+            raise SchemaMismatch(f"table {name}: not all of its files have " + ", ".join(lacking))
+        _stored[digest] = merged
+    return _stored[digest]
+
+
 def read_path(spark: SparkSession, path: str, declared: T.StructType, name: str) -> DataFrame:
-    """Scan Parquet at ``path`` under ``declared``, failing on a mismatch.
+    """Scan Parquet at ``path`` under ``declared``, failing on a mismatch in any of its files.
 
-    The footers of all files are read and merged, so one file with other
-    columns or types is an error too.  When they equal the declaration the
-    scan is returned with the declared column order.
+    When the stored columns equal the declaration the scan is returned with the declared column order.
     """
-    try:
-        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
-            raise
-        raise SchemaMismatch(f"table {name}: columns of its files differ in type") from error
-    check_schema(merged, declared, name)
-    scan = spark.read.schema(merged).parquet(path)
-    return scan.select(*declared.fieldNames())
+    stored = stored_schema(spark, path, name)
+    check_schema(stored, declared, name)
+    return spark.read.schema(stored).parquet(path).select(*declared.fieldNames())
 
 
 class Shop:

@@ -50,7 +50,7 @@ def test_stored_threshold_report_keeps_its_order(spark, sf0001, tmp_path):
     assert jobs.threshold_report(spark, sf0001, output=f"{tmp_path}/report").collect() == plain
 
 
-@pytest.mark.parametrize("change", [lambda d: d.withColumnRenamed("city", "town"), lambda d: d.withColumn("more", F.lit(1)), lambda d: d.withColumn("city", F.lit(1))])
+@pytest.mark.parametrize("change", [lambda d: d.withColumnRenamed("city", "town"), lambda d: d.withColumn("more", F.lit(1)), lambda d: d.withColumn("city", F.lit(1)), lambda d: d.drop("city")])
 def test_one_file_with_other_columns_is_an_error(spark, sf0001, tmp_path, change):
     vendors = spark.read.parquet(f"{sf0001}/shop_vendors.parquet")
     vendors.write.parquet(f"{tmp_path}/v")
