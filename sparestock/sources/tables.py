@@ -85,6 +85,8 @@ def _column_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"names": rows})
 
 
+# So many files are looked at without a Spark job, which would take longer.
+FEW_FILES = 64
 # The columns of tables whose files were all looked at, by a digest of the files' names.
 _stored: dict[str, T.StructType] = {}
 
@@ -92,7 +94,7 @@ _stored: dict[str, T.StructType] = {}
 def stored_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
     """The columns that all Parquet files at ``path`` have; files that differ are an error.
 
-    One distributed pass looks at every file.  It is not repeated until there are other files.
+    One pass, distributed if there are many, looks at every file.  It is not repeated until there are other files.
     """
     table = spark.read.parquet(path)
     files = table.inputFiles()
@@ -107,8 +109,12 @@ def stored_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
                 raise
             raise SchemaMismatch(f"table {name}: columns of its files differ in type") from error
         # A merged schema cannot show that a file lacks a column.
-        listed = spark.createDataFrame([(file,) for file in files], "file string").repartition(min(len(files), 200))
-        found = [set(row.names.split("\n")) for row in listed.mapInPandas(_column_names, "names string").distinct().collect()]
+        if len(files) <= FEW_FILES:
+            names = next(_column_names(iter([pd.DataFrame({"file": files})])))["names"]
+        else:
+            listed = spark.createDataFrame([(file,) for file in files], "file string").repartition(min(len(files), 200))
+            names = listed.mapInPandas(_column_names, "names string").distinct().toPandas()["names"]
+        found = [set(one.split("\n")) for one in set(names)]
         if lacking := sorted(set().union(*found) - set.intersection(*found)) if found else []:
             raise SchemaMismatch(f"table {name}: not all of its files have " + ", ".join(lacking))
         _stored[digest] = merged
