@@ -58,7 +58,7 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     keyed = docs.select(document_key().alias("doc_id"), "text")
     copies = near_duplicates(keyed).where("doc_id <> component_id").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    left = drop_common_lines(docs, index=line_index(keyed, copies))
+    left = drop_common_lines(docs, index=line_index(keyed, copies, least=10))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
     return left.withColumn("n_chars", n_chars).select(*docs.columns)
 

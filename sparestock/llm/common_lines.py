@@ -1,7 +1,7 @@
 """Removing lines that many documents share.
 
 The documents that hold each line are counted by the line's 64-bit hash.
-Hashes found in two documents or more go into an index of shards.  Each shard
+Hashes found in enough documents go into an index of shards.  Each shard
 is a minimal perfect hash: it gives every one of its n keys its own place from
 0 to n-1 in an array of fingerprints and an array of counts.  Documents are
 then read once more and look their lines up in these arrays, so neither lines
@@ -28,10 +28,10 @@ from sparestock.llm.words import mix
 from sparestock.sources.tables import new_scratch_path
 
 SHARD_KEYS = 1 << 17
-# Shards that a worker holds at a time, at about 1.4 MB each.
+# Shards that a worker holds at a time, at about 1.7 MB each.
 HELD_SHARDS = 64
 # Counts stop here.
-MOST = np.iinfo(np.uint16).max
+MOST = np.iinfo(np.uint32).max
 _BLANKS = b" \t\n\x0b\x0c\r"
 
 
@@ -100,7 +100,7 @@ class Shard:
     def build(cls, keys: np.ndarray, documents: np.ndarray) -> Shard:
         order = PerfectHash.build(keys)
         places = order.places(keys)
-        fingerprints, counts = np.empty(len(keys), np.uint64), np.empty(len(keys), np.uint16)
+        fingerprints, counts = np.empty(len(keys), np.uint64), np.empty(len(keys), np.uint32)
         fingerprints[places] = mix(keys)
         counts[places] = np.minimum(documents, MOST)
         return cls(order, fingerprints, counts)
@@ -125,14 +125,14 @@ def _shard_row(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
 
 
 class LineIndex:
-    """The stored shards of an index, read by the workers when a line needs them."""
+    """The stored shards of an index of lines in ``least`` documents or more, read by the workers when a line needs them."""
 
-    def __init__(self, path: str, shards: int):
-        self.path, self.shards = path, shards
+    def __init__(self, path: str, shards: int, least: int):
+        self.path, self.shards, self.least = path, shards, least
         self.held: OrderedDict[int, Shard | None] = OrderedDict()
 
     def __reduce__(self):
-        return LineIndex, (self.path, self.shards)
+        return LineIndex, (self.path, self.shards, self.least)
 
     def _shard(self, number: int) -> Shard | None:
         if number in self.held:
@@ -146,7 +146,7 @@ class LineIndex:
             shard = Shard(
                 PerfectHash([np.frombuffer(x, np.uint64) for x in row["levels"]]),
                 np.frombuffer(row["fingerprints"], np.uint64),
-                np.frombuffer(row["counts"], np.uint16),
+                np.frombuffer(row["counts"], np.uint32),
             )
         self.held[number] = shard
         if len(self.held) > HELD_SHARDS:
@@ -154,13 +154,17 @@ class LineIndex:
         return shard
 
     def documents(self, lines: np.ndarray) -> np.ndarray:
-        """In how many documents each line hash occurs, as far as that is two or more."""
+        """In how many documents each line hash occurs; 0 for lines that the index leaves out.
+
+        Shards in memory come first, so that only those beyond its room are read again.
+        """
         found = np.zeros(len(lines), dtype=np.int64)
         shard_of = (lines >> np.uint64(1)) % np.uint64(self.shards)
         order = np.argsort(shard_of, kind="stable")
         numbers, first = np.unique(shard_of[order], return_index=True)
-        for number, rows in zip(numbers, np.split(order, first[1:])):
-            if (shard := self._shard(int(number))) is not None:
+        parts = zip(numbers.tolist(), np.split(order, first[1:]))
+        for number, rows in sorted(parts, key=lambda part: part[0] not in self.held):
+            if (shard := self._shard(number)) is not None:
                 found[rows] = shard.documents(lines[rows])
         return found
 
@@ -187,15 +191,15 @@ def _lines_by_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return lines.join(groups, "doc_id", "left").select(holder, F.explode("lines").alias("line")).distinct().select("line")
 
 
-def line_index(docs: DataFrame, groups: DataFrame | None = None) -> LineIndex:
-    """Count the documents of every line and store the counts as an index in the shared folder.
+def line_index(docs: DataFrame, groups: DataFrame | None = None, least: int = 2) -> LineIndex:
+    """Count the documents of every line and store the counts of ``least`` or more as an index in the shared folder.
 
     With ``groups`` (``doc_id, component_id``, each document once at most), the
     documents of a group count as one.
     """
     lines = docs.select("text").mapInArrow(_distinct_lines, "line long") if groups is None else _lines_by_group(docs, groups)
     counts = lines.groupBy("line").agg(F.count("*").alias("documents"))
-    counts = keep(counts.where("documents > 1"), "line-counts")
+    counts = keep(counts.where(F.col("documents") >= least), "line-counts")
     shards = counts.count() // SHARD_KEYS + 1
     path = new_scratch_path(docs.sparkSession, "line-index")
     (
@@ -206,7 +210,7 @@ def line_index(docs: DataFrame, groups: DataFrame | None = None) -> LineIndex:
         .write.partitionBy("number")
         .parquet(path)
     )
-    return LineIndex(path if "://" in path or path.startswith("file:") else f"file://{path}", shards)
+    return LineIndex(path if "://" in path or path.startswith("file:") else f"file://{path}", shards, least)
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, index: LineIndex | None = None) -> DataFrame:
@@ -222,7 +226,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, index: LineIndex
     """
     if not 2 <= min_documents <= MOST:
         raise ValueError(f"min_documents must lie between 2 and {MOST}")
-    index = index or line_index(docs)
+    index = index or line_index(docs, least=min_documents)
+    if index.least > min_documents:
+        raise ValueError(f"the index leaves out lines of fewer than {index.least} documents")
 
     def drop(batch: pa.RecordBatch) -> list[pa.Array]:
         texts = [text or "" for text in batch.column("text").to_pylist()]
@@ -237,4 +243,6 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, index: LineIndex
         return [pa.array(texts, pa.string()), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64())]
 
     order = [c for c in docs.columns if c not in ("n_lines", "n_dropped")] + ["n_lines", "n_dropped"]
-    return add_columns(docs, "text string, n_lines long, n_dropped long", drop).select(*order)
+    # Each look at an index that exceeds a worker's memory reads some of it again, so it then serves as many rows as there are.
+    rows = 256 if index.shards <= HELD_SHARDS else 1 << 20
+    return add_columns(docs, "text string, n_lines long, n_dropped long", drop, rows).select(*order)

@@ -6,7 +6,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from sparestock.llm import fingerprints
+from sparestock.llm import common_lines, fingerprints
 from sparestock.llm.common_lines import PerfectHash, Shard, drop_common_lines, line_index
 from sparestock.llm.graph import connected_components
 from sparestock.llm.near_duplicates import near_duplicates, neighbourhoods
@@ -96,6 +96,23 @@ def test_lines_count_once_for_each_group_of_copies(spark):
     assert {r.doc_id: r.text for r in result} == {1: "copied", 2: "copied", 3: "copied", 4: "own 4", 5: "own 5"}
 
 
+def test_an_index_beyond_memory_is_not_read_whole_for_each_batch(spark, monkeypatch):
+    monkeypatch.setattr(common_lines, "SHARD_KEYS", 100)
+    monkeypatch.setattr(common_lines, "HELD_SHARDS", 6)
+    docs = spark.createDataFrame([("\n".join(f"line {j}" for j in range(i % 2, 1400, 2)),) for i in range(6)], "text string")
+    index = line_index(docs, least=3)
+    assert index.shards > 6
+    lines = common_lines.line_hashes("\n".join(f"line {j}" for j in range(2000)))
+    read = []
+    build = common_lines.PerfectHash
+    monkeypatch.setattr(common_lines, "PerfectHash", lambda levels: read.append(1) or build(levels))
+    for _ in range(5):
+        assert index.documents(lines).tolist() == [3] * 1400 + [0] * 600
+    assert len(read) == index.shards + 4 * (index.shards - 6)
+    with pytest.raises(ValueError):
+        drop_common_lines(docs, min_documents=2, index=index)
+
+
 def test_common_lines_of_no_documents(no_documents):
     assert drop_common_lines(no_documents).collect() == []
 
