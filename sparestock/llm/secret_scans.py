@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparestock.sources.tables import new_scratch_path, path_exists
 
-_SPANS = "array<struct<rule:string,kind:string,first:int,end:int>>"
+_PARTS = "array<struct<gap:int,match:int,value:int,rule:string,turn:int>>"
+_FOUND = "array<struct<rule:string,kind:string,spans:array<struct<first:int,end:int>>>>"
 
 
 @dataclass(frozen=True)
@@ -49,28 +50,20 @@ RULES = (
 )
 
 
-def spans(text: Column, rule: Rule) -> Column:
-    """``rule, kind, first, end`` of each finding, in characters from 0, the end exclusive.
+def match_lengths(text: Column, rule: Rule) -> Column:
+    """The matches of a rule in order: the characters before each, its own, and those of the rule's group.
 
-    The text between matches and the matches themselves take turns, so the
-    places follow from their lengths.
+    The text after the last match comes as a part without a match.
     """
-    lengths = F.arrays_zip(
-        F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
-        F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), F.length).alias("match"),
-        F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.length).alias("value"),
+    sizes = lambda pieces: F.transform(pieces, F.length)
+    found = lambda group: sizes(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group)))
+    zipped = F.arrays_zip(
+        sizes(F.split(text, rule.pattern, -1)).alias("gap"), found(0).alias("match"), found(rule.group).alias("value")
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
-
-    def step(state: Column, part: Column) -> Column:
-        first = state["at"] + part["gap"]
-        end = first + F.coalesce(part["match"], F.lit(0))
-        one = F.array(F.struct(F.lit(rule.key).alias("rule"), F.lit(rule.kind).alias("kind"), first.alias("first"), end.alias("end")))
-        found = F.when(part["value"] >= rule.least, F.concat(state["found"], one)).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
-
-    walked = F.aggregate(lengths, start, step, lambda state: state["found"])
-    return F.when(text.rlike(rule.pattern), walked).otherwise(F.array().cast(_SPANS))
+    parts = F.transform(
+        zipped, lambda part, turn: F.struct(part["gap"], part["match"], part["value"], F.lit(rule.key).alias("rule"), turn.alias("turn"))
+    )
+    return F.when(text.rlike(rule.pattern), parts.cast(_PARTS)).otherwise(F.array().cast(_PARTS))
 
 
 def blob_id(text: Column) -> Column:
@@ -90,7 +83,9 @@ def scan_new_blobs(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...
     """Scan the contents of ``versions`` (``text``) that the ledger at ``ledger_path`` lacks, and add them to it.
 
     Copies are reduced to one before and after the shuffle, so a content with
-    very many paths is scanned once, in one row.
+    very many paths is scanned once, in one row.  The places of matches are
+    running sums of lengths over rows that stay where their content is, so the
+    work grows with the matches of a text and not with their square.
     """
     spark = versions.sparkSession
     blobs = versions.select(blob_id(F.col("text")).alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
@@ -101,9 +96,20 @@ def scan_new_blobs(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...
         due = F.array_except(due, F.coalesce("seen", F.array().cast("array<string>")))
         blobs = blobs.join(seen, "blob", "left")
     blobs = blobs.withColumn("rules", due).where(F.size("rules") > 0)
-    none = F.array().cast(_SPANS)
-    found = [F.when(F.array_contains("rules", rule.key), spans(F.col("text"), rule)).otherwise(none) for rule in rules]
-    blobs.select("blob", "rules", F.concat(*found).alias("found")).write.mode("append").parquet(ledger_path)
+    none = F.array().cast(_PARTS)
+    parts = [F.when(F.array_contains("rules", rule.key), match_lengths(F.col("text"), rule)).otherwise(none) for rule in rules]
+    matches = blobs.select("blob", "rules", F.concat(*parts).alias("parts")).select("blob", "rules", F.explode_outer("parts").alias("part"))
+    so_far = Window.partitionBy("blob", "part.rule").orderBy("part.turn").rowsBetween(Window.unboundedPreceding, 0)
+    length = F.coalesce("part.match", F.lit(0))
+    end = F.sum(F.col("part.gap") + length).over(so_far).cast("int")
+    placed = matches.select("blob", "rules", "part", F.struct((end - length).alias("first"), end.alias("end")).alias("span"))
+    spans = lambda rule: F.when((F.col("part.rule") == rule.key) & (F.col("part.value") >= rule.least), F.col("span"))
+    found = F.array(
+        *(F.struct(F.lit(r.key).alias("rule"), F.lit(r.kind).alias("kind"), F.sort_array(F.collect_list(spans(r))).alias("spans")) for r in rules)
+    )
+    scanned = placed.groupBy("blob").agg(F.first("rules").alias("rules"), found.alias("found"))
+    with_spans = F.filter("found", lambda one: F.size(one["spans"]) > 0).cast(_FOUND)
+    scanned.select("blob", "rules", with_spans.alias("found")).write.mode("append").parquet(ledger_path)
 
 
 def find_secrets(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -114,15 +120,16 @@ def find_secrets(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
     """
     scan_new_blobs(versions, ledger_path, rules)
     order = F.create_map(*(F.lit(x) for i, rule in enumerate(rules) for x in (rule.key, i)))
-    current = F.filter("found", lambda s: F.array_contains(F.array(*(F.lit(r.key) for r in rules)), s["rule"]))
-    placed = F.sort_array(
-        F.transform(current, lambda s: F.struct(s["first"].alias("first"), order[s["rule"]].alias("turn"), s["end"].alias("end"), s["kind"].alias("kind")))
+    current = F.filter("found", lambda one: one["rule"].isin([rule.key for rule in rules]))
+    listed = lambda one: F.transform(
+        one["spans"], lambda s: F.struct(s["first"].alias("first"), order[one["rule"]].alias("turn"), s["end"].alias("end"), one["kind"].alias("kind"))
     )
     ledger = versions.sparkSession.read.parquet(ledger_path).where(F.size("found") > 0)
-    findings = _known(ledger).select(F.col("blob").alias("_blob"), placed.alias("secrets"))
+    address = "blob of the text"
+    findings = _known(ledger).select(F.col("blob").alias(address), F.sort_array(F.flatten(F.transform(current, listed))).alias("secrets"))
     none = F.array().cast("array<struct<first:int,turn:int,end:int,kind:string>>")
-    joined = versions.drop("secrets").withColumn("_blob", blob_id(F.col("text"))).join(findings, "_blob", "left")
-    return joined.drop("_blob").withColumn("secrets", F.coalesce("secrets", none))
+    joined = versions.drop("secrets").withColumn(address, blob_id(F.col("text"))).join(findings, address, "left")
+    return joined.drop(address).withColumn("secrets", F.coalesce("secrets", none))
 
 
 def new_ledger(versions: DataFrame) -> str:
