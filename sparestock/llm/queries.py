@@ -65,7 +65,7 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     """Write all web pages to compressed archives and list what their records hold."""
     folder = new_scratch_path(spark, "warc")
     archives = write_archives(mark_revisits(read(spark, location, "pages")), folder)
-    return read_archives(archives, folder).drop("url", "html")
+    return read_archives(archives, folder).drop("url", "html", "record_id", "refers_to_record")
 
 
 def documents_by_quality_rules(spark: SparkSession, location: str) -> DataFrame:

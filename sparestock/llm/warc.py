@@ -13,6 +13,7 @@ import base64
 import hashlib
 import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -98,7 +99,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 record = next(waiting, None)
             opening, compressor = _compressor(first)
             name = f"{uuid.uuid4().hex}.warc.zst"
-            with files.open_output_stream(f"{root}/{name}") as out:
+            # Arrow would compress a file of this name once more.
+            with files.open_output_stream(f"{root}/{name}", compression=None) as out:
                 out.write(opening)
                 for one in first:
                     out.write(compressor.compress(one))
@@ -118,6 +120,18 @@ def _exactly(file, n: int) -> bytes:
     return data
 
 
+def _whole_frame(decompressor: zstandard.ZstdDecompressor, data: bytes) -> bytes:
+    """The content of a frame, whether or not its header states the size."""
+    frame = decompressor.decompressobj()
+    try:
+        content = frame.decompress(data)
+    except zstandard.ZstdError as error:
+        raise ArchiveError(f"the dictionary cannot be decoded: {error}") from error
+    if not frame.eof:
+        raise ArchiveError("the dictionary is cut short")
+    return content
+
+
 def read_frames(file) -> Iterator[bytes]:
     """The content of each frame of an archive, in order, with little more than one record in memory."""
     head = file.read(8)
@@ -125,7 +139,7 @@ def read_frames(file) -> Iterator[bytes]:
     if len(head) == 8 and struct.unpack("<I", head[:4])[0] == DICTIONARY_MAGIC:
         dictionary = _exactly(file, struct.unpack("<I", head[4:])[0])
         if dictionary.startswith(FRAME_MAGIC):
-            dictionary = decompressor.decompress(dictionary)
+            dictionary = _whole_frame(decompressor, dictionary)
         if dictionary:
             decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         head = b""
@@ -164,49 +178,123 @@ def parse_record(frame: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _number(name: str | None) -> int | None:
-    """The page that ``<urn:page:N>`` names."""
+    """The page that ``<urn:page:N>`` names; null for the record ids of other writers."""
     digits = (name or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(digits) if digits else None
+    return int(digits) if digits.removeprefix("-").isdecimal() else None
+
+
+def _without_chunks(body: bytes) -> bytes:
+    """A body sent in chunks, put together; one that is not in chunks, as it is."""
+    parts, rest = [], body
+    while rest:
+        size, _, rest = rest.partition(b"\r\n")
+        try:
+            n = int(size.partition(b";")[0], 16)
+        except ValueError:
+            return body
+        if n == 0:
+            break
+        parts.append(rest[:n])
+        rest = rest[n + 2 :]
+    return b"".join(parts)
+
+
+def _text(body: bytes, http: dict[str, str]) -> str:
+    """A body as text: unpacked, and in UTF-8 if it can be, else in the character set that its header names."""
+    if http.get("content-encoding", "").lower() in ("gzip", "x-gzip"):
+        try:
+            body = zlib.decompressobj(wbits=31).decompress(body)
+        except zlib.error:
+            pass  # some writers unpack the body and leave the header
+    try:
+        return body.decode("utf-8", "surrogatepass")
+    except UnicodeDecodeError:
+        charset = http.get("content-type", "").lower().partition("charset=")[2].partition(";")[0].strip("\"' ")
+        try:
+            return body.decode(charset or "utf-8", "replace")
+        except LookupError:
+            return body.decode("utf-8", "replace")
 
 
-def page_of(headers: dict[str, str], block: bytes) -> dict:
-    """What a response or revisit record says about its page; a response's content must match its length and digest."""
-    top, _, payload = block.partition(b"\r\n\r\n")
-    size = int(_headers(top).get("content-length", len(payload)))
-    digest = headers.get("warc-payload-digest", "").removeprefix("sha1:")
-    if headers["warc-type"] == "response":
-        if size != len(payload) or digest != base64.b32encode(hashlib.sha1(payload).digest()).decode():
-            raise ArchiveError(f"the content of {headers['warc-record-id']} is not what its header says")
+def _sha1(data: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(data).digest()).decode()
+
+
+def page_of(headers: dict[str, str], block: bytes, need_digests: bool = True) -> dict:
+    """What a record says about its page.
+
+    The content of a response must match its digest, and its length where it
+    was stored whole and as it is.  Without ``need_digests`` a response may lack
+    a SHA-1 digest.  Other records than responses and revisits, such as requests
+    or notes about the crawl, have their block as content, and no ``html``.
+    """
+    kind, name = headers["warc-type"].lower(), headers["warc-record-id"]
+    payload, http = block, {}
+    if kind in ("response", "revisit") and (block.startswith(b"HTTP/") or not block):
+        top, _, payload = block.partition(b"\r\n\r\n")
+        http = _headers(top)
+    algorithm, _, digest = headers.get("warc-payload-digest", "").rpartition(":")
+    stated = http.get("content-length", "")
+    size = int(stated) if kind == "revisit" and stated.isdecimal() else len(payload)
+    if kind == "response":
+        if "chunked" in http.get("transfer-encoding", "").lower():
+            whole = _without_chunks(payload)
+        else:
+            whole = payload
+            if stated.isdecimal() and int(stated) != size and "warc-truncated" not in headers and "content-encoding" not in http:
+                raise ArchiveError(f"the content of {name} has {size} bytes, not {stated}")
+        checked = algorithm.lower() == "sha1" and len(digest) == 32
+        if need_digests and not checked:
+            raise ArchiveError(f"{name} has no SHA-1 digest of its content")
+        # Writers differ in whether the digest is that of the chunks or of the content in them.
+        if checked and digest.upper() not in (_sha1(payload), _sha1(whole)):
+            raise ArchiveError(f"the content of {name} is not what its digest says")
+        payload, size = whole, len(whole)
     return {
-        "page_id": _number(headers["warc-record-id"]),
+        "page_id": _number(name),
         "payload_bytes": size,
-        "payload_digest": digest,
-        "record_type": headers["warc-type"],
+        "payload_digest": digest.upper() if len(digest) == 32 else digest or None,
+        "record_type": kind,
         "refers_to": _number(headers.get("warc-refers-to")),
         "url": headers.get("warc-target-uri"),
-        "html": payload.decode("utf-8", "surrogatepass") if headers["warc-type"] == "response" else None,
+        "html": _text(payload, http) if kind == "response" else None,
+        "record_id": name,
+        "refers_to_record": headers.get("warc-refers-to"),
     }
 
 
 _PAGE = pa.schema(
-    [("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string()), ("html", pa.string())]
+    [
+        ("page_id", pa.int64()),
+        ("payload_bytes", pa.int64()),
+        ("payload_digest", pa.string()),
+        ("record_type", pa.string()),
+        ("refers_to", pa.int64()),
+        ("url", pa.string()),
+        ("html", pa.string()),
+        ("record_id", pa.string()),
+        ("refers_to_record", pa.string()),
+    ]
 )
 
 
-def read_archives(archives: DataFrame, folder: str) -> DataFrame:
+def read_archives(archives: DataFrame, folder: str, need_digests: bool = True) -> DataFrame:
     """One row for each record of the listed archives (``archive``) in ``folder``.
 
-    ``html`` is null for revisits.  A damaged archive is an error that names it.
+    ``html`` is null for all records but responses.  ``page_id`` and
+    ``refers_to`` are null for records of other writers, which ``record_id`` and
+    ``refers_to_record`` name.  Pass ``need_digests=False`` where these writers
+    may leave digests out.  A damaged archive is an error that names it.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pyarrow.fs.FileSystem.from_uri(folder)
         for name in (name for batch in batches for name in batch.column("archive").to_pylist()):
             rows, size = [], 0
-            with files.open_input_stream(f"{root}/{name}") as file:
+            with files.open_input_stream(f"{root}/{name}", compression=None) as file:
                 try:
                     for frame in read_frames(file):
-                        rows.append(page_of(*parse_record(frame)))
+                        rows.append(page_of(*parse_record(frame), need_digests))
                         size += len(frame)
                         if size > TRAINING_BYTES:
                             yield pa.RecordBatch.from_pylist(rows, _PAGE)
@@ -215,7 +303,10 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     raise ArchiveError(f"{name}: {error}") from error
             yield pa.RecordBatch.from_pylist(rows, _PAGE)
 
-    shape = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, html string"
+    shape = (
+        "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
+        "url string, html string, record_id string, refers_to_record string"
+    )
     # The list is tiny, so without a stated number of tasks one of them would read all archives.
     return archives.repartition(max(1, archives.count())).mapInArrow(read, shape)
 

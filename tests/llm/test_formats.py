@@ -1,11 +1,14 @@
 """Archives and token ids: exact round trips, and errors on damaged input."""
 
 import base64
+import gzip
 import hashlib
 import io
+import struct
 
 import pytest
 import sentencepiece
+import zstandard
 from sentencepiece import sentencepiece_model_pb2
 
 from sparestock.llm.sentencepiece_codec import Codec, check_parity, PARITY_TEXTS, decode_texts, encode_texts, read_model, round_trip
@@ -43,6 +46,10 @@ def test_many_pages_share_a_dictionary(spark, tmp_path):
     pages = [(i, f"u{i}", f"<html><title>page {i}</title>{'<p>words and more words</p>' * (i % 7)}</html>") for i in range(3000)]
     rows = archived(spark, pages, f"file://{tmp_path}/a").where("record_type = 'response'").collect()
     assert sorted((r.page_id, r.url, r.html) for r in rows) == sorted(pages)
+    for archive in (tmp_path / "a").glob("*.zst"):
+        data = archive.read_bytes()
+        assert struct.unpack("<I", data[:4])[0] == 0x184D2A5D
+        assert all(frame.startswith(b"WARC/1.1\r\n") for frame in read_frames(io.BytesIO(data)))
 
 
 def test_no_pages(spark, tmp_path):
@@ -58,6 +65,39 @@ def test_damaged_archives_are_errors(spark, tmp_path):
             [parse_record(frame) for frame in read_frames(io.BytesIO(broken))]
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    """Records made up for the test, as crawlers write them: other ids, other types, chunks, packed and Latin-1 bodies."""
+
+    def record(kind, number, block, **more):
+        headers = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{number:032x}>", "WARC-Date": "2020-01-01T00:00:00Z"}
+        return record_block(headers | {name.replace("_", "-"): value for name, value in more.items()}, block)
+
+    sha1 = lambda data: f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"
+    chunked = b"3\r\nabc\r\n2;x=y\r\nde\r\n0\r\n\r\n"
+    packed = gzip.compress(b"unpacked")
+    records = [
+        record("warcinfo", 1, b"software: none\r\n"),
+        record("request", 2, b"GET / HTTP/1.1\r\n\r\n"),
+        record("response", 3, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked, WARC_Payload_Digest=sha1(b"abcde")),
+        record("response", 4, b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n" + packed, WARC_Payload_Digest=sha1(packed)),
+        record("response", 5, b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n\xe9t\xe9"),
+        record("response", 6, b"HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\ncut", WARC_Truncated="length"),
+        record("revisit", 7, b"", WARC_Refers_To=f"<urn:uuid:{3:032x}>"),
+    ]
+    dictionary = zstandard.ZstdCompressionDict(b"HTTP/1.1 200 OK\r\n" * 20)
+    unsized = zstandard.ZstdCompressor(write_content_size=False).compress(dictionary.as_bytes())
+    frames = [zstandard.ZstdCompressor(dict_data=dictionary).compress(one) for one in records]
+    (tmp_path / "other.warc.zst").write_bytes(struct.pack("<II", 0x184D2A5D, len(unsized)) + unsized + b"".join(frames))
+    archives = spark.createDataFrame([("other.warc.zst",)], "archive string")
+    rows = read_archives(archives, f"file://{tmp_path}", need_digests=False).orderBy("record_id").collect()
+    assert [r.record_type for r in rows] == ["warcinfo", "request", *["response"] * 4, "revisit"]
+    assert [r.html for r in rows] == [None, None, "abcde", "unpacked", "été", "cut", None]
+    assert {r.page_id for r in rows} == {None} and rows[6].refers_to_record == rows[2].record_id
+    wrong = record("response", 8, b"HTTP/1.1 200 OK\r\n\r\nbody", WARC_Payload_Digest=sha1(b"other"))
+    with pytest.raises(ArchiveError):
+        page_of(*parse_record(wrong), need_digests=False)
+
+
 def test_records_with_wrong_headers_are_errors():
     headers = {"WARC-Type": "response", "WARC-Record-ID": "<urn:page:1>", "WARC-Date": "2020-01-01T00:00:00Z"}
     good = record_block(headers, b"HTTP/1.1 200 OK\r\n\r\nbody")
