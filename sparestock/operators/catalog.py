@@ -190,21 +190,15 @@ def integrity_audit(vendors: DataFrame, parts: DataFrame, sales: DataFrame, orde
             .select(F.lit(check).alias("check"), "value", "rows")
         )
 
-    # One shuffle by sale_id finds the ids whose rows are not all identical (smallest and
-    # largest whole row differ); only those rare ids are read again to count their versions.
-    whole = F.struct(*[F.col(c) for c in sales.columns])
-    conflicting = (
-        sales.groupBy("sale_id")
-        .agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
-        .where(F.col("_lo") != F.col("_hi"))
-        .select("sale_id")
-    )
+    # One shuffle by sale_id serves both steps: copies go, and ids that still have several rows conflict.
     sale_versions = (
-        sales.join(conflicting, "sale_id", "left_semi")
+        sales.where("sale_id is not null")
+        .repartition("sale_id")
         .distinct()
-        .groupBy(F.col("sale_id").cast("string").alias("value"))
+        .groupBy("sale_id")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit("sale_key_conflict").alias("check"), "value", "rows")
+        .where("rows > 1")
+        .select(F.lit("sale_key_conflict").alias("check"), F.col("sale_id").cast("string").alias("value"), "rows")
     )
     vendor_keys = vendors.select(key("vendor_id").alias("_k")).where(F.col("_k").isNotNull()).distinct()
     part_keys = parts.select(key("part_id").alias("_k")).where(F.col("_k").isNotNull()).distinct()

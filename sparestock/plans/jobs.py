@@ -24,6 +24,7 @@ from sparestock.operators import (
     order_log,
     part_history,
     part_log,
+    purchasing,
     replenish,
     reports,
     vendor_log,
@@ -411,6 +412,36 @@ def replenishment_backtest(
     return backtest.replenishment_backtest(shop.sales, shop.parts, start, end, lead_days)
 
 
+def reorder_levels(spark: SparkSession, location: str, as_of=dt.date(2026, 6, 30), percent: int = 95) -> DataFrame:
+    """Each part's reorder level over its vendor's real delivery time, and what to order now, net of open orders."""
+    shop = load_shop(spark, location)
+    receipts = read_table(spark, location, "order_receipts")
+    return purchasing.reorder_levels(shop.parts, shop.sales, shop.orders, receipts, as_of, percent)
+
+
+def receipt_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Goods receipts that do not match their purchase orders."""
+    orders, receipts = (read_table(spark, location, name) for name in ("purchase_orders", "order_receipts"))
+    return purchasing.receipt_reconciliation(orders, receipts)
+
+
+def send_orders(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Send all pending purchase orders and return the lines of the order sheets.
+
+    With ``output``, a new location, writes ``sheets`` (one file per vendor),
+    ``unsent`` (pending orders without a known vendor) and ``purchase_orders``
+    (the orders on the sheets as sent) under it.
+    """
+    shop = load_shop(spark, location)
+    lines = purchasing.order_sheets(shop.orders, shop.vendors, shop.parts)
+    if output is None:
+        return lines
+    write_table(lines.repartition("vendor_id"), f"{output}/sheets", ["vendor_id"])
+    write_table(purchasing.orders_without_vendor(shop.orders, shop.vendors), f"{output}/unsent")
+    write_table(purchasing.orders_after_sending(shop.orders, shop.vendors), f"{output}/purchase_orders")
+    return spark.read.schema(lines.schema).parquet(f"{output}/sheets").select(*lines.columns)
+
+
 def bulk_load(spark: SparkSession, location: str, now=NOW, output: str | None = None) -> DataFrame:
     """Bulk-append the part inserts of the request log; with ``output``, writes the catalog and quarantine."""
     shop = load_shop(spark, location)

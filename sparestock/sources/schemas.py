@@ -69,6 +69,14 @@ KEPT_ORDERS = T.StructType(
     [T.StructField(f.name, T.DecimalType(20, 2) if f.name == "total_cost" else f.dataType) for f in PURCHASE_ORDERS.fields]
 )
 
+ORDER_RECEIPTS = _fields(
+    ("receipt_id", T.LongType()),
+    ("order_id", T.LongType()),
+    ("part_id", T.StringType()),
+    ("quantity", T.IntegerType()),
+    ("received_at", TS),
+)
+
 SALE_REQUESTS = _fields(
     ("seq", T.LongType()),
     ("received_at", TS),
@@ -120,6 +128,7 @@ TABLES: dict[str, T.StructType] = {
     "shop_parts": PARTS,
     "shop_sales": SALES,
     "purchase_orders": PURCHASE_ORDERS,
+    "order_receipts": ORDER_RECEIPTS,
     "sale_requests": SALE_REQUESTS,
     "order_requests": ORDER_REQUESTS,
     "vendor_requests": VENDOR_REQUESTS,

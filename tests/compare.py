@@ -14,6 +14,7 @@ TABLES = [
     "shop_parts",
     "shop_sales",
     "purchase_orders",
+    "order_receipts",
     "sale_requests",
     "order_requests",
     "vendor_requests",
