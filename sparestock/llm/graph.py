@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.llm.tables import keep
@@ -11,9 +11,14 @@ from sparestock.llm.tables import keep
 TASK_EDGES = 1 << 19
 
 
+def _links(*ends: tuple[str, str]) -> Column:
+    """Several links ``a, b`` from each row.  Unlike a union, this leaves a table of one partition in one."""
+    return F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ends)))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
-    both = edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = edges.select(_links(("a", "b"), ("b", "a")))
     low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
     return both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
 
@@ -21,8 +26,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them; here ``a > b`` in every edge."""
     low = edges.groupBy("a").agg(F.min("b").alias("low"))
-    moved = edges.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return moved.unionAll(low.select("a", F.col("low").alias("b"))).distinct()
+    return edges.join(low, "a").select(_links(("a", "low"), ("b", "low"))).where("a > b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,6 +47,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
                 current.select("b", "b").distinct()
             )
+        if before is None and mark[0] < TASK_EDGES:
+            # The links may lie in a file for each partition that found some; one task would open them one by one.
+            current = keep(current.repartition(1), "edges")
         before = mark
         few = current.coalesce(mark[0] // TASK_EDGES + 1)
         current = keep(_small_star(_large_star(few)), "edges")
