@@ -7,76 +7,51 @@ the ones of the batch jobs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from sparestock.functions.columns import key
 from sparestock.operators import order_log, part_log
 from sparestock.sources.schemas import ORDER_REQUESTS, PART_REQUESTS
-from sparestock.streaming.common import newest, snapshot, source_stream, start_table, with_state
-
-
-class Request(NamedTuple):
-    seq: int
-    event: bool | None
-    row: str
-    existed: bool = False
-
-
-def follow(requests: list[Request], exists: bool) -> tuple[list[Request], bool]:
-    """Say of each request, in order, whether its key existed, and whether it exists after them."""
-    decided = []
-    for request in requests:
-        decided.append(request._replace(existed=exists))
-        exists = exists if request.event is None else request.event
-    return decided, exists
+from sparestock.streaming.common import Keeper, newest, snapshot, source_stream, start_table, with_state
 
 
-class Existence(StatefulProcessor):
+class Existence(Keeper):
     """Remembers whether each key exists, and its requests, in case an earlier one still arrives."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.head = handle.getValueState("head", "stored boolean, exists boolean, last_seq long, version long")
-        self.past = handle.getListState("past", "seq long, event boolean, row string, existed boolean")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new, stored = {}, False
-        for part in rows:
-            stored = bool(part["stored"].iloc[0])
-            events = [None if pd.isna(event) else bool(event) for event in part["event"]]
-            new |= {seq: Request(seq, event, row) for seq, event, row in zip(part["seq"].tolist(), events, part["row"])}
-        if key[0] is None:
-            yield self._changes(list(new.values()), 0)
-            return
-        stored, exists, last_seq, version = self.head.get() or (stored, stored, -1, 0)
-        if min(new) > last_seq:
-            changed, exists = follow([new[seq] for seq in sorted(new)], exists)
-            self.past.appendList(list(map(tuple, changed)))
-        else:
-            old = {row[0]: Request(*row) for row in self.past.get()}
-            together = new | old
-            decided, exists = follow([together[seq] for seq in sorted(together)], stored)
-            self.past.put(list(map(tuple, decided)))
-            changed = [request for request in decided if old.get(request.seq) != request]
-        self.head.update((stored, exists, max(last_seq, *new), version + 1))
-        yield self._changes(changed, version)
-
-    @staticmethod
-    def _changes(requests: list[Request], version: int) -> pd.DataFrame:
-        return pd.DataFrame({"row": [r.row for r in requests], "exists": [r.existed for r in requests], "version": version})
-
-    def close(self) -> None:
-        pass
+    # An event is 1 if the key exists after it, 0 if not, and -1 if it changes nothing.
+    fields = np.dtype([("seq", "i8"), ("event", "i1"), ("stored", "?"), ("row", "O"), ("existed", "?")])
+    same = ["key", "seq"]
+    unkept = {"exists": False}
+
+    def on_time(self, new: np.ndarray, note: list) -> bool:
+        return bool(new["seq"].min() > note[1])
+
+    def decide(self, new: np.ndarray, note: list | None) -> tuple[np.ndarray, list]:
+        exists, last = note or (bool(new["stored"][0]), -1)
+        decided = new[np.argsort(new["seq"])]
+        existed = []
+        for event in decided["event"].tolist():
+            existed.append(exists)
+            exists = exists if event < 0 else bool(event)
+        decided["existed"] = existed
+        return decided, [exists, max(last, int(decided["seq"][-1]))]
+
+    def results(self, decided: np.ndarray, before: np.ndarray) -> dict[str, np.ndarray]:
+        changed = np.ones(len(decided), bool)
+        if len(before):
+            # Every earlier request is among those decided now, and both are in order.
+            known = np.isin(decided["seq"], before["seq"])
+            changed[known] = decided["existed"][known] != before["existed"]
+        return {"row": decided["row"][changed], "exists": decided["existed"][changed]}
 
 
 def _applied(requests: DataFrame, key_name: str) -> DataFrame:
-    columns = [F.col("seq"), F.col("event"), F.col("stored")]
-    return with_state(requests, key_name, columns, Existence(), "exists boolean, version long")
+    event = F.coalesce(F.col("event").cast("int"), F.lit(-1)).alias("event")
+    columns = [F.col("seq"), event, F.col("stored"), F.lit(0).alias("edition")]
+    return with_state(requests, key_name, F.col(key_name).isNotNull(), columns, Existence(), "exists boolean, version long")
 
 
 def order_decisions_stream(requests: DataFrame, orders: DataFrame) -> DataFrame:

@@ -13,23 +13,20 @@ of accepted sales, so sums over all rows need no look at versions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from sparestock.functions.columns import key
 from sparestock.operators import admission
 from sparestock.sources.schemas import SALE_REQUESTS
 from sparestock.sources.tables import path_exists
-from sparestock.streaming.common import newest, snapshot, source_stream, start_table, with_state
+from sparestock.streaming.common import Keeper, newest, snapshot, source_stream, start_table, with_state
 
 RECEIPT, SALE = 0, 1
-# Requests without a part id are dealt over so many keys.
-SPREAD = 1024
 
 
 class Event(NamedTuple):
@@ -44,10 +41,12 @@ class Event(NamedTuple):
     row: str
     accepted: bool = False
     before: int = 0
+    opening: int = 0
 
 
-_EVENT = "kind int, seq long, received long, quantity long, valid boolean, edition long, row string, accepted boolean, before long"
-_HEAD = "opening long, stock long, time long, kind int, seq long, receipt_time long, receipt_seq long, sale_time long, sale_seq long, version long"
+# Many events lie in an array, as a part can have millions.
+_EVENT = np.dtype((np.record, list(zip(Event._fields, ["i1", "i8", "i8", "i8", "?", "i8", "O", "?", "i8", "i8"]))))
+_PLACED = np.dtype((np.record, [("time", "i8"), ("event", _EVENT)]))
 _NEVER = -(1 << 62)
 
 
@@ -59,91 +58,87 @@ class Stock(NamedTuple):
     last: tuple[int, int, int] = (_NEVER, 0, 0)
     times: tuple[int, int] = (_NEVER, _NEVER)
     seqs: tuple[int, int] = (_NEVER, _NEVER)
-    version: int = 0
 
 
-def in_turn(events: list[Event], times: tuple[int, int]) -> tuple[list[tuple[tuple[int, int, int], Event]], tuple[int, int]]:
-    """Events in the order in which they count, with that order's key.
+def in_turn(events: np.ndarray | list[Event], times: tuple[int, int]) -> tuple[np.ndarray, tuple[int, int]]:
+    """Events in the order in which they count, each with its time in that order.
 
     Each log keeps its own order.  Between them the latest time so far decides, and receipts go first.
     """
-    latest, placed = list(times), []
-    for event in sorted(events, key=lambda e: (e.kind, e.seq)):
-        # A receipt that was taken back has no quantity, and its time no meaning.
-        if event.kind == SALE or event.quantity:
-            latest[event.kind] = max(latest[event.kind], event.received)
-        placed.append(((latest[event.kind], event.kind, event.seq), event))
-    return sorted(placed, key=lambda one: one[0]), tuple(latest)
-
-
-def admit(placed: list[tuple[tuple[int, int, int], Event]], stock: int) -> tuple[list[Event], int]:
+    events = np.asarray(events, _EVENT)
+    order = np.lexsort((events["seq"], events["kind"]))
+    seq, kind, time = (events[name][order] for name in ("seq", "kind", "received"))
+    # A receipt that was taken back has no quantity, and its time no meaning.
+    time[(kind == RECEIPT) & (events["quantity"][order] == 0)] = _NEVER
+    sales = int(np.searchsorted(kind, SALE))
+    latest = list(times)
+    for which, log in ((RECEIPT, time[:sales]), (SALE, time[sales:])):
+        if len(log):
+            log[:] = np.maximum(np.maximum.accumulate(log), times[which])
+            latest[which] = int(log[-1])
+    turn = np.lexsort((seq, kind, time))
+    placed = np.empty(len(events), _PLACED)
+    placed["time"], order = time[turn], order[turn]
+    for name in Event._fields:
+        placed["event"][name] = events[name][order]
+    return placed, tuple(latest)
+
+
+def admit(placed: np.ndarray, stock: int) -> tuple[np.ndarray, int]:
     """Decide events one after another: a sale needs enough stock, and a refused one uses none."""
-    decided = []
-    for _, event in placed:
-        accepted = event.kind == RECEIPT or (event.valid and event.quantity <= stock)
-        decided.append(event._replace(accepted=accepted, before=stock))
-        if accepted:
-            stock += event.quantity if event.kind == RECEIPT else -event.quantity
+    decided = placed["event"]
+    accepted, before = [], []
+    for kind, valid, quantity in zip(*(decided[name].tolist() for name in ("kind", "valid", "quantity"))):
+        before.append(stock)
+        accepted.append(kind == RECEIPT or (valid and quantity <= stock))
+        if accepted[-1]:
+            stock += quantity if kind == RECEIPT else -quantity
+    decided["accepted"], decided["before"] = accepted, before
     return decided, stock
 
 
-class StockKeeper(StatefulProcessor):
+class StockKeeper(Keeper):
     """Decides the sale requests of each part against its live stock."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.head = handle.getValueState("head", _HEAD)
-        self.past = handle.getListState("past", _EVENT)
-
-    def _stock(self, opening: int) -> Stock:
-        held = self.head.get()
-        if held is None:
-            return Stock(opening, opening)
-        return Stock(held[0], held[1], tuple(held[2:5]), (held[5], held[7]), (held[6], held[8]), held[9])
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new: dict[tuple[int, int], Event] = {}
-        for part in rows:
-            known = part["opening"].notna() & part["named"]
-            if not known.all():
-                # No part, no stock: nothing to remember.
-                yield pd.DataFrame({"row": part["row"][~known], "fresh": 1, "sold": 0, "version": 0, "accepted": False, "stock_before": 0})
-                part = part[known]
-            for event in map(Event, *(part[name].tolist() for name in Event._fields[:7])):
-                if event.edition >= new.get(event[:2], event).edition:
-                    new[event[:2]] = event
-            if len(part):
-                opening = int(part["opening"].iloc[0])
-        if not new:
-            return
-        was = self._stock(opening)
-        placed, times = in_turn(list(new.values()), was.times)
-        if placed[0][0] > was.last and all(event.seq > was.seqs[event.kind] for event in new.values()):
-            decided, stock = admit(placed, was.stock)
-            self.past.appendList(list(map(tuple, decided)))
-            before = {}
-        else:
-            before = {event[:2]: event for event in (Event(*row) for row in self.past.get())}
-            together = before | {at: event for at, event in new.items() if event.edition > before.get(at, event._replace(edition=-1)).edition}
-            placed, times = in_turn(list(together.values()), (_NEVER, _NEVER))
-            decided, stock = admit(placed, was.opening)
-            self.past.put(list(map(tuple, decided)))
-        seqs = [max([was.seqs[kind], *(event.seq for event in new.values() if event.kind == kind)]) for kind in (RECEIPT, SALE)]
-        self.head.update((was.opening, stock, *placed[-1][0], times[0], seqs[0], times[1], seqs[1], was.version + 1))
-        changed = [event for event in decided if before.get(event[:2]) != event]
-        sold = [(event.kind == SALE) * (event.accepted - before.get(event[:2], event._replace(accepted=False)).accepted) for event in changed]
-        yield pd.DataFrame(
-            {
-                "row": [event.row for event in changed],
-                "fresh": [int(event[:2] not in before) for event in changed],
-                "sold": sold,
-                "version": was.version + 1,
-                "accepted": [event.accepted for event in changed],
-                "stock_before": [event.before for event in changed],
-            }
-        )
-
-    def close(self) -> None:
-        pass
+    fields = _EVENT
+    same = ["key", "kind", "seq"]
+    unkept = {"fresh": 1, "sold": 0, "accepted": False, "stock_before": 0}
+
+    def on_time(self, new: np.ndarray, note: list) -> bool:
+        was = Stock(*note)
+        first = in_turn(new, was.times)[0][0]
+        after = all((new["seq"][new["kind"] == kind] > was.seqs[kind]).all() for kind in (RECEIPT, SALE))
+        return after and _place(first) > tuple(was.last)
+
+    def decide(self, new: np.ndarray, note: list | None) -> tuple[np.ndarray, list]:
+        opening = int(new["opening"][0])
+        was = Stock(*note) if note else Stock(opening, opening)
+        placed, times = in_turn(new, was.times)
+        last = _place(placed[-1])
+        seqs = [int(new["seq"].max(initial=was.seqs[kind], where=new["kind"] == kind)) for kind in (RECEIPT, SALE)]
+        decided, stock = admit(placed, was.stock)
+        return decided, list(Stock(was.opening, stock, last, times, seqs))
+
+    def results(self, decided: np.ndarray, before: np.ndarray) -> dict[str, np.ndarray]:
+        if len(before):
+            by_log = lambda events: events[np.lexsort((events["seq"], events["kind"]))]
+            decided, before = by_log(decided), by_log(before)
+        fresh, changed = np.ones(len(decided), "i4"), np.ones(len(decided), bool)
+        sold = (decided["accepted"] & (decided["kind"] == SALE)).astype("i4")
+        if len(before):
+            # Every earlier event is among those decided now.
+            number = lambda events: events["seq"] * 2 + events["kind"]
+            known = np.isin(number(decided), number(before))
+            now = decided[known]
+            fresh[known] = 0
+            sold[known] -= before["accepted"] & (before["kind"] == SALE)
+            changed[known] = np.any([now[name] != before[name] for name in ("accepted", "before", "edition")], axis=0)
+        found = {"row": decided["row"], "fresh": fresh, "sold": sold, "accepted": decided["accepted"], "stock_before": decided["before"]}
+        return {name: values[changed] for name, values in found.items()}
+
+
+def _place(placed: np.record) -> tuple[int, int, int]:
+    return int(placed["time"]), int(placed["event"]["kind"]), int(placed["event"]["seq"])
 
 
 def _sale_events(requests: DataFrame) -> DataFrame:
@@ -174,8 +169,7 @@ def _micros(time: str) -> Column:
 
 def decide_stream(events: DataFrame, opening: DataFrame) -> DataFrame:
     """The decisions on a stream of events, given ``part_key, opening``."""
-    route = F.coalesce("part_id", F.concat(F.lit("~"), F.pmod("seq", F.lit(SPREAD)).cast("string")))
-    placed = events.join(opening, F.col("part_id") == F.col("part_key"), "left").drop("part_key").withColumn("route", route)
+    placed = events.join(opening, F.col("part_id") == F.col("part_key"), "left").drop("part_key")
     columns = [
         F.col("kind"),
         F.col("seq"),
@@ -183,11 +177,11 @@ def decide_stream(events: DataFrame, opening: DataFrame) -> DataFrame:
         F.coalesce(F.col("quantity").cast("long"), F.lit(0)).alias("quantity"),
         (~F.col("invalid")).alias("valid"),
         F.col("edition"),
-        F.col("opening"),
-        F.col("part_id").isNotNull().alias("named"),
+        F.coalesce("opening", F.lit(0)).cast("long").alias("opening"),
     ]
     added = "fresh int, sold int, version long, accepted boolean, stock_before long"
-    found = with_state(placed, "route", columns, StockKeeper(), added)
+    # Without a part there is no stock, and nothing to remember.
+    found = with_state(placed, "part_id", F.col("opening").isNotNull(), columns, StockKeeper(), added)
     before = F.when(~F.col("invalid") & F.col("opening").isNotNull(), F.col("stock_before")).cast("int")
     accepted = F.coalesce("accepted", F.lit(False))
     reason = (

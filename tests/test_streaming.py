@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -174,3 +175,46 @@ def test_late_event_changes_later_decisions():
     placed, _ = stock.in_turn([*sales, event(stock.RECEIPT, 9, 30, 5)], (0, 0))
     assert [(e.kind, e.seq) for _, e in placed] == [(1, 1), (0, 9), (1, 2), (1, 3)]
     assert stock.admit(placed, 5)[1] == 2
+
+
+class _Store:
+    """A state store in memory, for one bucket."""
+
+    def __init__(self):
+        self.value, self.map = None, {}
+
+    def getValueState(self, name, schema):
+        return self
+
+    def getMapState(self, name, user_key, value):
+        return self
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def getValue(self, key):
+        return self.map[key]
+
+    def updateValue(self, key, value):
+        self.map[key] = value
+
+
+def test_one_call_decides_all_parts_of_a_bucket():
+    keeper = stock.StockKeeper()
+    keeper.init(_Store())
+
+    def arrive(*sales):
+        columns = {"key": [part for part, _, _ in sales], "seq": [seq for _, seq, _ in sales], "quantity": [units for _, _, units in sales]}
+        rows = pd.DataFrame(columns | {"bucket": "0", "kept": True, "kind": stock.SALE, "edition": 0, "valid": True, "opening": 5})
+        rows = rows.assign(received=rows["seq"], row=[f"{part}{seq}" for part, seq, _ in sales])
+        found = pd.concat(keeper.handleInputRows(("0",), iter([rows]), None))
+        return {row: (accepted, fresh, sold) for row, accepted, fresh, sold in zip(found["row"], found["accepted"], found["fresh"], found["sold"])}
+
+    many = [(f"P{part}-", seq, 3) for part in range(2000) for seq in (2, 4)]
+    first = arrive(*many)
+    assert len(first) == 4000 and all(accepted == row.endswith("-2") for row, (accepted, _, _) in first.items())
+    # Part 7 continues from its own stock; a late request takes the place of an accepted one of part 8 alone.
+    assert arrive(("P7-", 5, 2), ("P8-", 1, 4)) == {"P7-5": (True, 1, 1), "P8-1": (True, 1, 1), "P8-2": (False, 0, -1), "P8-4": (False, 0, 0)}
