@@ -22,7 +22,7 @@ class Existence(Keeper):
     """Remembers whether each key exists, and its requests, in case an earlier one still arrives."""
 
     # An event is 1 if the key exists after it, 0 if not, and -1 if it changes nothing.
-    fields = np.dtype([("seq", "i8"), ("event", "i1"), ("stored", "?"), ("row", "O"), ("existed", "?")])
+    fields = np.dtype([("seq", "i8"), ("event", "i1"), ("stored", "?"), ("row", "i8"), ("existed", "?")])
     same = ["key", "seq"]
     unkept = {"exists": False}
 

@@ -24,13 +24,13 @@ from sparestock.functions.columns import key
 from sparestock.operators import admission
 from sparestock.sources.schemas import SALE_REQUESTS
 from sparestock.sources.tables import path_exists
-from sparestock.streaming.common import Keeper, newest, snapshot, source_stream, start_table, with_state
+from sparestock.streaming.common import CHUNK, Keeper, newest, snapshot, source_stream, start_table, with_state
 
 RECEIPT, SALE = 0, 1
 
 
 class Event(NamedTuple):
-    """A sale request or a receipt of one part, and what became of it."""
+    """A sale request or a receipt of one part, and what became of it; ``row`` is the place of its text, if it has one."""
 
     kind: int
     seq: int
@@ -38,14 +38,14 @@ class Event(NamedTuple):
     quantity: int
     valid: bool
     edition: int
-    row: str
+    row: int | str
     accepted: bool = False
     before: int = 0
     opening: int = 0
 
 
 # Many events lie in an array, as a part can have millions.
-_EVENT = np.dtype((np.record, list(zip(Event._fields, ["i1", "i8", "i8", "i8", "?", "i8", "O", "?", "i8", "i8"]))))
+_EVENT = np.dtype((np.record, list(zip(Event._fields, ["i1", "i8", "i8", "i8", "?", "i8", "i8", "?", "i8", "i8"]))))
 _PLACED = np.dtype((np.record, [("time", "i8"), ("event", _EVENT)]))
 _NEVER = -(1 << 62)
 
@@ -65,7 +65,8 @@ def in_turn(events: np.ndarray | list[Event], times: tuple[int, int]) -> tuple[n
 
     Each log keeps its own order.  Between them the latest time so far decides, and receipts go first.
     """
-    events = np.asarray(events, _EVENT)
+    if not isinstance(events, np.ndarray):
+        events = np.array([event._replace(row=event.row or 0) for event in events], _EVENT)
     order = np.lexsort((events["seq"], events["kind"]))
     seq, kind, time = (events[name][order] for name in ("seq", "kind", "received"))
     # A receipt that was taken back has no quantity, and its time no meaning.
@@ -87,13 +88,15 @@ def in_turn(events: np.ndarray | list[Event], times: tuple[int, int]) -> tuple[n
 def admit(placed: np.ndarray, stock: int) -> tuple[np.ndarray, int]:
     """Decide events one after another: a sale needs enough stock, and a refused one uses none."""
     decided = placed["event"]
-    accepted, before = [], []
-    for kind, valid, quantity in zip(*(decided[name].tolist() for name in ("kind", "valid", "quantity"))):
-        before.append(stock)
-        accepted.append(kind == RECEIPT or (valid and quantity <= stock))
-        if accepted[-1]:
-            stock += quantity if kind == RECEIPT else -quantity
-    decided["accepted"], decided["before"] = accepted, before
+    # Lists of Python numbers take several times the room of the events.
+    for start in range(0, len(decided), CHUNK):
+        some, accepted, before = decided[start : start + CHUNK], [], []
+        for kind, valid, quantity in zip(*(some[name].tolist() for name in ("kind", "valid", "quantity"))):
+            before.append(stock)
+            accepted.append(kind == RECEIPT or (valid and quantity <= stock))
+            if accepted[-1]:
+                stock += quantity if kind == RECEIPT else -quantity
+        some["accepted"], some["before"] = accepted, before
     return decided, stock
 
 

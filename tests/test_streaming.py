@@ -1,6 +1,7 @@
 """Streams end equal to the one-shot jobs, whatever the batching and across restarts."""
 
 import os
+import tracemalloc
 
 import pandas as pd
 import pyarrow as pa
@@ -12,7 +13,7 @@ from compare import rows_of_spark, same_multiset
 from sparestock.operators import admission, order_log, part_log
 from sparestock.plans import jobs
 from sparestock.sources.tables import load_shop, read_table
-from sparestock.streaming import logs, stock
+from sparestock.streaming import common, logs, stock
 
 FILES = 5
 
@@ -218,3 +219,32 @@ def test_one_call_decides_all_parts_of_a_bucket():
     assert len(first) == 4000 and all(accepted == row.endswith("-2") for row, (accepted, _, _) in first.items())
     # Part 7 continues from its own stock; a late request takes the place of an accepted one of part 8 alone.
     assert arrive(("P7-", 5, 2), ("P8-", 1, 4)) == {"P7-5": (True, 1, 1), "P8-1": (True, 1, 1), "P8-2": (False, 0, -1), "P8-4": (False, 0, 0)}
+
+
+def test_texts_of_a_busy_part_are_not_held_in_memory(monkeypatch):
+    monkeypatch.setattr(common, "CHUNK", 1000)
+    keeper = stock.StockKeeper()
+    keeper.init(_Store())
+
+    def arriving(first, count):
+        for start in range(first, first + count, 500):
+            seq = range(start, start + 500)
+            rows = pd.DataFrame({"key": "P1", "seq": seq, "received": seq, "row": [f"{one}".ljust(2000) for one in seq]})
+            yield rows.assign(bucket="0", kept=True, kind=stock.SALE, edition=0, valid=True, quantity=1, opening=15_000)
+
+    def accepted(first, count):
+        found = {}
+        for rows in keeper.handleInputRows(("0",), arriving(first, count), None):
+            found |= {int(row): bool(yes) for row, yes in zip(rows["row"], rows["accepted"])}
+        return found
+
+    tracemalloc.start()
+    try:
+        assert accepted(1000, 20_000) == {seq: seq < 16_000 for seq in range(1000, 21_000)}
+        # Late requests take the place of the last accepted ones, whose texts come from the store.
+        late = accepted(0, 500)
+        assert {seq for seq, yes in late.items() if not yes} >= set(range(15_500, 16_000)) and all(late[seq] for seq in range(500))
+        # The texts alone have 40 MB.
+        assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    finally:
+        tracemalloc.stop()
