@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,9 @@ SHARD_PIECES = 8192
 HELD_WORDS = 1 << 20
 # Texts tokenized at a time.
 BATCH_TEXTS = 256
+# New words tokenized as one text, which takes less time than a text for each, and what stands between them.
+JOINED_WORDS = 64
+_BETWEEN = b"\x00"
 _ENDING = re.compile(rb"(.*[A-Za-z0-9])([.,;:!?]+)", re.DOTALL)
 # Made-up texts that show whether a tokenizer treats words apart from each other.
 _PROBES = ["It's  the\tcat's\n10,5 cats: don't!", "Ça va?? (Très) bien... été́\xa0x 　東京 á \x1c. b-c;", "I'LL 3rd,. \U0001f600!? .a"]
@@ -53,6 +56,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.held: dict[bytes, bytes] = {}
+        self.between = self._whole([_BETWEEN])[0]
         probes = [text.encode() for text in _PROBES]
         self.by_word = list(self._by_word(probes)) == self._whole(probes)
 
@@ -60,19 +64,39 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace") for text in texts], add_special_tokens=False)
         return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
 
+    def _apart(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of each of ``words``, none of which has white space."""
+        groups = [words[first : first + JOINED_WORDS] for first in range(0, len(words), JOINED_WORDS)]
+        for group, ids in zip(groups, self._whole([(b" " + _BETWEEN + b" ").join(group) for group in groups])):
+            ends = []
+            if len(self.between) == 4:
+                ends = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.between, "<u4"))).tolist()
+            if len(ends) == len(group) - 1:
+                yield from (ids[start:end] for start, end in zip([0, *(end + 4 for end in ends)], [*ends, len(ids)]))
+            else:
+                # A word has the separator in it, or the tokenizer has no id for it.
+                yield from self._whole(group)
+
     def _learn(self, words: set[bytes]) -> None:
         """Remember the ids of ``words``; of a word with punctuation at its end, both parts are looked up."""
         ending = {word: match.groups() for word in words if (match := _ENDING.fullmatch(word))}
-        new = list((words - ending.keys()).union(*ending.values()) - self.held.keys())
-        self.held.update(zip(new, self._whole(new)))
+        new = [word for word in (words - ending.keys()).union(*ending.values()) if word not in self.held]
+        self.held.update(zip(new, self._apart(new)))
         self.held.update({word: self.held[stem] + self.held[end] for word, (stem, end) in ending.items()})
 
     def _by_word(self, texts: list[bytes]) -> Iterator[bytes]:
         if len(self.held) > HELD_WORDS:
             self.held.clear()
         split = [text.split() for text in texts]
-        self._learn(set(chain.from_iterable(split)) - self.held.keys())
-        return (b"".join(map(self.held.__getitem__, words)) for words in split)
+        words = list(chain.from_iterable(split))
+        ids = list(map(self.held.get, words))
+        # Taking all remembered words from a set would go through each of them for every batch.
+        new = [place for place, own in enumerate(ids) if own is None]
+        self._learn({words[place] for place in new})
+        for place in new:
+            ids[place] = self.held[words[place]]
+        in_turn = iter(ids)
+        return (b"".join(islice(in_turn, len(own))) for own in split)
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         texts = [text or b"" for text in texts]

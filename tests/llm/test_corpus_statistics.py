@@ -120,6 +120,25 @@ def test_terms_in_several_chunks_count_once_for_each_document(spark):
         assert sorted(map(tuple, audit_sources(docs, least).collect())) == plain_audit(rows, least, 50)
 
 
+def test_remembered_words_are_looked_up_without_going_through_all_of_them():
+    class Remembered(dict):
+        def keys(self):
+            raise AssertionError("went through all remembered words")
+
+        __iter__ = keys
+
+    encoder = packing.Encoder(packing.default_tokenizer())
+    encoder.held = Remembered()
+    texts = [b"one two, two", None, b"  ", b"three one."]
+    assert [list(encoder.encode(texts)) for _ in range(2)] == [encoder._whole([text or b"" for text in texts])] * 2
+
+
+def test_words_with_the_separator_in_them_keep_their_ids():
+    encoder = packing.Encoder(packing.default_tokenizer())
+    texts = [b"a\x00b \x00 c\x00", b"\x00\x00 " * 3, b"plain words", b"cut \xe3\x80 short"]
+    assert encoder.by_word and list(encoder.encode(texts)) == encoder._whole(texts)
+
+
 def test_pieces_hold_all_tokens_and_sequences_have_no_gaps(documents):
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
     ids = lambda text: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4").tobytes()
