@@ -1,16 +1,12 @@
 """How far the sources of a corpus differ in their vocabulary.
 
-Texts are split into chunks at white space.  Each distinct chunk of the corpus
-is tokenized once, and its terms are joined back to the counts of the chunk.
-
-Terms count only if enough documents of their language hold them.  The
-documents of each chunk are bounds for this: a term is in at least as many as
-its most common chunk, and in no more than all its chunks together.  Only terms
-between these bounds are counted document by document.
+One pass over the texts counts the terms of each source, and the documents that
+hold them.  All other steps work on these counts.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -24,104 +20,52 @@ from pyspark.sql import functions as F
 from sparestock.llm.tables import keep, rows_that_may_match
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# What becomes of each byte of a text in UTF-8: letters A-Z turn into a-z, and all that is not part of a term into a space.
+_TERMS_ONLY = bytes(byte if byte > 127 else ord(chr(byte).lower()) if re.match(TERM, chr(byte)) else 32 for byte in range(256))
 # Shares are parts of this number, and every term is counted so many times more than it occurs.
 WHOLE = 1_000_000_000
 EXTRA = 5
-# Chunks that a task counts before it hands them on.
-HELD_CHUNKS = 1 << 19
+# Terms that a task counts before it hands them on.
+HELD_TERMS = 1 << 19
 # Terms and sources whose shares are compared in one task.
 BUCKET_TERMS = 4096
 BLOCK_SOURCES = 256
 
 
-def _tallied(held: dict[tuple[str, str], Counter]) -> pa.RecordBatch:
-    groups, sizes = list(held), [len(own) for own in held.values()]
+def _tallied(times: dict[tuple[str, str], Counter], documents: dict[tuple[str, str], Counter]) -> pa.RecordBatch:
+    groups, sizes = list(times), [len(own) for own in times.values()]
     of = pa.array(np.repeat(np.arange(len(groups)), sizes))
     names = [pa.array([group[i] for group in groups], pa.string()).take(of) for i in (0, 1)]
-    chunks = pa.array(chain.from_iterable(held.values()), pa.binary(), size=sum(sizes))
-    times = pa.array(chain.from_iterable(own.values() for own in held.values()), pa.int64(), size=sum(sizes))
-    return pa.RecordBatch.from_arrays([*names, chunks, times], ["lang", "source", "chunk", "times"])
-
-
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("text", F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
-
-
-def chunk_times(docs: DataFrame) -> DataFrame:
-    """``lang, source, chunk, times``: how often each source has each chunk, in lower case (A-Z only).  A chunk may have several rows."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = defaultdict(Counter), 0
-        for batch in batches:
-            for lang, source, text in zip(*(batch.column(name).to_pylist() for name in ("lang", "source", "text"))):
-                own = held[lang, source]
-                size -= len(own)
-                own.update(text.lower().split())
-                size += len(own)
-                if size > HELD_CHUNKS:
-                    yield _tallied(held)
-                    held, size = defaultdict(Counter), 0
-        if held:
-            yield _tallied(held)
-
-    counted = _texts(docs.select("lang", "source", "text")).mapInArrow(tally, "lang string, source string, chunk binary, times long")
-    return counted.withColumn("chunk", F.col("chunk").cast("string"))
-
-
-def chunk_documents(docs: DataFrame) -> DataFrame:
-    """``lang, chunk, documents``: how many documents of each language hold each chunk."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = defaultdict(Counter)
-        for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                held[lang, ""].update(set(text.lower().split()))
-            if sum(map(len, held.values())) > HELD_CHUNKS:
-                yield _tallied(held)
-                held = defaultdict(Counter)
-        if held:
-            yield _tallied(held)
-
-    counted = _texts(docs.select("lang", "text")).mapInArrow(tally, "lang string, source string, chunk binary, times long")
-    return counted.groupBy("lang", F.col("chunk").cast("string").alias("chunk")).agg(F.sum("times").alias("documents"))
-
-
-def _chunks_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for first in range(0, whole.num_rows, 256):
-            batch = whole.slice(first, 256)
-            chunks = [set(text.lower().split()) for text in batch.column("text").to_pylist()]
-            of = pa.array(np.repeat(np.arange(len(chunks)), [len(own) for own in chunks]))
-            held = pa.array(chain.from_iterable(chunks), pa.binary(), size=len(of))
-            yield pa.RecordBatch.from_arrays([batch.column("row").take(of), batch.column("lang").take(of), held], ["row", "lang", "chunk"])
-
-
-def chunks_by_document(docs: DataFrame) -> DataFrame:
-    """``row, lang, chunk``: the distinct chunks of each document, which ``row`` numbers."""
-    rows = _texts(docs.select(F.monotonically_increasing_id().alias("row"), "lang", "text"))
-    return rows.mapInArrow(_chunks_of_rows, "row long, lang string, chunk binary").withColumn("chunk", F.col("chunk").cast("string"))
-
-
-def common_terms(docs: DataFrame, min_documents: int) -> DataFrame:
-    """``lang, chunk, term, in_chunk`` for terms in ``min_documents`` or more documents of their language, with all chunks that hold them."""
-    by_lang = keep(chunk_documents(docs), "chunks")
-    terms = (
-        by_lang.select("chunk")
-        .distinct()
-        .select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-        .groupBy("chunk", "term")
-        .agg(F.count("*").alias("in_chunk"))
-    )
-    held = keep(by_lang.join(terms, "chunk"), "chunk-terms")
-    bounds = held.groupBy("lang", "term").agg(F.max("documents").alias("least"), F.sum("documents").alias("most"))
-    possible = keep(bounds.where(F.col("most") >= min_documents), "possible-terms")
-    sure = possible.where(F.col("least") >= min_documents).select("lang", "term")
-
-    unsure = held.join(possible.where(F.col("least") < min_documents), ["lang", "term"]).select("lang", "chunk", "term")
-    holders = rows_that_may_match(chunks_by_document(docs), unsure, "chunk")
-    counted = holders.join(unsure, ["lang", "chunk"]).select("lang", "term", "row").distinct().groupBy("lang", "term").count()
-    common = sure.unionByName(counted.where(F.col("count") >= min_documents).select("lang", "term"))
-    return held.join(common, ["lang", "term"]).select("lang", "chunk", "term", "in_chunk")
+    terms = pa.array(chain.from_iterable(times.values()), pa.binary(), size=len(of))
+    occurrences = pa.array(chain.from_iterable(own.values() for own in times.values()), pa.int64(), size=len(of))
+    holders = chain.from_iterable(map(documents[group].__getitem__, own) for group, own in times.items())
+    columns = [*names, terms, occurrences, pa.array(holders, pa.int64(), size=len(of))]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "times", "documents"])
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    times, documents, size = defaultdict(Counter), defaultdict(Counter), 0
+    for batch in batches:
+        for lang, source, text in zip(*(batch.column(name).to_pylist() for name in ("lang", "source", "text"))):
+            own, terms = times[lang, source], text.translate(_TERMS_ONLY).split()
+            size -= len(own)
+            own.update(terms)
+            size += len(own)
+            documents[lang, source].update(set(terms))
+            if size > HELD_TERMS:
+                yield _tallied(times, documents)
+                times, documents, size = defaultdict(Counter), defaultdict(Counter), 0
+    if times:
+        yield _tallied(times, documents)
+
+
+def term_counts(docs: DataFrame) -> DataFrame:
+    """``lang, source, term, times, documents``: how often each source has each term, and in how many documents."""
+    texts = docs.select("lang", "source", F.col("text").cast("binary").alias("text"))
+    counted = texts.mapInArrow(_tally, "lang string, source string, term binary, times long, documents long")
+    # Tasks hand on few rows for each term, so adding them up before the shuffle would hardly make them fewer.
+    dealt = counted.withColumn("term", F.col("term").cast("string")).repartition("lang", "term")
+    return dealt.groupBy("lang", "source", "term").agg(F.sum("times").alias("times"), F.sum("documents").alias("documents"))
 
 
 def share(count: str, total: str, terms: str) -> Column:
@@ -198,15 +142,11 @@ def audit_sources(docs: DataFrame, min_documents: int = 30, most_terms: int = 50
     documents of their own.  Other columns are ignored, and no rows give none.
     """
     docs = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")))
-    chunks = keep(common_terms(docs, min_documents), "common-terms")
-    counts = (
-        rows_that_may_match(chunk_times(docs), chunks, "chunk")
-        .groupBy("lang", "source", "chunk")
-        .agg(F.sum("times").alias("times"))
-        .join(chunks, ["lang", "chunk"])
-        .groupBy("lang", "source", "term")
-        .agg(F.sum(F.col("times") * F.col("in_chunk")).alias("count"))
-    )
+    counted = keep(term_counts(docs), "all-terms")
+    common = counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents)
+    common = keep(common.select("lang", "term"), "common-terms")
+    counts = rows_that_may_match(counted, common, "term").join(common, ["lang", "term"])
+    counts = counts.select("lang", "source", "term", F.col("times").alias("count"))
     counts = keep(counts, "term-counts")
     terms = keep(counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count")), "terms")
     langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))

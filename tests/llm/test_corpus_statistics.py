@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from sparestock.llm import collocations as phrases
 from sparestock.llm import packing, queries
-from sparestock.llm.source_audit import TERM, audit_sources
+from sparestock.llm.source_audit import TERM, audit_sources, term_counts
 
 
 def lower(text):
@@ -120,6 +120,13 @@ def test_terms_in_several_chunks_count_once_for_each_document(spark):
         assert sorted(map(tuple, audit_sources(docs, least).collect())) == plain_audit(rows, least, 50)
 
 
+def test_a_term_is_counted_once_however_it_is_written(spark):
+    texts = ["Oil, oil; (OIL) \x00oil42", "engine-oil \u00d6l\u00a0x"]
+    docs = spark.createDataFrame([(text, "en", "shop") for text in texts], "text string, lang string, source string")
+    found = {row.term: (row.times, row.documents) for row in term_counts(docs).collect()}
+    assert found == {"oil": (5, 2), "engine": (1, 1), "\u00d6l\u00a0x": (1, 1)}
+
+
 def test_remembered_words_are_looked_up_without_going_through_all_of_them():
     class Remembered(dict):
         def keys(self):
